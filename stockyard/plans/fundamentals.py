@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import fundamentals as Fu
-from stockyard.plans.history import history_symbols, stock_history
+from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbols, stock_history
 from stockyard.plans.landing import Landing
 from stockyard.sources import landed
 from stockyard.sources.tables import WriteResult, overwrite_table
@@ -116,3 +116,13 @@ def fundamentals_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
                       .otherwise(F.coalesce("profile_reason", F.lit("no_profile")))
                       .alias("profile_reason")))
     return report.where(F.col("no_financials") | F.col("no_statements"))
+
+
+# Reference SQL (DuckDB dialect) for the profile jobs that need no JSON parsing.
+
+LATEST_PROFILE_PER_SYMBOL_SQL = """
+SELECT symbol, fetched_at, info FROM profiles
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC) = 1"""
+
+PROFILES_FOR_HISTORY_SYMBOLS_SQL = "WITH" + STOCK_HISTORY_CTES + """
+SELECT * FROM profiles WHERE symbol IN (SELECT symbol FROM stock_history)"""

@@ -10,6 +10,7 @@ from stockyard.functions.columns import ts_literal
 from stockyard.operators import bars as B
 from stockyard.operators import universe as U
 from stockyard.plans.landing import Landing
+from stockyard.plans.universe import TICKER_INFO_CTES
 from stockyard.sources.landed import bar_rows
 from stockyard.sources.tables import WriteResult, overwrite_table, read_table, upsert
 
@@ -142,3 +143,83 @@ def screened_without_history(spark: SparkSession, base_dir: str, below: float =
             .select("symbol", "price",
                     F.when(F.col("has_bars"), F.lit("before_start"))
                     .otherwise(F.lit("no_bars")).alias("reason")))
+
+
+# Reference SQL (DuckDB dialect) for the history jobs; see plans.universe.
+
+BAR_ROWS_CTE = """
+bar_rows AS (
+    SELECT page_id, fetched_at, symbol, unnest(bars, recursive := true) FROM bar_pages
+)"""
+
+LANDED_BARS_CTE = BAR_ROWS_CTE + """,
+landed AS (
+    SELECT symbol, t, o, h, l, c, v FROM bar_rows
+    QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY fetched_at DESC, page_id DESC) = 1
+)"""
+
+STOCK_HISTORY_CTES = TICKER_INFO_CTES + "," + LANDED_BARS_CTE + """,
+screened AS (SELECT DISTINCT symbol FROM ticker_info WHERE price < 5),
+history_bars AS (
+    SELECT * FROM landed
+    WHERE t >= TIMESTAMP '2010-01-01' AND symbol IN (SELECT symbol FROM screened)
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY t) <= 10000
+),
+stock_history AS (
+    SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', t)) AS DATE) AS time,
+           o AS open, h AS high, l AS low, c AS close, v AS volume
+    FROM history_bars
+)"""
+
+DAILY_BARS_CTE = """
+once AS (
+    SELECT * FROM trades WHERE price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trade_id) = 1
+),
+daily AS (
+    SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS day,
+           first(price ORDER BY ts, trade_id) AS o, max(price) AS h, min(price) AS l,
+           last(price ORDER BY ts, trade_id) AS c, CAST(sum(size) AS BIGINT) AS v
+    FROM once GROUP BY ALL
+)"""
+
+FLATTEN_BARS_SQL = "WITH" + BAR_ROWS_CTE + """
+SELECT symbol, t AS time, o AS open, h AS high, l AS low, c AS close, v AS volume FROM bar_rows"""
+
+READ_BARS_SQL = "WITH" + BAR_ROWS_CTE + "\nSELECT * FROM bar_rows"
+
+BARS_SINCE_SQL = "WITH" + LANDED_BARS_CTE + "\nSELECT * FROM landed WHERE t >= TIMESTAMP '2010-01-01'"
+
+LIMIT_BARS_PER_SYMBOL_SQL = "WITH" + LANDED_BARS_CTE + """
+SELECT * FROM landed WHERE t >= TIMESTAMP '2010-01-01'
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY t) <= 10000"""
+
+DAILY_BARS_FROM_TRADES_SQL = "WITH" + DAILY_BARS_CTE + """
+SELECT symbol, timezone('UTC', timezone('America/New_York', CAST(day AS TIMESTAMP))) AS t,
+       o, h, l, c, v
+FROM daily"""
+
+BARS_FOR_SCREENED_SYMBOLS_SQL = "WITH" + TICKER_INFO_CTES + "," + LANDED_BARS_CTE + """
+SELECT * FROM landed WHERE symbol IN (SELECT symbol FROM ticker_info WHERE price < 5)"""
+
+STOCK_HISTORY_SQL = "WITH" + STOCK_HISTORY_CTES + "\nSELECT * FROM stock_history"
+
+STOCK_HISTORY_FROM_TRADES_SQL = "WITH" + TICKER_INFO_CTES + "," + DAILY_BARS_CTE + """
+SELECT symbol, day AS time, o AS open, h AS high, l AS low, c AS close, v AS volume
+FROM daily
+WHERE symbol IN (SELECT symbol FROM ticker_info WHERE price < 5) AND day >= DATE '2010-01-01'
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY day) <= 10000"""
+
+DISTINCT_HISTORY_SYMBOLS_SQL = "WITH" + STOCK_HISTORY_CTES + """
+SELECT symbol, count(*) AS bars FROM stock_history GROUP BY symbol"""
+
+HISTORY_COVERAGE_SQL = "WITH" + STOCK_HISTORY_CTES + """
+SELECT symbol, min(time) AS first_day, max(time) AS last_day, count(*) AS days,
+       count(*) FILTER (WHERE close IS NULL) AS null_closes
+FROM stock_history GROUP BY symbol"""
+
+SCREENED_WITHOUT_HISTORY_SQL = "WITH" + STOCK_HISTORY_CTES + """
+SELECT t.symbol, t.price,
+       CASE WHEN t.symbol IN (SELECT symbol FROM bar_rows) THEN 'before_start' ELSE 'no_bars' END AS reason
+FROM ticker_info t
+WHERE t.price < 5 AND t.symbol NOT IN (SELECT symbol FROM stock_history)"""

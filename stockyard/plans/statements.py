@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import statements as S
-from stockyard.plans.history import history_symbols, stock_history
+from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbols, stock_history
 from stockyard.plans.landing import Landing
 from stockyard.schemas import STATEMENT_TABLES, STATEMENT_TYPES
 from stockyard.session import checkpoint_root
@@ -161,3 +161,56 @@ def evolve_statement_schema(spark: SparkSession, base_dir: str, database: str =
         if isinstance(result, Exception):
             raise result
     return spark.table(f"{database}.quarterly_income_sheets")
+
+
+# Reference SQL (DuckDB dialect) for the long-form statement jobs.
+
+NORMALIZED_ITEM = "regexp_replace(lower(replace(item, ' ', '_')), '_+', '_', 'g')"
+NAN_AS_NULL = "CASE WHEN isnan(value) THEN NULL ELSE value END"
+
+READ_STATEMENTS_SQL = f"""
+SELECT symbol, period_end, item, {NAN_AS_NULL} AS value
+FROM statement_cells WHERE statement = 'income'"""
+
+TAG_TICKER_SQL = f"""
+SELECT statement, period_end, item, {NAN_AS_NULL} AS value, symbol AS ticker FROM statement_cells"""
+
+NORMALIZE_ITEM_LABELS_SQL = f"""
+SELECT DISTINCT statement, item, {NORMALIZED_ITEM} AS name FROM statement_cells"""
+
+ITEM_LABEL_COLLISIONS_SQL = f"""
+WITH labels AS (SELECT DISTINCT statement, item, {NORMALIZED_ITEM} AS name FROM statement_cells)
+SELECT statement, name, string_agg(item, ' | ' ORDER BY item) AS labels
+FROM labels GROUP BY statement, name
+HAVING count(*) >= 2 OR name IN ('index', 'ticker')"""
+
+STATEMENT_PERIOD_COVERAGE_SQL = f"""
+WITH once AS (
+    SELECT DISTINCT ON (symbol, statement, period_end, item)
+           symbol, statement, period_end, item, {NAN_AS_NULL} AS value
+    FROM statement_cells
+),
+periods AS (
+    SELECT symbol, statement, period_end, count(value) AS filled FROM once GROUP BY ALL
+)
+SELECT p.symbol, p.statement, count(*) AS periods, min(period_end) AS first_period,
+       max(period_end) AS last_period, count(*) FILTER (WHERE filled = 0) AS empty_periods,
+       (SELECT count(DISTINCT item) FROM once o
+        WHERE o.symbol = p.symbol AND o.statement = p.statement) AS items
+FROM periods p GROUP BY p.symbol, p.statement"""
+
+HISTORY_CELLS_CTES = STOCK_HISTORY_CTES + """,
+history_cells AS (
+    SELECT * FROM statement_cells WHERE symbol IN (SELECT symbol FROM stock_history)
+)"""
+
+STATEMENTS_FOR_HISTORY_SYMBOLS_SQL = "WITH" + HISTORY_CELLS_CTES + "\nSELECT * FROM history_cells"
+
+STATEMENT_ITEM_CATALOG_SQL = "WITH" + HISTORY_CELLS_CTES + f""",
+once AS (
+    SELECT DISTINCT ON (symbol, statement, period_end, item)
+           symbol, statement, {NORMALIZED_ITEM} AS name, {NAN_AS_NULL} AS value
+    FROM history_cells
+)
+SELECT statement, name, count(DISTINCT symbol) AS symbols, count(value) AS filled
+FROM once GROUP BY statement, name"""

@@ -119,3 +119,67 @@ def safe_overwrite_table(spark: SparkSession, base_dir: str, database: str = DAT
     return build_ticker_info(spark, base_dir, database)
 
 
+
+
+# Reference SQL (DuckDB dialect) stating what the universe jobs return, over
+# views named after the landed tables.  The tests compare the jobs with it.
+
+ELIGIBLE_CTE = """
+eligible AS (
+    SELECT DISTINCT symbol, name, status, exchange, tradable, shortable, marginable, easy_to_borrow
+    FROM assets
+    WHERE status = 'active' AND coalesce(tradable, false) AND exchange IN ('NASDAQ', 'NYSE')
+)"""
+
+LATEST_TRADE_CTE = """
+latest AS (
+    SELECT symbol, ts, trade_id, price FROM trades
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, trade_id DESC) = 1
+)"""
+
+TICKER_INFO_CTES = ELIGIBLE_CTE + "," + LATEST_TRADE_CTE + """,
+ticker_info AS (
+    SELECT e.easy_to_borrow, e.exchange, e.marginable, e.name, l.price, e.shortable,
+           e.status, e.symbol, e.tradable
+    FROM eligible e JOIN latest l ON l.symbol = e.symbol
+    WHERE l.price IS NOT NULL
+)"""
+
+LATEST_TRADE_PRICE_SQL = "WITH" + LATEST_TRADE_CTE + "\nSELECT symbol, ts, trade_id, price FROM latest"
+
+NY_DATE_OF_TS = "CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE)"
+
+TRADING_DATE_OF_TRADES_SQL = f"""
+SELECT trade_id, symbol, ts, {NY_DATE_OF_TS} AS trading_date FROM trades"""
+
+READ_ASSETS_SQL = """
+SELECT symbol, name, status, exchange, tradable, shortable, marginable, easy_to_borrow
+FROM assets WHERE status = 'active'"""
+
+FILTER_TRADABLE_SQL = """
+SELECT symbol, exchange FROM assets WHERE tradable AND exchange IN ('NASDAQ', 'NYSE')"""
+
+PROJECT_ASSETS_SQL = """
+SELECT DISTINCT symbol, name, status, exchange, tradable, shortable, marginable, easy_to_borrow
+FROM assets WHERE status = 'active'"""
+
+ATTACH_LATEST_PRICE_SQL = "WITH" + ELIGIBLE_CTE + "," + LATEST_TRADE_CTE + """
+SELECT e.easy_to_borrow, e.exchange, e.marginable, e.name, l.price, e.shortable,
+       e.status, e.symbol, e.tradable
+FROM eligible e LEFT JOIN latest l ON l.symbol = e.symbol"""
+
+TICKER_INFO_SQL = "WITH" + TICKER_INFO_CTES + "\nSELECT * FROM ticker_info"
+
+DROP_UNPRICED_SQL = "WITH" + TICKER_INFO_CTES + "\nSELECT symbol, price FROM ticker_info"
+
+SCREEN_BY_PRICE_SQL = "WITH" + TICKER_INFO_CTES + "\nSELECT symbol, price FROM ticker_info WHERE price < 5"
+
+TICKER_INFO_DROP_REPORT_SQL = "WITH" + ELIGIBLE_CTE + "," + LATEST_TRADE_CTE + """
+SELECT e.symbol, CASE WHEN l.symbol IS NULL THEN 'no_trade' ELSE 'null_price' END AS reason
+FROM eligible e LEFT JOIN latest l ON l.symbol = e.symbol
+WHERE l.price IS NULL"""
+
+TICKER_INFO_AS_OF_SQL = ("WITH" + TICKER_INFO_CTES.replace(
+    "SELECT symbol, ts, trade_id, price FROM trades",
+    f"SELECT symbol, ts, trade_id, price FROM trades WHERE received_at <= TIMESTAMP '{DEFAULT_AS_OF}'")
+    + "\nSELECT * FROM ticker_info")
