@@ -8,6 +8,7 @@ from stockyard.plans import fundamentals as PF
 from stockyard.plans import history as PH
 from stockyard.plans import quality as PQ
 from stockyard.plans import statements as PS
+from stockyard.plans import streams as PT
 from stockyard.plans import universe as PU
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_dir, duck_views
@@ -55,6 +56,11 @@ CASES = {
     "duplicate_trade_report": (PQ.duplicate_trade_report, PQ.DUPLICATE_TRADE_REPORT_SQL),
     "bar_page_chain_check": (PQ.bar_page_chain_check, PQ.BAR_PAGE_CHAIN_CHECK_SQL),
     "reconcile_bars_with_trades": (PQ.reconcile_bars_with_trades, PQ.RECONCILE_BARS_WITH_TRADES_SQL),
+    "stream_dedup_trades": (PT.stream_dedup_trades, PT.STREAM_DEDUP_TRADES_SQL),
+    "stream_latest_prices": (PT.stream_latest_prices, PT.STREAM_LATEST_PRICES_SQL),
+    "stream_daily_bars": (PT.stream_daily_bars, PT.STREAM_DAILY_BARS_SQL),
+    "stream_trade_quarantine": (PT.stream_trade_quarantine, PT.STREAM_TRADE_QUARANTINE_SQL),
+    "stream_ticker_info_refresh": (PT.stream_ticker_info_refresh, PT.STREAM_TICKER_INFO_REFRESH_SQL),
 }
 
 
