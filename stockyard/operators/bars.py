@@ -122,17 +122,28 @@ def screened_symbols(ticker_info: DataFrame, below: float = 5) -> DataFrame:
 
 def stock_history(ticker_info: DataFrame, bar_pages: DataFrame, below: float = 5,
                   start: str = DEFAULT_START, limit: int = DEFAULT_LIMIT,
-                  tz: str = NEW_YORK) -> DataFrame:
+                  tz: str = NEW_YORK, observations: dict | None = None) -> DataFrame:
     """Daily history of cheap stocks from landed bar pages.
 
     Screen the universe, keep the pages of screened symbols, choose the
     latest fetch of each bar, keep bars from ``start`` on, cap each symbol at
     its ``limit`` earliest bars and shape them as stock_history.  Each bar
     appears once even if a symbol is listed twice in the universe.
+
+    ``observations`` may hold Observation objects under ``screened`` and
+    ``history_symbols``; they are filled while the result is computed.
     """
+    observations = observations or {}
     symbols = screened_symbols(ticker_info, below)
+    if "screened" in observations:
+        symbols = symbols.observe(observations["screened"], F.count(F.lit(1)).alias("n"))
     bars = landed_bars(bar_pages, symbols=symbols, start=start)
-    return to_history(limit_per_symbol(bars, limit), tz)
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("t")))
+    limited = bars.withColumn("_rank", rank).where(F.col("_rank") <= limit)
+    if "history_symbols" in observations:
+        limited = limited.observe(observations["history_symbols"],
+                                  F.count_if(F.col("_rank") == 1).alias("n"))
+    return to_history(limited.drop("_rank"), tz)
 
 
 def stock_history_from_trades(ticker_info: DataFrame, trades: DataFrame, below: float = 5,
