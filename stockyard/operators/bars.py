@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockyard import schemas
 from stockyard.functions.columns import NEW_YORK, local_midnight_utc, trading_date, ts_literal
 from stockyard.operators.universe import trade_order
-from stockyard.sources.landed import bar_rows
+from stockyard.sources.landed import explode_bars, zipped_bars
 
 DEFAULT_START = "2010-01-01"
 DEFAULT_LIMIT = 10_000
@@ -23,7 +23,7 @@ def flatten_bars(bar_pages: DataFrame) -> DataFrame:
     ``t o h l c v`` become ``time open high low close volume``; n and vw are
     dropped.  Bars repeated across fetches are all kept.
     """
-    return (bar_pages.select("symbol", F.inline("bars"))
+    return (bar_pages.select("symbol", explode_bars(bar_pages, ["t"] + BAR_FIELDS))
             .select("symbol", F.col("t").alias("time"), F.col("o").alias("open"),
                     F.col("h").alias("high"), F.col("l").alias("low"),
                     F.col("c").alias("close"), F.col("v").alias("volume")))
@@ -48,9 +48,11 @@ def landed_bars(bar_pages: DataFrame, symbols: DataFrame | None = None,
     The symbol semi-join runs on the pages, before they are exploded, so only
     the pages of wanted symbols are ever flattened.
     """
+    pages = bar_pages.select("page_id", "fetched_at", "symbol",
+                             zipped_bars(["t"] + BAR_FIELDS).alias("_bars"))
     if symbols is not None:
-        bar_pages = bar_pages.join(symbols.select("symbol"), "symbol", "left_semi")
-    rows = bar_rows(bar_pages)
+        pages = pages.join(symbols.select("symbol"), "symbol", "left_semi")
+    rows = pages.select("page_id", "fetched_at", "symbol", F.inline("_bars"))
     if start is not None:
         rows = rows.where(F.col("t") >= ts_literal(start))
     return latest_fetch_bars(rows)

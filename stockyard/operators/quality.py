@@ -115,7 +115,7 @@ def bar_page_chain_check(bar_pages: DataFrame) -> DataFrame:
 
 def reconcile_bars_with_trades(bar_pages: DataFrame, trades: DataFrame) -> DataFrame:
     """Landed bars next to bars rolled up from trades, on the (symbol, t) both have."""
-    landed = latest_fetch_bars(bar_rows(bar_pages)).select(
+    landed = latest_fetch_bars(bar_rows(bar_pages, ["t"] + BAR_FIELDS)).select(
         "symbol", "t", F.col("c").alias("landed_close"), F.col("v").alias("landed_volume"))
     rolled = daily_bars(trades).select(
         "symbol", "t", F.col("c").alias("trades_close"), F.col("v").alias("trades_volume"))

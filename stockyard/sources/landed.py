@@ -7,7 +7,7 @@ are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard import schemas
@@ -51,13 +51,31 @@ def read_assets(spark: SparkSession, path: str, fmt: str = "parquet",
     return select_assets(read_assets_raw(spark, path, fmt), status)
 
 
-def bar_rows(bar_pages: DataFrame) -> DataFrame:
+ALL_BAR_FIELDS = tuple(schemas.BAR.fieldNames())
+
+
+def zipped_bars(fields=ALL_BAR_FIELDS) -> Column:
+    """The page's bars holding only ``fields``.
+
+    Zipping the per-field arrays (``bars.t``, ``bars.o``, ...) instead of
+    exploding whole structs lets the Parquet scan read only the bar fields a
+    job uses.  Select it directly over the scan, before any join.
+    """
+    return F.arrays_zip(*[F.col(f"bars.{f}").alias(f) for f in fields])
+
+
+def explode_bars(bar_pages: DataFrame, fields=ALL_BAR_FIELDS) -> Column:
+    """Generator of one row per bar holding only ``fields``."""
+    return F.inline(zipped_bars(fields))
+
+
+def bar_rows(bar_pages: DataFrame, fields=ALL_BAR_FIELDS) -> DataFrame:
     """One row per bar of every page, with the page's id and fetch time.
 
     Pages with a null or empty bar list give no rows; bars repeated across
     fetches are all kept.
     """
-    return bar_pages.select("page_id", "fetched_at", "symbol", F.inline("bars"))
+    return bar_pages.select("page_id", "fetched_at", "symbol", explode_bars(bar_pages, fields))
 
 
 def read_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
