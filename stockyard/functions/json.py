@@ -78,6 +78,25 @@ def json_class(kind: Column, raw_text: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
+def selected_keys(info: str | Column, keys) -> tuple[Column, Column]:
+    """Parse only ``keys`` of each object: (struct of variants, struct of texts).
+
+    The parser skips every other field without building it, which matters
+    for profiles carrying long free text.  Invalid JSON and non-objects give
+    all-null fields, so a key present with a non-null value implies a valid
+    object.  Key names are matched exactly (case-sensitive).
+    """
+    names = list(dict.fromkeys(keys))
+    kinds = F.from_json(col_of(info), ", ".join(f"`{k}`: variant" for k in names).join(("struct<", ">")))
+    texts = F.from_json(col_of(info), ", ".join(f"`{k}`: string" for k in names).join(("struct<", ">")))
+    return kinds, texts
+
+
+def is_present(value: Column) -> Column:
+    """A parsed variant field holds a value other than JSON null."""
+    return F.coalesce(value.isNotNull() & (value_kind(value) != "VOID"), F.lit(False))
+
+
 def present_non_null(kinds: Column, key: str) -> Column:
     """The object holds ``key`` with a value other than JSON null."""
     value = F.try_element_at(kinds, F.lit(key))
@@ -88,15 +107,14 @@ def present_non_null(kinds: Column, key: str) -> Column:
 _INT_RANGE = {"int": (-(2 ** 31), 2 ** 31 - 1), "bigint": (-(2 ** 63), 2 ** 63 - 1)}
 
 
-def typed_value(kinds: Column, texts: Column, key: str, spark_type: str) -> tuple[Column, Column]:
-    """Value of ``key`` cast to ``spark_type`` and a flag that it is of the wrong kind.
+def typed_value(value: Column, raw: Column, spark_type: str) -> tuple[Column, Column]:
+    """A parsed value cast to ``spark_type`` and a flag that it is of the wrong kind.
 
-    Absent keys and JSON null give (null, false).  Text columns take JSON
-    strings only; float columns any finite JSON number; integer columns only
-    integer literals within the type's range.
+    ``value`` is the key's variant and ``raw`` its JSON text.  Absent keys and
+    JSON null give (null, false).  Text columns take JSON strings only; float
+    columns any finite JSON number; integer columns only integer literals
+    within the type's range.
     """
-    value = F.try_element_at(kinds, F.lit(key))
-    raw = F.try_element_at(texts, F.lit(key))
     kind = value_kind(value)
     missing = value.isNull() | (kind == "VOID")
     if spark_type == "string":

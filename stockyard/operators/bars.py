@@ -122,6 +122,20 @@ def screened_symbols(ticker_info: DataFrame, below: float = 5) -> DataFrame:
     return ticker_info.where(F.col("price") < F.lit(below)).select("symbol").distinct()
 
 
+def history_symbols(ticker_info: DataFrame, bar_pages: DataFrame, below: float = 5,
+                    start: str = DEFAULT_START) -> DataFrame:
+    """The distinct symbols :func:`stock_history` would hold, without building it.
+
+    A screened symbol has history exactly when one of its pages holds a bar
+    at or after ``start``; that is tested per page with ``exists`` over the
+    bar times only, so no bar is exploded, shuffled or ranked.
+    """
+    since = ts_literal(start)
+    with_bars = (bar_pages.where(F.exists(F.col("bars.t"), lambda t: t >= since))
+                 .select("symbol"))
+    return screened_symbols(ticker_info, below).join(with_bars, "symbol", "left_semi")
+
+
 def stock_history(ticker_info: DataFrame, bar_pages: DataFrame, below: float = 5,
                   start: str = DEFAULT_START, limit: int = DEFAULT_LIMIT,
                   tz: str = NEW_YORK, observations: dict | None = None) -> DataFrame:

@@ -1,18 +1,19 @@
 """Company profiles: choosing the latest response, key tests, typed extraction.
 
-Profiles are JSON objects with optional, loosely typed keys.  They are parsed
-into a string-to-variant map (kinds) and a string-to-text map (spellings) on
-executors; see :mod:`stockyard.functions.json`.
+Profiles are JSON objects with optional, loosely typed keys and sometimes
+long free text.  The fundamentals path parses only the keys it needs, once
+per row, into variants (kinds) and texts (spellings); reports over every key
+parse whole objects into maps.  See :mod:`stockyard.functions.json`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard import schemas
-from stockyard.functions.json import (json_class, kind_map, present_non_null, raw_text_map,
-                                      text_map, typed_value, value_kind)
+from stockyard.functions.json import (is_present, json_class, kind_map, raw_text_map,
+                                      selected_keys, typed_value, value_kind, value_text)
 
 REQUIRED_KEYS = ("trailingEps", "debtToEquity", "averageVolume")
 DEFAULT_FIELDS = ("sector", "industry", "marketCap")
@@ -46,56 +47,72 @@ def latest_profile(profiles: DataFrame) -> DataFrame:
             .select("symbol", "p.fetched_at", "p.info"))
 
 
-def with_kinds(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("_kinds", kind_map("info"))
+PROFILE_KEYS = tuple(dict.fromkeys([key for _, key, _ in FUNDAMENTAL_FIELDS] + list(REQUIRED_KEYS)))
+
+
+def has_keys(kinds: Column, keys) -> Column:
+    """Every key present with a non-null value (implies a valid JSON object)."""
+    cond = F.lit(True)
+    for key in keys:
+        cond = cond & is_present(kinds.getField(key))
+    return cond
 
 
 def require_keys(profiles: DataFrame, keys=REQUIRED_KEYS) -> DataFrame:
     """Rows whose info is a JSON object holding every key with a non-null value.
 
     Zero, negatives, empty strings and wrong types pass; null, invalid or
-    empty info drops the row.
+    empty info drops the row.  Only the required keys are parsed.
     """
-    df = with_kinds(profiles)
-    cond = F.col("_kinds").isNotNull()
-    for key in keys:
-        cond = cond & present_non_null(F.col("_kinds"), key)
-    return df.where(cond).drop("_kinds")
+    kinds, _ = selected_keys("info", keys)
+    return profiles.where(has_keys(kinds, keys))
 
 
 def extract_fields(profiles: DataFrame, keys=DEFAULT_FIELDS) -> DataFrame:
-    """symbol, fetched_at and one text column per key (null when absent or null)."""
-    texts = text_map("info")
-    return profiles.select("symbol", "fetched_at", *[
-        F.try_element_at(texts, F.lit(k)).alias(k) for k in keys])
+    """symbol, fetched_at and one text column per key (null when absent or null).
 
+    Strings come unquoted, numbers in their JSON spelling, arrays and objects
+    as compact JSON.  Only the chosen keys are parsed.
+    """
+    kinds, texts = selected_keys("info", keys)
+    parsed = profiles.select("symbol", "fetched_at", kinds.alias("_k"), texts.alias("_t"))
+    return parsed.select("symbol", "fetched_at", *[
+        value_text(F.col("_t").getField(k), value_kind(F.col("_k").getField(k))).alias(k)
+        for k in keys])
 
-def typed_fundamentals(profiles: DataFrame) -> DataFrame:
+
+def parse_fundamentals(profiles: DataFrame) -> DataFrame:
+    """Adds ``_k`` and ``_t``: the fundamentals keys parsed once per row."""
+    kinds, texts = selected_keys("info", PROFILE_KEYS)
+    return profiles.withColumns({"_k": kinds, "_t": texts})
+
+
+def typed_fundamentals(parsed: DataFrame, keep=()) -> DataFrame:
     """The twelve typed fundamentals columns plus ``_bad``: failing column names.
 
-    ``_bad`` is a sorted array of the output columns whose JSON value is not of
-    the column's kind (empty when the row conforms).
+    ``parsed`` comes from :func:`parse_fundamentals`.  ``_bad`` is a sorted
+    array of the output columns whose JSON value is not of the column's kind
+    (empty when the row conforms).
     """
-    kinds = kind_map("info")
-    texts = raw_text_map("info")
-    parsed = profiles.select("symbol", "info", kinds.alias("_k"), texts.alias("_t"))
     values, flags = [], []
     for column, key, spark_type in FUNDAMENTAL_FIELDS:
-        value, wrong = typed_value(F.col("_k"), F.col("_t"), key, spark_type)
+        value, wrong = typed_value(F.col("_k").getField(key), F.col("_t").getField(key), spark_type)
         values.append(value.alias(column))
         flags.append(F.when(wrong, F.lit(column)))
     bad = F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull()))
-    return parsed.select(F.col("symbol").alias("ticker"), "info", *values, bad.alias("_bad"))
+    return parsed.select(F.col("symbol").alias("ticker"), "info", *values, bad.alias("_bad"), *keep)
 
 
-def conform_fundamentals(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Impose the fixed fundamentals schema; split rows with uncastable values.
+def conform_fundamentals(profiles: DataFrame, keys=REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Impose the fixed fundamentals schema on rows holding the required keys.
 
-    Returns (rows, rejects).  ``rows`` has the declared columns and types;
-    ``rejects`` has ticker, columns (failing column names, sorted, joined by
-    ',') and the raw info.
+    Rows without every required key are left out; the others are split into
+    (rows, rejects).  ``rows`` has the declared columns and types; ``rejects``
+    has ticker, columns (failing column names, sorted, joined by ',') and the
+    raw info.  Each profile is parsed once.
     """
-    typed = typed_fundamentals(profiles)
+    parsed = parse_fundamentals(profiles)
+    typed = typed_fundamentals(parsed.where(has_keys(F.col("_k"), keys)))
     rows = (typed.where(F.size("_bad") == 0)
             .select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                       for f in schemas.FINANCIALS.fields]))
@@ -114,8 +131,7 @@ def fundamentals(profiles: DataFrame, symbols: DataFrame | None = None,
     """
     if symbols is not None:
         profiles = profiles.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    chosen = require_keys(latest_profile(profiles), keys)
-    return conform_fundamentals(chosen)
+    return conform_fundamentals(latest_profile(profiles), keys)
 
 
 def profile_quarantine(profiles: DataFrame) -> DataFrame:
@@ -136,15 +152,14 @@ def profile_reason(profiles: DataFrame, keys=REQUIRED_KEYS) -> DataFrame:
     bad_json (info null, invalid or not an object), missing_key (a required
     key absent or null), reject (a value of the wrong type).
     """
-    typed = typed_fundamentals(profiles)
-    kinds = kind_map("info")
-    has_keys = F.lit(True)
-    for key in keys:
-        has_keys = has_keys & present_non_null(kinds, key)
+    parsed = parse_fundamentals(profiles).withColumns({
+        "_has": has_keys(F.col("_k"), keys),
+        "_object": kind_map("info").isNotNull()})
+    typed = typed_fundamentals(parsed, keep=("_has", "_object"))
     return typed.select(
         F.col("ticker").alias("symbol"),
-        F.when(kinds.isNull(), F.lit("bad_json"))
-        .when(~has_keys, F.lit("missing_key"))
+        F.when(~F.col("_object"), F.lit("bad_json"))
+        .when(~F.col("_has"), F.lit("missing_key"))
         .when(F.size("_bad") > 0, F.lit("reject")).alias("profile_reason"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import fundamentals as Fu
-from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbols, stock_history
+from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbol_set, history_symbols
 from stockyard.plans.landing import Landing
 from stockyard.sources import landed
 from stockyard.sources.tables import WriteResult, overwrite_table
@@ -53,7 +53,7 @@ def conform_financials(spark: SparkSession, base_dir: str) -> DataFrame:
 def financials(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(fundamentals, rejects) for the symbols with daily history."""
     land = Landing(spark, base_dir)
-    return Fu.fundamentals(land.profiles, history_symbols(stock_history(spark, base_dir)))
+    return Fu.fundamentals(land.profiles, history_symbol_set(spark, base_dir))
 
 
 def financials_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,23 +61,23 @@ def financials_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return financials(spark, base_dir)[1]
 
 
-def write_financials(profiles: DataFrame, history: DataFrame, database: str = DATABASE,
+def write_financials(profiles: DataFrame, symbols: DataFrame, database: str = DATABASE,
                      allow_empty: bool = True) -> tuple[WriteResult, DataFrame]:
-    """Replace ``<database>.financials``; returns the write and the rejects kept apart."""
-    rows, rejects = Fu.fundamentals(profiles, history_symbols(history))
+    """Replace ``<database>.financials`` for ``symbols``; returns the write and the rejects."""
+    rows, rejects = Fu.fundamentals(profiles, symbols)
     return overwrite_table(rows, f"{database}.financials", allow_empty=allow_empty), rejects
 
 
 def load_financials(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
     """Write the fundamentals snapshot of every symbol with history and read it back."""
-    write_financials(Landing(spark, base_dir).profiles, stock_history(spark, base_dir), database)
+    write_financials(Landing(spark, base_dir).profiles, history_symbol_set(spark, base_dir), database)
     return spark.table(f"{database}.financials")
 
 
 def profiles_for_history_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile rows (repeats kept, no key test) of symbols with daily history."""
     land = Landing(spark, base_dir)
-    return land.profiles.join(history_symbols(stock_history(spark, base_dir)), "symbol", "left_semi")
+    return land.profiles.join(history_symbol_set(spark, base_dir), "symbol", "left_semi")
 
 
 def profile_key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def infer_profile_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def fundamentals_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """History symbols without fundamentals or without any statement row, and why."""
     land = Landing(spark, base_dir)
-    symbols = history_symbols(stock_history(spark, base_dir))
+    symbols = history_symbol_set(spark, base_dir)
     rows, _ = Fu.fundamentals(land.profiles, symbols)
     latest = Fu.latest_profile(land.profiles.join(symbols, "symbol", "left_semi"))
     reasons = Fu.profile_reason(latest)

@@ -117,6 +117,12 @@ def history_symbols(history: DataFrame) -> DataFrame:
     return history.select("symbol").distinct()
 
 
+def history_symbol_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbols with daily history, derived from the landings without building the history."""
+    land = Landing(spark, base_dir)
+    return B.history_symbols(U.ticker_info(land.assets, land.trades), land.bar_pages)
+
+
 def distinct_history_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
     """Symbols with daily history and their number of history rows."""
     return (stock_history(spark, base_dir).groupBy("symbol")
@@ -131,12 +137,13 @@ def history_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(F.col("close").isNull()).alias("null_closes")))
 
 
-def screened_without_history(spark: SparkSession, base_dir: str, below: float = 5) -> DataFrame:
+def screened_without_history(spark: SparkSession, base_dir: str, below: float = 5,
+                             start: str = B.DEFAULT_START) -> DataFrame:
     """Screened symbols that get no history: no_bars, or before_start (all bars too old)."""
     land = Landing(spark, base_dir)
-    screened = U.screen_by_price(U.ticker_info(land.assets, land.trades), below).select("symbol", "price")
-    history = B.stock_history(U.ticker_info(land.assets, land.trades), land.bar_pages)
-    missing = screened.join(history_symbols(history), "symbol", "left_anti")
+    info = U.ticker_info(land.assets, land.trades)
+    screened = U.screen_by_price(info, below).select("symbol", "price")
+    missing = screened.join(B.history_symbols(info, land.bar_pages, below, start), "symbol", "left_anti")
     with_bars = (land.bar_pages.where(F.size("bars") > 0).select("symbol").distinct()
                  .withColumn("has_bars", F.lit(True)))
     return (missing.join(with_bars, "symbol", "left")

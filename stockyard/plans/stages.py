@@ -115,12 +115,12 @@ def _run_stage(spark: SparkSession, land: Landing, stage: str, database: str,
                       history_symbols=int(observed["history_symbols"].get["n"]))
     elif stage == "load_financials":
         history = read_table(spark, f"{database}.stock_history", schemas.STOCK_HISTORY)
-        result, _ = write_financials(land.profiles, history, database)
+        result, _ = write_financials(land.profiles, history.select("symbol").distinct(), database)
         record.outputs["financials"] = (result.location, result.rows)
         counts["financials"] = result.rows
     elif stage == "load_quarterly_financials":
         history = read_table(spark, f"{database}.stock_history", schemas.STOCK_HISTORY)
-        results = write_statement_tables(land.cells, history, database)
+        results = write_statement_tables(land.cells, history.select("symbol").distinct(), database)
         failed = {t: r for t, r in results.items() if isinstance(r, Exception)}
         for table, result in results.items():
             if not isinstance(result, Exception):

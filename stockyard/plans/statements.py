@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import statements as S
-from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbols, stock_history
+from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbol_set
 from stockyard.plans.landing import Landing
 from stockyard.schemas import STATEMENT_TABLES, STATEMENT_TYPES
 from stockyard.session import checkpoint_root
@@ -46,7 +46,7 @@ def transpose_statements(spark: SparkSession, base_dir: str, statement: str = "i
 def history_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statement cells of symbols with daily history (profile tests play no part)."""
     land = Landing(spark, base_dir)
-    return land.cells.join(history_symbols(stock_history(spark, base_dir)), "symbol", "left_semi")
+    return land.cells.join(history_symbol_set(spark, base_dir), "symbol", "left_semi")
 
 
 def statements_for_history_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,19 +68,19 @@ def wide_statements(cells: DataFrame, statements=STATEMENT_TYPES) -> dict[str, D
     return {st: S.transpose_statements(cells, st) for st in statements}
 
 
-def write_statement_tables(cells: DataFrame, history: DataFrame, database: str = DATABASE,
+def write_statement_tables(cells: DataFrame, symbols: DataFrame, database: str = DATABASE,
                            statements=STATEMENT_TYPES,
                            evolve: bool = True) -> dict[str, WriteResult | Exception]:
-    """Write the wide statement tables of history symbols from one read of the cells.
+    """Write the wide statement tables of ``symbols`` from one read of the cells.
 
-    The cells of history symbols are checkpointed once to the shared
+    The cells of those symbols are checkpointed once to the shared
     checkpoint folder; each statement type then pivots from that copy.  Each
     table evolves its schema (new items added, vanished ones kept as null).
     A failure in one statement type is returned in place of its result and
     does not discard the others.
     """
     checkpoint_root(cells.sparkSession)
-    selected = cells.join(history_symbols(history), "symbol", "left_semi").checkpoint(eager=True)
+    selected = cells.join(symbols.select("symbol"), "symbol", "left_semi").checkpoint(eager=True)
     results: dict[str, WriteResult | Exception] = {}
     for st in statements:
         name = f"{database}.{STATEMENT_TABLES[st]}"
@@ -95,7 +95,7 @@ def write_statement_tables(cells: DataFrame, history: DataFrame, database: str =
 
 def _load_one(spark: SparkSession, base_dir: str, statement: str, database: str) -> DataFrame:
     land = Landing(spark, base_dir)
-    result = write_statement_tables(land.cells, stock_history(spark, base_dir), database,
+    result = write_statement_tables(land.cells, history_symbol_set(spark, base_dir), database,
                                     (statement,))[STATEMENT_TABLES[statement]]
     if isinstance(result, Exception):
         raise result
@@ -120,7 +120,7 @@ def load_quarterly_cash_flow(spark: SparkSession, base_dir: str, database: str =
 def load_quarterly_financials(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
     """Write all three wide statement tables; one row per table with its row count."""
     land = Landing(spark, base_dir)
-    results = write_statement_tables(land.cells, stock_history(spark, base_dir), database)
+    results = write_statement_tables(land.cells, history_symbol_set(spark, base_dir), database)
     failed = {t: r for t, r in results.items() if isinstance(r, Exception)}
     if failed:
         names = ", ".join(f"{t}: {e}" for t, e in failed.items())
@@ -152,7 +152,7 @@ def evolve_statement_schema(spark: SparkSession, base_dir: str, database: str =
     both builds' columns; columns only in the first are null.
     """
     land = Landing(spark, base_dir)
-    history = stock_history(spark, base_dir)
+    history = history_symbol_set(spark, base_dir)
     before = land.cells.where(F.col("period_end") < F.lit(split_date).cast("date"))
     after = land.cells.where(F.col("period_end") >= F.lit(split_date).cast("date"))
     for part, evolve in ((before, False), (after, True)):

@@ -212,3 +212,41 @@ def test_read_profiles_maps(spark, dataset):
         mapped = None if obj is None else {k: text(v) for k, v in obj.items()}
         expected[norm((row["symbol"], row["fetched_at"], mapped))] += 1
     assert_same(spark_rows(PF.read_profiles(spark, data_dir(dataset))), expected)
+
+
+def history_symbols(spark, dataset):
+    from stockyard.plans import history as PH
+    return {r["symbol"] for r in PH.stock_history(spark, data_dir(dataset)).select("symbol").collect()}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_financials_rejects_and_gap_report(spark, dataset):
+    symbols = history_symbols(spark, dataset)
+    chosen = {r["symbol"]: r for r in latest([r for r in load(dataset) if r["symbol"] in symbols])}
+    rejects, reasons, with_financials = Counter(), {}, set()
+    for symbol in symbols:
+        row = chosen.get(symbol)
+        if row is None:
+            reasons[symbol] = "no_profile"
+            continue
+        obj = parse(row["info"])
+        if obj is None:
+            reasons[symbol] = "bad_json"
+        elif not has_required(obj):
+            reasons[symbol] = "missing_key"
+        else:
+            _, bad = conform(row)
+            if bad:
+                reasons[symbol] = "reject"
+                rejects[norm((symbol, ",".join(bad), row["info"]))] += 1
+            else:
+                with_financials.add(symbol)
+    assert_same(spark_rows(PF.financials_rejects(spark, data_dir(dataset))), rejects)
+    cells = pq.read_table(os.path.join(data_dir(dataset), "statement_cells.parquet")).to_pylist()
+    with_cells = {c["symbol"] for c in cells}
+    expected = Counter()
+    for symbol in symbols:
+        no_fin, no_st = symbol not in with_financials, symbol not in with_cells
+        if no_fin or no_st:
+            expected[(symbol, no_fin, no_st, reasons.get(symbol))] += 1
+    assert_same(spark_rows(PF.fundamentals_gap_report(spark, data_dir(dataset))), expected)
