@@ -4,7 +4,7 @@ page-chain checks and a bars-versus-trades reconciliation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import joined_rules
@@ -90,7 +90,9 @@ def bar_page_chain_check(bar_pages: DataFrame) -> DataFrame:
     A fetch is the pages of one symbol with one fetched_at.  dangling_next: a
     next_page_token no page of the fetch carries as page_token; orphan: a
     page_token no page of the fetch names as next; extra_first: a null
-    page_token page after the fetch's first one (by page_id).
+    page_token page after the fetch's first one (by page_id).  The first page
+    is found by aggregation, so a fetch with very many pages is never ranked
+    in one task.
     """
     pages = bar_pages.select("page_id", "symbol", "fetched_at", "page_token", "next_page_token")
     fetch = ["symbol", "fetched_at"]
@@ -106,9 +108,9 @@ def bar_page_chain_check(bar_pages: DataFrame) -> DataFrame:
               .withColumn("token", F.col("page_token"))
               .join(nexts, fetch + ["token"], "left_anti")
               .select("page_id", *fetch, F.lit("orphan").alias("problem")))
-    first_rank = F.row_number().over(Window.partitionBy(*fetch).orderBy("page_id"))
-    extra = (pages.where(F.col("page_token").isNull())
-             .withColumn("_rank", first_rank).where(F.col("_rank") > 1)
+    firsts = pages.where(F.col("page_token").isNull())
+    first_id = firsts.groupBy(*fetch).agg(F.min("page_id").alias("_first"))
+    extra = (firsts.join(first_id, fetch).where(F.col("page_id") > F.col("_first"))
              .select("page_id", *fetch, F.lit("extra_first").alias("problem")))
     return dangling.unionByName(orphan).unionByName(extra)
 
