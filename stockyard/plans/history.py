@@ -92,24 +92,35 @@ def read_stage_table(spark: SparkSession, base_dir: str, database: str = DATABAS
 
 def merge_stock_history(spark: SparkSession, base_dir: str, database: str = DATABASE,
                         initial_cutoff: str = MERGE_INITIAL_CUTOFF) -> DataFrame:
-    """Load history from the pages fetched before ``initial_cutoff``, then upsert all pages.
+    """Load history from the pages fetched before ``initial_cutoff``, then merge the rest.
 
-    A stored (symbol, time) is replaced by the newer bar, new ones are
-    inserted and stored rows without a newer bar stay; rerunning the same
-    merge changes nothing.
+    The merge reads only the pages landed since the cutoff: their bars are
+    newer than every stored bar, so a stored (symbol, time) they cover is
+    replaced, new ones are inserted and the others stay.  The result equals a
+    full load over all pages, and rerunning the same merge changes nothing.
     """
-    name = f"{database}.stock_history"
-    write_stock_history(stock_history(spark, base_dir, fetched_before=initial_cutoff), database)
-    merge_into_history(spark, stock_history(spark, base_dir), database)
-    return spark.table(name)
+    land = Landing(spark, base_dir)
+    universe = U.ticker_info(land.assets, land.trades)
+    cutoff = ts_literal(initial_cutoff)
+    write_stock_history(B.stock_history(universe, land.bar_pages.where(F.col("fetched_at") < cutoff)),
+                        database)
+    newer = B.stock_history(universe, land.bar_pages.where(F.col("fetched_at") >= cutoff))
+    merge_into_history(spark, newer, database)
+    return spark.table(f"{database}.stock_history")
 
 
-def merge_into_history(spark: SparkSession, updates: DataFrame,
-                       database: str = DATABASE) -> WriteResult:
-    """Upsert ``updates`` into ``<database>.stock_history`` by (symbol, time)."""
+def merge_into_history(spark: SparkSession, updates: DataFrame, database: str = DATABASE,
+                       limit: int = B.DEFAULT_LIMIT) -> WriteResult:
+    """Upsert ``updates`` into ``<database>.stock_history`` by (symbol, time).
+
+    The per-symbol cap is applied again after the upsert; a symbol holds at
+    most one row per day, so that window stays small.
+    """
     name = f"{database}.stock_history"
     stored = read_table(spark, name, schemas.STOCK_HISTORY)
-    return overwrite_table(upsert(stored, updates, ["symbol", "time"]), name, allow_empty=True)
+    merged = upsert(stored, updates.select(*schemas.STOCK_HISTORY.fieldNames()), ["symbol", "time"])
+    capped = B.limit_per_symbol(merged, limit, order="time")
+    return overwrite_table(capped, name, allow_empty=True)
 
 
 def history_symbols(history: DataFrame) -> DataFrame:

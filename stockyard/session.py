@@ -12,14 +12,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are planned for.  AQE re-plans joins and coalesces shuffle
-# partitions from runtime sizes; the window-limit threshold lets the per-symbol
-# bar cap (10,000 rows) use a partial top-n before its shuffle.
+# Settings the jobs are planned for.  AQE re-plans joins from measured sizes,
+# coalesces small shuffle partitions towards the advisory size and splits
+# skewed join partitions; the window-limit threshold lets the per-symbol bar
+# cap (10,000 rows) apply a partial top-n before its shuffle; RocksDB keeps
+# large streaming state (daily bars, trade ids) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

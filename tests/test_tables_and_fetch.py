@@ -112,3 +112,21 @@ def test_fetch_resumes_only_missing_keys(spark, scratch_dir):
     final = FE.fetch_into(many, provider, SCHEMA, path, batches=4, partitions=2)
     assert final.count() == 40
     assert final.select("symbol").distinct().count() == 40
+
+
+def test_history_merge_is_idempotent(spark):
+    from stockyard.operators import bars as B
+    from stockyard.operators import universe as U
+    from stockyard.plans import history as PH
+    from stockyard.plans.landing import Landing
+    from tests.compare import spark_rows
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.01")
+    merged = spark_rows(PH.merge_stock_history(spark, base, database="merge_demo"))
+    land = Landing(spark, base)
+    newer = B.stock_history(U.ticker_info(land.assets, land.trades),
+                            land.bar_pages.where(F.col("fetched_at") >= F.lit(PH.MERGE_INITIAL_CUTOFF).cast("timestamp_ntz")))
+    PH.merge_into_history(spark, newer, database="merge_demo")
+    assert spark_rows(spark.table("merge_demo.stock_history")) == merged
+    assert merged == spark_rows(PH.stock_history(spark, base))
