@@ -163,6 +163,38 @@ def screened_without_history(spark: SparkSession, base_dir: str, below: float =
                     .otherwise(F.lit("no_bars")).alias("reason")))
 
 
+def gap_report(history: DataFrame) -> DataFrame:
+    """Market days missing from each symbol's history between its first and last day.
+
+    Market days are the days on which any symbol has a history row.  Each
+    symbol's span is expanded to calendar days (bounded by its history length),
+    kept where the market traded and anti-joined with the symbol's own days.
+    One row per symbol with a gap: first_day, last_day, market_days in the
+    span, days present, missing_days and the first missing day.
+    """
+    days = history.select("symbol", "time").distinct()
+    market = days.select(F.col("time").alias("day")).distinct()
+    spans = history.groupBy("symbol").agg(F.min("time").alias("first_day"),
+                                          F.max("time").alias("last_day"))
+    expected = (spans.select("symbol", "first_day", "last_day",
+                             F.explode(F.sequence("first_day", "last_day")).alias("day"))
+                .join(market, "day", "left_semi"))
+    missing = expected.join(days.withColumnRenamed("time", "day"), ["symbol", "day"], "left_anti")
+    counts = expected.groupBy("symbol", "first_day", "last_day").agg(
+        F.count(F.lit(1)).alias("market_days"))
+    gaps = missing.groupBy("symbol").agg(F.count(F.lit(1)).alias("missing_days"),
+                                         F.min("day").alias("first_missing"))
+    return (counts.join(gaps, "symbol")
+            .select("symbol", "first_day", "last_day", "market_days",
+                    (F.col("market_days") - F.col("missing_days")).alias("days"),
+                    "missing_days", "first_missing"))
+
+
+def history_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market days missing from each symbol's daily history (symbols with a gap only)."""
+    return gap_report(stock_history(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) for the history jobs; see plans.universe.
 
 BAR_ROWS_CTE = """
@@ -241,3 +273,21 @@ SELECT t.symbol, t.price,
        CASE WHEN t.symbol IN (SELECT symbol FROM bar_rows) THEN 'before_start' ELSE 'no_bars' END AS reason
 FROM ticker_info t
 WHERE t.price < 5 AND t.symbol NOT IN (SELECT symbol FROM stock_history)"""
+
+HISTORY_GAP_REPORT_SQL = "WITH" + STOCK_HISTORY_CTES + """,
+market AS (SELECT DISTINCT time AS day FROM stock_history),
+spans AS (SELECT symbol, min(time) AS first_day, max(time) AS last_day FROM stock_history GROUP BY symbol),
+expected AS (
+    SELECT s.symbol, s.first_day, s.last_day, m.day FROM spans s
+    JOIN market m ON m.day BETWEEN s.first_day AND s.last_day
+),
+missing AS (
+    SELECT symbol, day FROM expected e
+    WHERE NOT EXISTS (SELECT 1 FROM stock_history h WHERE h.symbol = e.symbol AND h.time = e.day)
+)
+SELECT e.symbol, e.first_day, e.last_day, count(*) AS market_days,
+       count(*) - (SELECT count(*) FROM missing m WHERE m.symbol = e.symbol) AS days,
+       (SELECT count(*) FROM missing m WHERE m.symbol = e.symbol) AS missing_days,
+       (SELECT min(day) FROM missing m WHERE m.symbol = e.symbol) AS first_missing
+FROM expected e GROUP BY e.symbol, e.first_day, e.last_day
+HAVING (SELECT count(*) FROM missing m WHERE m.symbol = e.symbol) > 0"""

@@ -200,3 +200,16 @@ def test_empty_inputs_give_typed_empty_tables(spark):
     rows, _ = Fu.fundamentals(empty["profiles"], history.select("symbol"))
     assert info.count() == history.count() == rows.count() == 0
     assert history.schema == schemas.STOCK_HISTORY
+
+
+def test_gap_report_finds_missing_market_days(spark):
+    from stockyard.plans.history import gap_report
+    d = dt.date
+    rows = [("A", d(2024, 1, 2)), ("A", d(2024, 1, 3)), ("A", d(2024, 1, 5)),
+            ("B", d(2024, 1, 2)), ("B", d(2024, 1, 4)), ("B", d(2024, 1, 5))]
+    history = spark.createDataFrame([(s, t, 1.0, 1.0, 1.0, 1.0, 1) for s, t in rows],
+                                    schemas.STOCK_HISTORY)
+    report = {r["symbol"]: r for r in gap_report(history).collect()}
+    assert set(report) == {"A", "B"}
+    assert (report["A"]["missing_days"], report["A"]["first_missing"]) == (1, d(2024, 1, 4))
+    assert (report["B"]["market_days"], report["B"]["days"]) == (4, 3)

@@ -38,6 +38,7 @@ CASES = {
     "merge_stock_history": (PH.merge_stock_history, PH.STOCK_HISTORY_SQL),
     "distinct_history_symbols": (PH.distinct_history_symbols, PH.DISTINCT_HISTORY_SYMBOLS_SQL),
     "history_coverage": (PH.history_coverage, PH.HISTORY_COVERAGE_SQL),
+    "history_gap_report": (PH.history_gap_report, PH.HISTORY_GAP_REPORT_SQL),
     "screened_without_history": (PH.screened_without_history, PH.SCREENED_WITHOUT_HISTORY_SQL),
     "latest_profile_per_symbol": (PF.latest_profile_per_symbol, PF.LATEST_PROFILE_PER_SYMBOL_SQL),
     "profiles_for_history_symbols": (PF.profiles_for_history_symbols,
