@@ -6,7 +6,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NEW_YORK = "America/New_York"
@@ -41,8 +41,28 @@ def normalize_name(label: str) -> str:
     return re.sub("_+", "_", label.replace(" ", "_").lower())
 
 
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu")
+
+
+def session_is_utc() -> bool:
+    """Whether the active session's time zone is UTC.
+
+    Then a UTC wall-clock TIMESTAMP_NTZ casts to the right instant for free,
+    and the zone conversions below can use the faster instant-based functions.
+    """
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in UTC_NAMES
+
+
 def trading_date(ts: str | Column, tz: str = NEW_YORK) -> Column:
-    """Calendar date of a UTC wall-clock timestamp in the exchange's zone."""
+    """Calendar date of a UTC wall-clock timestamp in the exchange's zone.
+
+    With a UTC session this is ``from_utc_timestamp`` over the instant, which
+    is several times faster than the general wall-clock conversion used
+    otherwise; both give the same dates, daylight saving included.
+    """
+    if session_is_utc():
+        return F.to_date(F.from_utc_timestamp(col_of(ts).cast("timestamp"), tz))
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), col_of(ts)))
 
 
@@ -56,6 +76,8 @@ def as_instant(ts: str | Column) -> Column:
 
     Event-time watermarks need a TIMESTAMP column.
     """
+    if session_is_utc():
+        return col_of(ts).cast("timestamp")
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col_of(ts)).cast("timestamp")
 
 

@@ -66,3 +66,21 @@ def test_infer_records(spark, scratch_dir):
             handle.write(json.dumps(row) + "\n")
     df = SH.infer_records(spark, path)
     assert dict(df.dtypes) == {"price": "double", "symbol": "string"}
+
+
+def test_trading_date_same_in_any_session_zone(spark):
+    from stockyard.functions.columns import trading_date
+    rows = [(dt.datetime(2024, 3, 10, 6, 59),), (dt.datetime(2024, 3, 10, 7, 1),),
+            (dt.datetime(2024, 11, 3, 4, 30),), (dt.datetime(2024, 11, 3, 5, 30),),
+            (dt.datetime(2024, 10, 2, 2, 0),), (dt.datetime(2024, 3, 10, 4, 30),),
+            (dt.datetime(2024, 11, 4, 4, 30),)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    utc = [r[0] for r in df.select(trading_date("ts")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [r[0] for r in df.select(trading_date("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other == [dt.date(2024, 3, 10), dt.date(2024, 3, 10), dt.date(2024, 11, 3),
+                            dt.date(2024, 11, 3), dt.date(2024, 10, 1), dt.date(2024, 3, 9),
+                            dt.date(2024, 11, 3)]
