@@ -21,16 +21,25 @@ from stockyard.functions.columns import col_of
 KIND_MAP = "map<string,variant>"
 TEXT_MAP = "map<string,string>"
 
+# NaN, Infinity and -Infinity are numbers.  Passing the option explicitly also
+# keeps Catalyst from splitting one parse into a separate single-field parse
+# per accessed key (it only does that to option-less parses).
+JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+
+
+def parse_json(info: str | Column, schema: str) -> Column:
+    return F.from_json(col_of(info), schema, JSON_OPTIONS)
+
 _NON_FINITE_QUOTED = r'^"(NaN|Infinity|-Infinity)"$'
 
 
 def kind_map(info: str | Column) -> Column:
     """Top-level keys -> variant values; null unless ``info`` is a JSON object."""
-    return F.from_json(col_of(info), KIND_MAP)
+    return parse_json(info, KIND_MAP)
 
 
 def raw_text_map(info: str | Column) -> Column:
-    return F.from_json(col_of(info), TEXT_MAP)
+    return parse_json(info, TEXT_MAP)
 
 
 def value_kind(value: Column) -> Column:
@@ -87,8 +96,8 @@ def selected_keys(info: str | Column, keys) -> tuple[Column, Column]:
     object.  Key names are matched exactly (case-sensitive).
     """
     names = list(dict.fromkeys(keys))
-    kinds = F.from_json(col_of(info), ", ".join(f"`{k}`: variant" for k in names).join(("struct<", ">")))
-    texts = F.from_json(col_of(info), ", ".join(f"`{k}`: string" for k in names).join(("struct<", ">")))
+    kinds = parse_json(info, ", ".join(f"`{k}`: variant" for k in names).join(("struct<", ">")))
+    texts = parse_json(info, ", ".join(f"`{k}`: string" for k in names).join(("struct<", ">")))
     return kinds, texts
 
 

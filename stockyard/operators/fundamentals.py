@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard import schemas
-from stockyard.functions.json import (is_present, json_class, kind_map, raw_text_map,
+from stockyard.functions.json import (is_present, json_class, kind_map, parse_json, raw_text_map,
                                       selected_keys, typed_value, value_kind, value_text)
 
 REQUIRED_KEYS = ("trailingEps", "debtToEquity", "averageVolume")
@@ -103,40 +103,58 @@ def typed_fundamentals(parsed: DataFrame, keep=()) -> DataFrame:
     return parsed.select(F.col("symbol").alias("ticker"), "info", *values, bad.alias("_bad"), *keep)
 
 
+def split_conformed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) from the output of :func:`typed_fundamentals`."""
+    rows = (typed.where(F.size("_bad") == 0)
+            .select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                      for f in schemas.FINANCIALS.fields]))
+    rejects = (typed.where(F.size("_bad") > 0)
+               .select("ticker", F.array_join("_bad", ",").alias("columns"), "info"))
+    return rows, rejects
+
+
 def conform_fundamentals(profiles: DataFrame, keys=REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
     """Impose the fixed fundamentals schema on rows holding the required keys.
 
     Rows without every required key are left out; the others are split into
     (rows, rejects).  ``rows`` has the declared columns and types; ``rejects``
     has ticker, columns (failing column names, sorted, joined by ',') and the
-    raw info.  Each profile is parsed once.
+    raw info.
     """
     parsed = parse_fundamentals(profiles)
-    typed = typed_fundamentals(parsed.where(has_keys(F.col("_k"), keys)))
-    rows = (typed.where(F.size("_bad") == 0)
-            .select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                      for f in schemas.FINANCIALS.fields]))
-    rejects = (typed.where(F.size("_bad") > 0)
-               .select("ticker", F.array_join("_bad", ",").alias("columns"), "info"))
-    return rows, rejects
+    return split_conformed(typed_fundamentals(parsed.where(has_keys(F.col("_k"), keys))))
+
+
+def latest_parsed(profiles: DataFrame) -> DataFrame:
+    """Each symbol's newest response with its fundamentals keys already parsed.
+
+    Every response is parsed exactly once, before the choice, and the small
+    parsed structs travel with the chosen row; later filters and casts read
+    them as plain columns instead of parsing the text again.
+    """
+    parsed = parse_fundamentals(profiles)
+    newest = F.max_by(F.struct("fetched_at", "info", "_k", "_t"), F.col("fetched_at"))
+    return (parsed.groupBy("symbol").agg(newest.alias("p"))
+            .select("symbol", "p.fetched_at", "p.info", "p._k", "p._t"))
 
 
 def fundamentals(profiles: DataFrame, symbols: DataFrame | None = None,
                  keys=REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
     """Fundamentals snapshot from each symbol's latest profile, and its rejects.
 
-    With ``symbols``, only those symbols are considered (semi-join before the
-    latest-profile aggregation).  A latest profile that is bad or lacks a
-    required key yields nothing; older responses are never used instead.
+    With ``symbols``, only those symbols are considered (semi-join before
+    parsing).  A latest profile that is bad or lacks a required key yields
+    nothing; older responses are never used instead.
     """
     if symbols is not None:
         profiles = profiles.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    return conform_fundamentals(latest_profile(profiles), keys)
+    latest = latest_parsed(profiles)
+    return split_conformed(typed_fundamentals(latest.where(has_keys(F.col("_k"), keys))))
 
 
 def profile_quarantine(profiles: DataFrame) -> DataFrame:
     """Responses that are null, invalid JSON, not an object, or an empty object."""
-    whole = F.from_json(F.col("info"), "variant")
+    whole = parse_json("info", "variant")
     kind = value_kind(whole)
     reason = (F.when(F.col("info").isNull(), F.lit("null"))
               .when(whole.isNull(), F.lit("invalid_json"))
