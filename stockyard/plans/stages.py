@@ -18,10 +18,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard import schemas
 from stockyard.operators import bars as B
+from stockyard.operators import universe as U
 from stockyard.plans.fundamentals import write_financials
 from stockyard.plans.landing import Landing
 from stockyard.plans.statements import write_statement_tables
@@ -187,9 +189,6 @@ def resume_stages(spark: SparkSession, base_dir: str, run_id: str,
         done = record is not None and all(
             current_location(spark, f"{database}.{table}") == location
             for table, location in record.inputs.items())
-        done = done and all(
-            current_location(spark, f"{database}.{table}") == location
-            for table, (location, _) in record.outputs.items())
         if done:
             records[stage] = record
             continue
@@ -216,3 +215,51 @@ def stage_counts(spark: SparkSession, base_dir: str, database: str = DATABASE) -
     run_stages(spark, base_dir, database, counts=counts)
     return spark.createDataFrame([(s, counts[s]) for s in COUNTED_STAGES if s in counts],
                                  "stage string, rows bigint")
+
+
+# Child table -> (parent stage, symbol column of the child), for the lineage check.
+LINEAGE = {
+    "ticker_info": ("eligible", "symbol"),
+    "stock_history": ("screened", "symbol"),
+    "financials": ("stock_history", "ticker"),
+    "quarterly_income_sheets": ("stock_history", "ticker"),
+    "quarterly_balance_sheets": ("stock_history", "ticker"),
+    "quarterly_cash_flow": ("stock_history", "ticker"),
+}
+
+
+def lineage_violations(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
+    """Child symbols missing from their parent stage: child, parent, symbol.
+
+    ``children`` maps table names to the written tables, ``parents`` maps
+    parent stage names to frames with a ``symbol`` column.  Each pair is one
+    anti-join on symbol.
+    """
+    parts = []
+    for child, frame in children.items():
+        parent, column = LINEAGE[child]
+        symbols = frame.select(F.col(column).alias("symbol")).distinct()
+        orphans = symbols.join(parents[parent].select("symbol"), "symbol", "left_anti")
+        parts.append(orphans.select(F.lit(child).alias("child"), F.lit(parent).alias("parent"),
+                                    "symbol"))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def stage_lineage_check(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
+    """Run the load, then check every written table's symbols against its parent stage.
+
+    A correct load returns no rows.
+    """
+    run_stages(spark, base_dir, database)
+    land = Landing(spark, base_dir)
+    tables = {name: spark.table(f"{database}.{name}") for name in LINEAGE}
+    universe = tables["ticker_info"]
+    parents = {
+        "eligible": U.eligible_assets(land.assets),
+        "screened": universe.where(F.col("price") < 5),
+        "stock_history": tables["stock_history"],
+    }
+    return lineage_violations(tables, parents)
