@@ -61,8 +61,12 @@ def attach_latest_price(eligible: DataFrame, trades: DataFrame) -> DataFrame:
     """Each eligible asset with its latest trade's price (null when none or null).
 
     Also carries ``has_trade`` so callers can tell the two null cases apart.
+    Trades are first semi-joined to the eligible symbols (a filtered asset
+    list, whose size the planner checks before broadcasting it), so the
+    latest-trade aggregation only sees trades that can enter the universe.
     """
-    latest = latest_trade(trades).select(
+    wanted = trades.join(eligible.select("symbol"), "symbol", "left_semi")
+    latest = latest_trade(wanted).select(
         "symbol", "price", F.lit(True).alias("has_trade"))
     return (eligible.join(latest, "symbol", "left")
             .withColumn("has_trade", F.coalesce("has_trade", F.lit(False))))

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 # coalesces small shuffle partitions towards the advisory size and splits
 # skewed join partitions; the window-limit threshold lets the per-symbol bar
 # cap (10,000 rows) apply a partial top-n before its shuffle; RocksDB keeps
-# large streaming state (daily bars, trade ids) off the JVM heap.
+# large streaming state (daily bars, trade ids) off the JVM heap; Spark removes
+# the checkpoint files of its own checkpointed data once they are unused.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
