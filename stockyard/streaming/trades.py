@@ -129,9 +129,11 @@ def start_ticker_info_refresh(trades: DataFrame, assets: DataFrame, sink: str, c
                               once: bool = False) -> StreamingQuery:
     """Keep the priced universe current as trades arrive, over a static asset list.
 
-    The eligible assets are read once and checkpointed; each batch of changed
-    latest prices is joined to them and upserted by symbol.  A symbol whose
-    latest trade has a null price is marked deleted.
+    The eligible assets are read once and checkpointed.  Trades of other
+    symbols are dropped by a stream-static semi-join before the stateful
+    aggregation, so the state holds eligible symbols only; each batch of
+    changed latest prices is joined to the assets and upserted by symbol.  A
+    symbol whose latest trade has a null price is marked deleted.
     """
     checkpoint_root(assets.sparkSession)
     eligible = U.eligible_assets(assets).checkpoint(eager=True)
@@ -142,7 +144,8 @@ def start_ticker_info_refresh(trades: DataFrame, assets: DataFrame, sink: str, c
         writer(joined.select(*schemas.TICKER_INFO.fieldNames(),
                              F.col("price").isNull().alias(DELETED)), batch_id)
 
-    query = latest_prices(trades).writeStream.outputMode("update").foreachBatch(refresh)
+    wanted = trades.join(eligible.select("symbol"), "symbol", "left_semi")
+    query = latest_prices(wanted).writeStream.outputMode("update").foreachBatch(refresh)
     return _start(query, checkpoint, once)
 
 
