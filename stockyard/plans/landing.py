@@ -11,7 +11,7 @@ from stockyard.sources import landed
 
 
 class Landing:
-    """The five landed tables under ``base_dir`` (Parquet by default)."""
+    """The five landed tables under ``base_dir`` (Parquet by default; JSON lines also work)."""
 
     def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -19,7 +19,7 @@ class Landing:
         self.fmt = fmt
 
     def path(self, table: str) -> str:
-        return landed_path(self.base_dir, table)
+        return landed_path(self.base_dir, table, self.fmt)
 
     @cached_property
     def assets(self) -> DataFrame:

@@ -71,6 +71,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/stockyard/{purpose}/{uuid.uuid4().hex}"
 
 
-def landed_path(base_dir: str, table: str) -> str:
-    """Path of one landed table (a Parquet file or folder) under ``base_dir``."""
-    return os.path.join(base_dir, f"{table}.parquet")
+def landed_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Path of one landed table under ``base_dir``: ``<table>.<format>``, a file or a folder."""
+    return os.path.join(base_dir, f"{table}.{fmt}")
