@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard import schemas
-from stockyard.plans.history import DAILY_BARS_FROM_TRADES_SQL
+from stockyard.plans.history import DAILY_BARS_FROM_TRADES_SQL, STOCK_HISTORY_SQL
 from stockyard.plans.landing import Landing
 from stockyard.plans.quality import TRADE_QUALITY_CHECK_SQL
 from stockyard.plans.universe import LATEST_TRADE_PRICE_SQL, TICKER_INFO_SQL
 from stockyard.session import scratch_path
 from stockyard.sources.landed import stream_trades
+from stockyard.operators import bars as B
+from stockyard.operators import universe as U
+from stockyard.session import checkpoint_root
+from stockyard.streaming import bars as SB
 from stockyard.streaming import trades as ST
 
 
@@ -30,6 +34,17 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_trades(spark, land.path("trades"), land.fmt)
 
 
+def stream_stock_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_history kept current from the bar-page stream, for the screened universe."""
+    root = scratch_path(spark, "stream_stock_history")
+    land = Landing(spark, base_dir)
+    checkpoint_root(spark)
+    screened = B.screened_symbols(U.ticker_info(land.assets, land.trades)).checkpoint(eager=True)
+    pages = SB.stream_bar_pages(spark, land.path("bar_pages"), land.fmt)
+    _drain(SB.start_history_landing(pages, screened, f"{root}/sink", f"{root}/state", once=True))
+    return SB.read_history(spark, f"{root}/sink")
+
+
 def stream_dedup_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trade once, streamed with bounded dedup state into an append-only sink."""
     root = scratch_path(spark, "stream_dedup_trades")
@@ -76,3 +91,4 @@ STREAM_LATEST_PRICES_SQL = LATEST_TRADE_PRICE_SQL
 STREAM_DAILY_BARS_SQL = DAILY_BARS_FROM_TRADES_SQL
 STREAM_TRADE_QUARANTINE_SQL = TRADE_QUALITY_CHECK_SQL
 STREAM_TICKER_INFO_REFRESH_SQL = TICKER_INFO_SQL
+STREAM_STOCK_HISTORY_SQL = STOCK_HISTORY_SQL

@@ -88,3 +88,28 @@ def test_ticker_info_refresh_matches_batch(spark, trade_files, scratch_dir):
         trade_files, root)
     expected = U.ticker_info(assets, spark.read.parquet(trade_files))
     assert_same(spark_rows(ST.read_ticker_info(spark, f"{root}/sink")), spark_rows(expected))
+
+
+def test_history_landing_prefers_newer_fetch_over_later_arrival(spark, scratch_dir):
+    """Pages land newest fetch first, older fetch last; the newer bars must still win."""
+    from stockyard.plans.history import stock_history
+    from stockyard.streaming import bars as SB
+
+    base = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "bar_pages.parquet"))
+    table = table.sort_by([("fetched_at", "descending")])
+    folder = os.path.join(scratch_dir, "page_files")
+    os.makedirs(folder)
+    step = (table.num_rows + 3) // 4
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:02d}.parquet"))
+    land = Landing(spark, base)
+    screened = B.screened_symbols(U.ticker_info(land.assets, land.trades))
+    root = os.path.join(scratch_dir, "history_stream")
+    for per_trigger in (1, 3):
+        query = SB.start_history_landing(SB.stream_bar_pages(spark, folder, files_per_trigger=per_trigger),
+                                         screened, f"{root}/sink", f"{root}/state")
+        query.processAllAvailable()
+        query.stop()
+    assert_same(spark_rows(SB.read_history(spark, f"{root}/sink")),
+                spark_rows(stock_history(spark, base)))
