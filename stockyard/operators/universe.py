@@ -105,3 +105,19 @@ def ticker_info_drop_report(assets: DataFrame, trades: DataFrame,
 def trades_known_at(trades: DataFrame, cutoff: Column) -> DataFrame:
     """Trades that had landed by ``cutoff`` (received_at at or before it)."""
     return trades.where(F.col("received_at") <= cutoff)
+
+
+def universe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Symbols entering, leaving or repriced between two universes.
+
+    One row per changed symbol: symbol, change ('entered', 'left' or
+    'repriced') and the old and new prices.  One full outer join on symbol.
+    """
+    old = before.select("symbol", F.col("price").alias("old_price"), F.lit(True).alias("_old"))
+    new = after.select("symbol", F.col("price").alias("new_price"), F.lit(True).alias("_new"))
+    both = old.join(new, "symbol", "full_outer")
+    change = (F.when(F.col("_old").isNull(), F.lit("entered"))
+              .when(F.col("_new").isNull(), F.lit("left"))
+              .when(~F.col("old_price").eqNullSafe(F.col("new_price")), F.lit("repriced")))
+    return (both.select("symbol", change.alias("change"), "old_price", "new_price")
+            .where(F.col("change").isNotNull()))

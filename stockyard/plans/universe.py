@@ -82,6 +82,13 @@ def ticker_info_as_of(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_
     return U.ticker_info(land.assets, U.trades_known_at(land.trades, ts_literal(cutoff)))
 
 
+def universe_changes(spark: SparkSession, base_dir: str, since: str = DEFAULT_AS_OF) -> DataFrame:
+    """How the priced universe changed between a run at ``since`` (UTC) and now."""
+    land = Landing(spark, base_dir)
+    before = U.ticker_info(land.assets, U.trades_known_at(land.trades, ts_literal(since)))
+    return U.universe_changes(before, U.ticker_info(land.assets, land.trades))
+
+
 @dataclass(frozen=True)
 class UniverseCounts:
     active: int
@@ -183,3 +190,13 @@ TICKER_INFO_AS_OF_SQL = ("WITH" + TICKER_INFO_CTES.replace(
     "SELECT symbol, ts, trade_id, price FROM trades",
     f"SELECT symbol, ts, trade_id, price FROM trades WHERE received_at <= TIMESTAMP '{DEFAULT_AS_OF}'")
     + "\nSELECT * FROM ticker_info")
+
+UNIVERSE_CHANGES_SQL = ("WITH" + TICKER_INFO_CTES + ",\nbefore AS (WITH" + TICKER_INFO_CTES.replace(
+    "SELECT symbol, ts, trade_id, price FROM trades",
+    f"SELECT symbol, ts, trade_id, price FROM trades WHERE received_at <= TIMESTAMP '{DEFAULT_AS_OF}'")
+    + """\nSELECT symbol, price FROM ticker_info)
+SELECT coalesce(b.symbol, a.symbol) AS symbol,
+       CASE WHEN b.symbol IS NULL THEN 'entered' WHEN a.symbol IS NULL THEN 'left' ELSE 'repriced' END AS change,
+       b.price AS old_price, a.price AS new_price
+FROM before b FULL OUTER JOIN ticker_info a ON a.symbol = b.symbol
+WHERE b.symbol IS NULL OR a.symbol IS NULL OR b.price IS DISTINCT FROM a.price""")

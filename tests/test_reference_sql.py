@@ -25,6 +25,7 @@ CASES = {
     "screen_by_price": (PU.screen_by_price, PU.SCREEN_BY_PRICE_SQL),
     "ticker_info_drop_report": (PU.ticker_info_drop_report, PU.TICKER_INFO_DROP_REPORT_SQL),
     "ticker_info_as_of": (PU.ticker_info_as_of, PU.TICKER_INFO_AS_OF_SQL),
+    "universe_changes": (PU.universe_changes, PU.UNIVERSE_CHANGES_SQL),
     "flatten_bars": (PH.flatten_bars, PH.FLATTEN_BARS_SQL),
     "read_bars": (PH.read_bars, PH.READ_BARS_SQL),
     "bars_since": (PH.bars_since, PH.BARS_SINCE_SQL),
