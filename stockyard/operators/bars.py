@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard import schemas
 from stockyard.functions.columns import NEW_YORK, local_midnight_utc, trading_date, ts_literal
 from stockyard.operators.universe import trade_order
 from stockyard.sources.landed import explode_bars, zipped_bars
