@@ -9,6 +9,10 @@ tasks and each task calls the caller's function for its keys through
 
 Task retries repeat calls, so land the fetched rows once (for example with
 :func:`fetch_into`) before reading them more than once.
+
+The function runs in Python workers on the executors, so its module must be
+importable there (installed, or shipped with ``spark.submit.pyFiles``), or be
+registered with ``pyspark.cloudpickle.register_pickle_by_value``.
 """
 
 from __future__ import annotations
