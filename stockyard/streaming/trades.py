@@ -24,6 +24,7 @@ from stockyard.session import checkpoint_root
 from stockyard.streaming.changelog import DELETED, batch_writer, current_rows
 
 REDELIVERY_DELAY = "3 hours"
+ARRIVAL_WINDOW = "1 day"
 
 LATEST_PRICE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -32,6 +33,24 @@ LATEST_PRICE = T.StructType([
     T.StructField("price", T.DoubleType()),
 ])
 
+ORDER_KEY = T.StructType([
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("trade_id", T.LongType()),
+])
+
+BAR_PART = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("t", T.TimestampNTZType()),
+    T.StructField("arrived", T.TimestampType()),
+    T.StructField("o_key", ORDER_KEY),
+    T.StructField("o", T.DoubleType()),
+    T.StructField("h", T.DoubleType()),
+    T.StructField("l", T.DoubleType()),
+    T.StructField("c_key", ORDER_KEY),
+    T.StructField("c", T.DoubleType()),
+    T.StructField("v", T.LongType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("trade_id", T.LongType()),
     T.StructField("symbol", T.StringType()),
@@ -50,15 +69,19 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _dedup_by_arrival(trades: DataFrame, delay: str) -> DataFrame:
+    """Each trade_id once, with the watermarked landing instant ``_arrival``."""
+    return (trades.withColumn("_arrival", as_instant("received_at"))
+            .withWatermark("_arrival", delay)
+            .dropDuplicatesWithinWatermark(["trade_id"]))
+
+
 def dedup_trades(trades: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
     """Each trade_id once; the dedup state is dropped once the watermark passes.
 
     ``delay`` must cover how late a copy can land after the original.
     """
-    return (trades.withColumn("_arrival", as_instant("received_at"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark(["trade_id"])
-            .drop("_arrival"))
+    return _dedup_by_arrival(trades, delay).drop("_arrival")
 
 
 def start_dedup_trades(trades: DataFrame, sink: str, checkpoint: str,
@@ -87,20 +110,40 @@ def start_latest_prices(trades: DataFrame, sink: str, checkpoint: str,
     return _start(writer, checkpoint, once)
 
 
-def daily_bars(trades: DataFrame, tz: str = NEW_YORK, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Streaming daily OHLCV bars; late trades update their day's bar."""
-    priced = dedup_trades(trades.where(F.col("price").isNotNull()), delay)
-    bars = (priced.groupBy("symbol", trading_date("ts", tz).alias("day"))
-            .agg(F.min_by("price", trade_order()).alias("o"), F.max("price").alias("h"),
-                 F.min("price").alias("l"), F.max_by("price", trade_order()).alias("c"),
-                 F.sum("size").alias("v")))
-    return bars.select("symbol", local_midnight_utc("day", tz).alias("t"), "o", "h", "l", "c", "v")
+def daily_bar_parts(trades: DataFrame, tz: str = NEW_YORK,
+                    delay: str = REDELIVERY_DELAY) -> DataFrame:
+    """Streaming partial OHLCV bars per (symbol, trading day, arrival window).
+
+    Grouping also by the arrival window lets the watermark on landing time
+    close each group and drop its state, so the state holds only the windows
+    still open instead of every (symbol, day) ever seen.  Trades of one day
+    landing in several windows give several parts; each part keeps the order
+    keys of its first and last trade, so :func:`merge_bar_parts` combines them
+    into the exact bar.
+    """
+    priced = _dedup_by_arrival(trades.where(F.col("price").isNotNull()), delay)
+    parts = (priced.groupBy("symbol", trading_date("ts", tz).alias("day"),
+                            F.window("_arrival", ARRIVAL_WINDOW).alias("_window"))
+             .agg(F.min(trade_order()).alias("o_key"), F.min_by("price", trade_order()).alias("o"),
+                  F.max("price").alias("h"), F.min("price").alias("l"),
+                  F.max(trade_order()).alias("c_key"), F.max_by("price", trade_order()).alias("c"),
+                  F.sum("size").alias("v")))
+    return parts.select("symbol", local_midnight_utc("day", tz).alias("t"),
+                        F.col("_window.start").alias("arrived"), *BAR_PART.fieldNames()[3:])
+
+
+def merge_bar_parts(parts: DataFrame) -> DataFrame:
+    """One bar per (symbol, t) from its parts: open and close by their order keys."""
+    bars = parts.groupBy("symbol", "t").agg(
+        F.min_by("o", "o_key").alias("o"), F.max("h").alias("h"), F.min("l").alias("l"),
+        F.max_by("c", "c_key").alias("c"), F.sum("v").alias("v"))
+    return bars.select(*schemas.BAR_ROWS.fieldNames())
 
 
 def start_daily_bars(trades: DataFrame, sink: str, checkpoint: str,
                      once: bool = False) -> StreamingQuery:
-    """Maintain daily bars upserted by (symbol, t)."""
-    writer = daily_bars(trades).writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    """Maintain partial daily bars, upserted by (symbol, t, arrival window)."""
+    writer = daily_bar_parts(trades).writeStream.outputMode("update").foreachBatch(batch_writer(sink))
     return _start(writer, checkpoint, once)
 
 
@@ -154,7 +197,8 @@ def read_latest_prices(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_daily_bars(spark: SparkSession, sink: str) -> DataFrame:
-    return current_rows(spark, sink, schemas.BAR_ROWS, ["symbol", "t"])
+    """Current daily bars: the newest version of each part, merged per (symbol, t)."""
+    return merge_bar_parts(current_rows(spark, sink, BAR_PART, ["symbol", "t", "arrived"]))
 
 
 def read_ticker_info(spark: SparkSession, sink: str) -> DataFrame:

@@ -59,6 +59,20 @@ def test_daily_bars_restart_without_double_counting(spark, trade_files, scratch_
     assert_same(spark_rows(ST.read_daily_bars(spark, f"{root}/sink")), spark_rows(expected))
 
 
+def test_daily_bar_state_is_dropped_as_landing_time_passes(spark, trade_files, scratch_dir):
+    root = os.path.join(scratch_dir, "bar_state")
+    query = ST.start_daily_bars(stream_trades(spark, trade_files, files_per_trigger=1),
+                                f"{root}/sink", f"{root}/state")
+    query.processAllAvailable()
+    progress = query.recentProgress
+    query.stop()
+    bars = ST.read_daily_bars(spark, f"{root}/sink").count()
+    aggregation = [op for p in progress for op in p["stateOperators"]
+                   if op["operatorName"] == "stateStoreSave"]
+    assert sum(op["numRowsRemoved"] for op in aggregation) > 0
+    assert aggregation[-1]["numRowsTotal"] < bars
+
+
 def test_dedup_passes_each_trade_once(spark, trade_files, scratch_dir):
     root = os.path.join(scratch_dir, "dedup")
     _run_in_two_legs(spark, lambda s, r: ST.start_dedup_trades(s, f"{r}/sink", f"{r}/state"),
