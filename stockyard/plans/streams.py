@@ -60,7 +60,7 @@ def stream_latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily bars maintained from the stream and upserted by (symbol, t)."""
+    """Daily bars maintained from the stream as partial bars per landing window, merged on read."""
     root = scratch_path(spark, "stream_daily_bars")
     _drain(ST.start_daily_bars(_stream(spark, base_dir), f"{root}/sink", f"{root}/state", once=True))
     return ST.read_daily_bars(spark, f"{root}/sink")
