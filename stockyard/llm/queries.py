@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import byte_pairs, decontaminate, languages, licenses, preferences, rules, shards
+from stockyard.llm import byte_pairs, decontaminate, languages, licenses, near_duplicates, preferences, rules, shards
 from stockyard.session import landed_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,8 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return shards.shard_by_bytes(table(spark, base_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one to keep of each."""
+    return near_duplicates.group_near_duplicates(table(spark, base_dir, "documents"), words_each=2)
