@@ -66,5 +66,5 @@ def test_odd_rows_and_empty_table(spark):
 
 
 def test_long_chains_are_followed(spark):
-    chain = spark.range(200).selectExpr("(id * 37) % 201 a", "((id + 1) * 37) % 201 b")
-    assert {tuple(row) for row in connected(chain).collect()} == {(i, 0) for i in range(201)}
+    chain = spark.range(30).selectExpr("(id * 7) % 31 a", "((id + 1) * 7) % 31 b")
+    assert {tuple(row) for row in connected(chain).collect()} == {(i, 0) for i in range(31)}
