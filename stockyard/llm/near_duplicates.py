@@ -2,7 +2,7 @@
 
 One hash function orders all word shingles; a document's sketch is its k least.
 Documents that resemble each other share much of their sketches, so lists of
-the documents that hold each retained value generate candidates.  The union of
+the documents that retain the same values generate candidates.  The union of
 two sketches estimates how much the documents overlap, and full shingle sets
 confirm it.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.blocks import LOWER, SPACE, flat, joined, mixed, span_keys, spans_of, with_columns
@@ -47,8 +47,9 @@ def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
 
 
 def lists(arrays: list[np.ndarray]) -> pa.Array:
+    """Keys as signed numbers in the same order, for Spark."""
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    values = np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
+    values = (np.concatenate([*arrays, np.zeros(0, np.uint64)]) ^ np.uint64(1 << 63)).view(np.int64)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
@@ -87,32 +88,32 @@ def similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Col
 
 
 def retained_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``rep`` and ``size`` of the documents to compare at each retained value.
+    """``key``, ``rep`` and ``size`` of documents that retain the same neighbouring values.
 
-    Similar documents share half of their sketches or more: at a similarity of
-    0.8 all but about one pair in ten million do, and all do when their sets
-    fit into the sketch.  Then they also share one of the rarest values, even
-    when a little over half of each sketch is looked at.  Values that no other
-    document holds take up places there but need no list.
+    A list belongs to three values that follow each other in a sketch, which
+    unlike single values only similar documents have in common.  When sets
+    differ in a fifth of their union or less, the rest forms a run of three
+    somewhere, but for sets of four and five shingles, which share a run of
+    two.  Longer sets than a sketch miss it about once in ten billion pairs.
     """
-    values = classes.select("rep", "size", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
-    frequent = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = values.join(frequent, "value")
-    own = Window.partitionBy("rep")
-    alone = F.col("kept") - F.count("*").over(own)
-    rank = F.row_number().over(own.orderBy("holders", "value"))
-    return (shared.withColumns({"alone": alone, "rank": rank})
-            .where("rank + alone <= floor(kept / 2) + 1").select("value", "rep", "size"))
+    def runs(width: int) -> Column:
+        firsts = F.sequence(F.lit(1), F.size("sketch") - width + 1)
+        return F.transform(firsts, lambda i: F.xxhash64(F.slice("sketch", i, width)))
 
+    none, kept = F.array().cast("array<long>"), F.size("sketch")
+    keys = F.concat(F.when(kept > 3, runs(3)).otherwise(none), F.when(kept.isin(4, 5), runs(2)).otherwise(none))
+    listed = classes.select("rep", "size", F.explode(keys).alias("key"))
+    return listed.join(listed.groupBy("key").count().where("count > 1").select("key"), "key")
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar, after a check of their sketches."""
     def side(table: DataFrame, name: str, column: str) -> DataFrame:
         return table.select(F.col("rep").alias(name), F.col(column).alias(f"{column}_{name}"))
 
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     both = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    likely = (pairs.join(side(classes, "a", "sketch"), "a").join(side(classes, "b", "sketch"), "b")
+    likely = (pairs.join(side(sets, "a", "sketch"), "a").join(side(sets, "b", "sketch"), "b")
               .where(2 * both >= F.size(union)).select("a", "b"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
@@ -127,7 +128,10 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
     the least id that links lead to, and only that document is kept.  Null,
     empty and blank texts link with nothing.  Rows that repeat an id belong
     together.  A null id is never a group's least id, unless it stands alone.
+    ``percent`` must be 80 or more, as candidates are found by what is shared then.
     """
+    if percent < 80:
+        raise ValueError("percent must be at least 80")
     docs = docs.select("doc_id", "text")
     sketches = saved(sketch_documents(docs, words_each), "sketches")
     classes = saved(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
@@ -135,37 +139,38 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
                          F.first("sketch").alias("sketch")), "classes")
     candidates = saved(retained_lists(classes), "retained")
 
-    compared = classes.join(candidates.select("rep").distinct(), "rep").select(F.col("rep").alias("doc_id"), "set_key")
-    full = with_columns(docs.join(compared, "doc_id"), "shingles array<long>",
-                        lambda texts: [lists(shingle_sets(texts, words_each))], keep=["doc_id"])
-    sets = saved(full.withColumnRenamed("doc_id", "rep"), "sets")
+    compared = candidates.select(F.col("rep").alias("doc_id")).distinct()
+    sets = saved(with_columns(docs.join(compared, "doc_id"), "shingles array<long>",
+                              lambda texts: [lists(shingle_sets(texts, words_each))], keep=["doc_id"])
+                 .select(F.col("doc_id").alias("rep"), "shingles",
+                         F.slice("shingles", 1, SKETCH_SIZE).alias("sketch")), "sets")
 
     near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    member = candidates.select("value", F.col("rep").alias("a"), F.col("size").alias("size_a"))
+    member = candidates.select("key", F.col("rep").alias("a"), F.col("size").alias("size_a"))
     links = None
     for number in range(STAR_ROUNDS):
         # Each document meets the member that leads most of its lists, another one in each round.
         order = F.col("rep") if number == 0 else F.xxhash64("rep", F.lit(number))
-        leaders = candidates.groupBy("value").agg(F.min(F.struct(order.alias("order"), "rep", "size")).alias("lead"))
-        met = (member.join(leaders, "value").select("a", "size_a", F.col("lead.rep").alias("b"),
+        leaders = candidates.groupBy("key").agg(F.min(F.struct(order.alias("order"), "rep", "size")).alias("lead"))
+        met = (member.join(leaders, "key").select("a", "size_a", F.col("lead.rep").alias("b"),
                                                     F.col("lead.size").alias("size_b")).where("a != b").where(near_size))
         best = (met.groupBy("a", "b").agg(F.count("*").alias("times")).groupBy("a")
                 .agg(F.max(F.struct("times", "b")).alias("best")).select("a", F.col("best.b").alias("b")))
-        found = saved(confirmed(best, classes, sets, percent), "stars")
+        found = saved(confirmed(best, sets, percent), "stars")
         links = found if links is None else links.union(found)
     labels = connected(links)
 
-    # What is still apart: for each value, pairs of different groups, then the members behind them.
+    # What is still apart: for each list, pairs of different groups, then the members behind them.
     grouped = saved(member.join(labels.select(F.col("node").alias("a"), "label"), "a", "left")
                     .withColumn("label", F.coalesce("label", "a")), "grouped")
-    split = grouped.groupBy("value").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    open_lists = grouped.join(split.select("value"), "value")
-    groups = open_lists.select("value", "label").distinct()
-    apart = (groups.join(groups.select("value", F.col("label").alias("other")), "value").where("label < other"))
-    others = open_lists.select("value", F.col("label").alias("other"), F.col("a").alias("b"), F.col("size_a").alias("size_b"))
-    pairs = (apart.join(open_lists, ["value", "label"]).join(others, ["value", "other"])
+    split = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    open_lists = grouped.join(split.select("key"), "key")
+    groups = open_lists.select("key", "label").distinct()
+    apart = (groups.join(groups.select("key", F.col("label").alias("other")), "key").where("label < other"))
+    others = open_lists.select("key", F.col("label").alias("other"), F.col("a").alias("b"), F.col("size_a").alias("size_b"))
+    pairs = (apart.join(open_lists, ["key", "label"]).join(others, ["key", "other"])
              .where(near_size).select("a", "b").distinct())
-    labels = connected(links.union(saved(confirmed(pairs, classes, sets, percent), "rest")))
+    labels = connected(links.union(saved(confirmed(pairs, sets, percent), "rest")))
 
     found = (sketches.select("doc_id", "n_shingles", "set_key")
              .join(classes.select("set_key", "rep"), "set_key", "left")
