@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.blocks import LOWER, SPACE, flat, joined, mixed, span_keys, spans_of, with_columns
@@ -106,6 +106,25 @@ def retained_lists(classes: DataFrame) -> DataFrame:
     return listed.join(listed.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
+def rare_lists(groups: DataFrame) -> DataFrame:
+    """``key``, ``a``, ``size_a`` and ``label`` of documents by the rarest values of their sketches.
+
+    Many documents may share a passage without being similar.  Similar ones
+    share 55 % of their sketches (but for one pair in 100,000 at a similarity
+    of exactly 0.8), so they also share one of the rarest 45 %, where a common
+    passage has no place.  A value is as common as the groups that hold it are
+    many; one that a single group holds takes up a place but needs no list.
+    """
+    values = groups.select("a", "size_a", "label", F.size("sketch").alias("retained"), F.explode("sketch").alias("key"))
+    holders = (values.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("holders"))
+               .where("holders > 1"))
+    own = Window.partitionBy("a")
+    alone = F.col("retained") - F.count("*").over(own)
+    place = F.row_number().over(own.orderBy("holders", "key"))
+    return (values.join(holders, "key").withColumns({"alone": alone, "place": place})
+            .where("alone + place <= retained - ceil(0.55 * retained) + 1").select("key", "a", "size_a", "label"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar, after a check of their sketches."""
     def side(table: DataFrame, name: str, column: str) -> DataFrame:
@@ -161,10 +180,11 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
     labels = connected(links)
 
     # What is still apart: for each list, pairs of different groups, then the members behind them.
-    grouped = saved(member.join(labels.select(F.col("node").alias("a"), "label"), "a", "left")
-                    .withColumn("label", F.coalesce("label", "a")), "grouped")
+    grouped = (member.join(labels.select(F.col("node").alias("a"), "label"), "a", "left")
+               .withColumn("label", F.coalesce("label", "a")))
     split = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    open_lists = grouped.join(split.select("key"), "key")
+    still_open = grouped.join(split.select("key"), "key").select("a", "size_a", "label").distinct()
+    open_lists = saved(rare_lists(still_open.join(sets.select(F.col("rep").alias("a"), "sketch"), "a")), "open")
     groups = open_lists.select("key", "label").distinct()
     apart = (groups.join(groups.select("key", F.col("label").alias("other")), "key").where("label < other"))
     others = open_lists.select("key", F.col("label").alias("other"), F.col("a").alias("b"), F.col("size_a").alias("size_b"))
