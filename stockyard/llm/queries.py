@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import byte_pairs, decontaminate, languages, licenses, near_duplicates, preferences, rules, shards
+from stockyard.llm import byte_pairs, decontaminate, languages, licenses, near_duplicates, preferences, repeats, rules, shards
 from stockyard.session import landed_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -84,3 +84,17 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, and the one to keep of each."""
     return near_duplicates.group_near_duplicates(table(spark, base_dir, "documents"), words_each=2)
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document stands earlier in the corpus, and a digest of what is left of it."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    changed = repeats.remove_repeats(docs).select(
+        "doc_id", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept"))
+    text = F.coalesce("text", F.lit(""))
+    return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+            .join(changed, "doc_id", "left")
+            .select("doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+                    F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "whole").alias("kept_sha256")))
