@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stockyard.llm.blocks import with_columns
 
@@ -45,10 +45,10 @@ class Vocabulary:
         return np.where(self.pairs[at] == key, self.merges[at], -1)
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+def read_vocabulary(path: str) -> Vocabulary:
     """A rank file: a base64 token and its rank on each line, for ranks 0, 1, 2 and so on."""
-    lines = sorted((int(rank), base64.b64decode(token)) for token, rank in
-                   (row.value.split() for row in spark.read.text(path).collect() if row.value.strip()))
+    with open(path, "rb") as file:
+        lines = sorted((int(line.split()[1]), base64.b64decode(line.split()[0])) for line in file if line.strip())
     tokens = [token for _, token in lines]
     if [rank for rank, _ in lines] != list(range(len(lines))) or not {bytes([b]) for b in range(256)} <= {*tokens}:
         raise ValueError(f"{path} needs ranks from 0 without gaps and a token for every byte")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import byte_pairs, decontaminate, languages, licenses, near_duplicates, preferences, repeats, rules, shards
+from stockyard.llm import byte_pairs, decontaminate, hidden_markov, languages, licenses, near_duplicates, preferences, repeats, rules, shards
 from stockyard.session import landed_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -17,6 +17,11 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(base_dir, name))
 
 
+def read_rank_file() -> byte_pairs.Vocabulary:
+    """The vocabulary in the folder that TOKENIZER_DIR names, read on the driver's machine."""
+    return byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def fold(parts: int) -> Column:
     """A document's fold, from its id, for keeping rows out of training."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
@@ -49,12 +54,8 @@ def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode every document, decode it again, and report digests of both.
-
-    The rank file comes from the folder that TOKENIZER_DIR names.
-    """
-    vocabulary = byte_pairs.read_vocabulary(
-        spark, f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{RANK_FILE}")
+    """Encode every document, decode it again, and report digests of both."""
+    vocabulary = read_rank_file()
     encoded = byte_pairs.encode_texts(table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
     return byte_pairs.decode_tokens(encoded.drop("text"), vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
@@ -98,3 +99,9 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
             .join(changed, "doc_id", "left")
             .select("doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
                     F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "whole").alias("kept_sha256")))
+
+
+def score_document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is to a language model that a fifth of them is held out from."""
+    held_out = "crc32(cast(doc_id as string)) % 5 = 1"
+    return hidden_markov.score_texts(table(spark, base_dir, "documents"), held_out)

@@ -13,8 +13,8 @@ from tests.llm.samples import documents, made_up_texts
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
-def vocabulary(spark, request):
-    return byte_pairs.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+def vocabulary(request):
+    return byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary):
@@ -36,9 +36,9 @@ def test_no_documents(spark, vocabulary):
     assert byte_pairs.encode_texts(documents(spark, []), vocabulary).count() == 0
 
 
-def test_rank_file_with_a_gap_is_refused(spark, scratch_dir):
+def test_rank_file_with_a_gap_is_refused(scratch_dir):
     path = os.path.join(scratch_dir, "gap.tiktoken")
     with open(path, "w") as file:
         file.write("YQ== 0\nYg== 2\n")
     with pytest.raises(ValueError):
-        byte_pairs.read_vocabulary(spark, path)
+        byte_pairs.read_vocabulary(path)
