@@ -22,6 +22,7 @@ from stockyard.llm.blocks import LOWER, SPACE, flat, joined, mixed, span_keys, s
 from stockyard.llm.scratch import saved
 
 SKETCH_SIZE = 64
+LONG_SKETCH = 256
 STAR_ROUNDS = 2
 
 
@@ -107,22 +108,28 @@ def retained_lists(classes: DataFrame) -> DataFrame:
 
 
 def rare_lists(groups: DataFrame) -> DataFrame:
-    """``key``, ``a``, ``size_a`` and ``label`` of documents by the rarest values of their sketches.
+    """``key``, ``a``, ``size_a`` and ``label`` of documents by their rarest shingles.
 
     Many documents may share a passage without being similar.  Similar ones
-    share 55 % of their sketches (but for one pair in 100,000 at a similarity
-    of exactly 0.8), so they also share one of the rarest 45 %, where a common
-    passage has no place.  A value is as common as the groups that hold it are
-    many; one that a single group holds takes up a place but needs no list.
+    share four fifths of their sets, so they also share one of the rarest fifth
+    and one more, where a common passage has no place.  Of sets that don't fit
+    into LONG_SKETCH least shingles these stand for the whole, and 69 % must be
+    shared (all but about one pair in 50,000 do at a similarity of exactly
+    0.8).  A shingle is as common as the groups that hold it are many; one that
+    a single group holds takes up a place but needs no list.
     """
-    values = groups.select("a", "size_a", "label", F.size("sketch").alias("retained"), F.explode("sketch").alias("key"))
+    sketch = F.slice("shingles", 1, LONG_SKETCH)
+    least_share = F.when(F.size("shingles") <= 0.8 * LONG_SKETCH, 0.8).otherwise(0.69)
+    values = groups.select("a", "size_a", "label", F.size(sketch).alias("retained"), least_share.alias("least_share"),
+                           F.explode(sketch).alias("key"))
     holders = (values.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("holders"))
                .where("holders > 1"))
     own = Window.partitionBy("a")
     alone = F.col("retained") - F.count("*").over(own)
     place = F.row_number().over(own.orderBy("holders", "key"))
     return (values.join(holders, "key").withColumns({"alone": alone, "place": place})
-            .where("alone + place <= retained - ceil(0.55 * retained) + 1").select("key", "a", "size_a", "label"))
+            .where("alone + place <= retained - ceil(least_share * retained - 0.001) + 1")
+            .select("key", "a", "size_a", "label"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +191,7 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
                .withColumn("label", F.coalesce("label", "a")))
     split = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
     still_open = grouped.join(split.select("key"), "key").select("a", "size_a", "label").distinct()
-    open_lists = saved(rare_lists(still_open.join(sets.select(F.col("rep").alias("a"), "sketch"), "a")), "open")
+    open_lists = saved(rare_lists(still_open.join(sets.select(F.col("rep").alias("a"), "shingles"), "a")), "open")
     groups = open_lists.select("key", "label").distinct()
     apart = (groups.join(groups.select("key", F.col("label").alias("other")), "key").where("label < other"))
     others = open_lists.select("key", F.col("label").alias("other"), F.col("a").alias("b"), F.col("size_a").alias("size_b"))
