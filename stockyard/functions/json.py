@@ -24,11 +24,20 @@ TEXT_MAP = "map<string,string>"
 # NaN, Infinity and -Infinity are numbers.  Passing the option explicitly also
 # keeps Catalyst from splitting one parse into a separate single-field parse
 # per accessed key (it only does that to option-less parses).
-JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def parse_json(info: str | Column, schema: str) -> Column:
-    return F.from_json(col_of(info), schema, JSON_OPTIONS)
+    """``info`` as ``schema``; null unless the whole text is one valid JSON value.
+
+    The parser stops after the first value, so the text is put into an object
+    with another field behind it.  That field is only found when nothing else
+    follows the value.
+    """
+    whole = F.concat(F.lit('{"value":'), col_of(info), F.lit(',"end":1}'))
+    parsed = F.from_json(whole, f"struct<value:{schema},end:int>", JSON_OPTIONS)
+    return F.get(F.filter(F.array(parsed), lambda p: p.end == 1), F.lit(0)).getField("value")
+
 
 _NON_FINITE_QUOTED = r'^"(NaN|Infinity|-Infinity)"$'
 

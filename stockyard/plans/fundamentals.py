@@ -63,9 +63,15 @@ def financials_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_financials(profiles: DataFrame, symbols: DataFrame, database: str = DATABASE,
                      allow_empty: bool = True) -> tuple[WriteResult, DataFrame]:
-    """Replace ``<database>.financials`` for ``symbols``; returns the write and the rejects."""
+    """Replace ``<database>.financials`` for ``symbols``; returns the write and the rejects.
+
+    Rejected rows are kept, with the columns that failed, in
+    ``<database>.financials_rejects``.
+    """
     rows, rejects = Fu.fundamentals(profiles, symbols)
-    return overwrite_table(rows, f"{database}.financials", allow_empty=allow_empty), rejects
+    written = overwrite_table(rows, f"{database}.financials", allow_empty=allow_empty)
+    overwrite_table(rejects, f"{database}.financials_rejects", allow_empty=True)
+    return written, rejects.sparkSession.table(f"{database}.financials_rejects")
 
 
 def load_financials(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:

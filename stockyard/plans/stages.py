@@ -29,7 +29,7 @@ from stockyard.plans.landing import Landing
 from stockyard.plans.statements import write_statement_tables
 from stockyard.plans.universe import write_ticker_info
 from stockyard.session import checkpoint_root
-from stockyard.sources.tables import (current_location, ensure_layers, overwrite_table,
+from stockyard.sources.tables import (current_location, ensure_layers, observed_count, overwrite_table,
                                       read_table)
 
 DATABASE = "bronze"
@@ -113,8 +113,9 @@ def _run_stage(spark: SparkSession, land: Landing, stage: str, database: str,
         result = overwrite_table(B.stock_history(universe, land.bar_pages, observations=observed),
                                  f"{database}.stock_history", allow_empty=True)
         record.outputs["stock_history"] = (result.location, result.rows)
-        counts.update(screened=int(observed["screened"].get["n"]), bars=result.rows,
-                      history_symbols=int(observed["history_symbols"].get["n"]))
+        written = spark.table(f"{database}.stock_history").select("symbol").distinct()
+        counts.update(screened=observed_count(observed["screened"], B.screened_symbols(universe)),
+                      bars=result.rows, history_symbols=observed_count(observed["history_symbols"], written))
     elif stage == "load_financials":
         history = read_table(spark, f"{database}.stock_history", schemas.STOCK_HISTORY)
         result, _ = write_financials(land.profiles, history.select("symbol").distinct(), database)

@@ -46,10 +46,10 @@ def stream_stock_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dedup_trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each trade once, streamed with bounded dedup state into an append-only sink."""
+    """Each trade once, streamed into folders by micro-batch and trade date."""
     root = scratch_path(spark, "stream_dedup_trades")
     _drain(ST.start_dedup_trades(_stream(spark, base_dir), f"{root}/sink", f"{root}/state", once=True))
-    return spark.read.schema(schemas.TRADES).parquet(f"{root}/sink")
+    return ST.read_trades(spark, f"{root}/sink")
 
 
 def stream_latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stockyard.functions.columns import trading_date, ts_literal
 from stockyard.operators import universe as U
 from stockyard.plans.landing import Landing
 from stockyard.sources import landed
-from stockyard.sources.tables import overwrite_table
+from stockyard.sources.tables import observed_count, overwrite_table
 
 DATABASE = "bronze"
 DEFAULT_AS_OF = "2024-12-01 00:00:00"
@@ -104,14 +104,15 @@ def write_ticker_info(assets: DataFrame, trades: DataFrame, database: str = DATA
     write, not by extra passes.
     """
     active_obs, eligible_obs = Observation("active"), Observation("eligible")
-    active = (U.project_assets(assets)
-              .observe(active_obs, F.count(F.lit(1)).alias("n")))
+    projected = U.project_assets(assets)
+    active = projected.observe(active_obs, F.count(F.lit(1)).alias("n"))
     eligible = (active.where(U.is_tradable_on())
                 .observe(eligible_obs, F.count(F.lit(1)).alias("n")))
     priced = U.drop_unpriced(U.attach_latest_price(eligible, trades))
     result = overwrite_table(U.ticker_info_columns(priced), f"{database}.ticker_info",
                              allow_empty=allow_empty)
-    return UniverseCounts(int(active_obs.get["n"]), int(eligible_obs.get["n"]), result.rows)
+    return UniverseCounts(observed_count(active_obs, projected),
+                          observed_count(eligible_obs, projected.where(U.is_tradable_on())), result.rows)
 
 
 def build_ticker_info(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:

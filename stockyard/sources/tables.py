@@ -19,7 +19,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +112,23 @@ def evolve_schema(df: DataFrame, name: str,
     return df
 
 
+def observed_values(observation: Observation, df: DataFrame, *metrics: Column) -> dict[str, int]:
+    """The observed metrics of ``df``, or an aggregation of it where the plan skipped them.
+
+    Adaptive execution drops the rest of a join once one side turns out empty,
+    and what was observed there never reports.
+    """
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return df.agg(*metrics).first().asDict()
+
+
+def observed_count(observation: Observation, df: DataFrame) -> int:
+    """The row count of ``df``, observed under the name ``n``."""
+    return int(observed_values(observation, df, F.count(F.lit(1)).alias("n"))["n"])
+
+
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
                     allow_empty: bool = False, evolve: bool = False,
                     column_order: Callable[[list[str]], list[str]] | None = None) -> WriteResult:
@@ -127,15 +145,15 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
         df = evolve_schema(df, name, column_order) if evolve else df.select(
             *[F.col(quote(c)) for c in column_order(df.columns)])
     observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed = df.observe(observation, F.count(F.lit(1)).alias("n"))
     if fmt == "delta":
         (observed.write.format("delta").mode("overwrite")
          .option("mergeSchema", "true").saveAsTable(name))
-        rows = int(observation.get["rows"])
+        rows = observed_count(observation, df)
         return WriteResult(name, name, rows)
     location = f"{table_root(spark, name)}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     observed.write.format(fmt).mode("errorifexists").save(location)
-    rows = int(observation.get["rows"])
+    rows = observed_count(observation, df)
     if rows == 0 and not allow_empty:
         raise ValueError(f"refusing to replace {name} with an empty result")
     spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} AS "
@@ -181,7 +199,7 @@ def overwrite_split(df: DataFrame, by: str, outputs: dict[str, tuple[str, list[s
     observed = df.observe(observation, *metrics)
     location = f"{table_root(spark, names[0])}__split/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     observed.write.format(fmt).partitionBy(by).mode("errorifexists").save(location)
-    counts = observation.get
+    counts = observed_values(observation, df, *metrics)
     results = {}
     for i, (name, (value, columns)) in enumerate(outputs.items()):
         cols = ", ".join(quote(c) for c in columns)

@@ -1,11 +1,8 @@
 """Continuous jobs over the trade stream.
 
-Trades are read as a stream in landing order.  Event-time watermarks use the
-landing time (``received_at``), because redelivered copies arrive within a
-bounded delay of the original while trade times (``ts``) can be days late.
-The de-duplicating jobs keep trade ids only until the watermark passes, so
-they assume files land in arrival order to within ``REDELIVERY_DELAY``; a row
-landing later than that behind the newest landed row is treated as late.
+Trades are read as a stream in landing order.  A trade may land again, and late:
+de-duplication compares each micro-batch with the trades stored for the same
+dates, so it needs no state and drops nothing that is new.
 """
 
 from __future__ import annotations
@@ -16,16 +13,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockyard import schemas
-from stockyard.functions.columns import NEW_YORK, as_instant, local_midnight_utc, trading_date
+from stockyard.functions.columns import NEW_YORK, local_midnight_utc, trading_date
 from stockyard.operators import universe as U
 from stockyard.operators.quality import trade_rules
 from stockyard.operators.universe import trade_order
 from stockyard.session import checkpoint_root
 from stockyard.streaming.changelog import DELETED, batch_writer, current_rows
 
-REDELIVERY_DELAY = "3 hours"
-ARRIVAL_WINDOW = "1 day"
-
 LATEST_PRICE = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()),
@@ -41,7 +35,6 @@ ORDER_KEY = T.StructType([
 BAR_PART = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("t", T.TimestampNTZType()),
-    T.StructField("arrived", T.TimestampType()),
     T.StructField("o_key", ORDER_KEY),
     T.StructField("o", T.DoubleType()),
     T.StructField("h", T.DoubleType()),
@@ -69,27 +62,37 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _dedup_by_arrival(trades: DataFrame, delay: str) -> DataFrame:
-    """Each trade_id once, with the watermarked landing instant ``_arrival``."""
-    return (trades.withColumn("_arrival", as_instant("received_at"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark(["trade_id"]))
+def _land_new_trades(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Write the batch's trades that no earlier batch landed, and read them back.
 
+    Copies of a trade share its time, so only the stored trades of the dates in
+    the batch are looked at, however late a copy comes.  The batch's own earlier
+    output is left out and replaced, which makes a replay safe.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+    fresh = batch.withColumn("trade_date", day).dropDuplicates(["trade_date", "trade_id"])
+    if batch_id > 0:
+        dates = [row[0] for row in batch.select(day).distinct().collect()]
+        stored = (spark.read.schema("trade_id long, batch long, trade_date date").parquet(sink)
+                  .where((F.col("batch") < batch_id) & F.col("trade_date").isin(dates)))
+        fresh = fresh.join(stored.select("trade_date", "trade_id"), ["trade_date", "trade_id"], "left_anti")
+    folder = f"{sink}/batch={batch_id}"
+    fresh.write.mode("overwrite").partitionBy("trade_date").parquet(folder)
+    return spark.read.schema(schemas.TRADES).parquet(folder).select(*schemas.TRADES.fieldNames())
 
-def dedup_trades(trades: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each trade_id once; the dedup state is dropped once the watermark passes.
 
-    ``delay`` must cover how late a copy can land after the original.
-    """
-    return _dedup_by_arrival(trades, delay).drop("_arrival")
+def start_dedup_trades(trades: DataFrame, sink: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Land each distinct trade once, in folders by micro-batch and trade date."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        _land_new_trades(batch, batch_id, sink)
 
+    return _start(trades.writeStream.foreachBatch(land), checkpoint, once)
 
-def start_dedup_trades(trades: DataFrame, sink: str, checkpoint: str,
-                       delay: str = REDELIVERY_DELAY, once: bool = False) -> StreamingQuery:
-    """Append each distinct trade once to a Parquet sink (exactly-once file sink)."""
-    writer = (dedup_trades(trades, delay).writeStream.format("parquet")
-              .option("path", sink).outputMode("append"))
-    return _start(writer, checkpoint, once)
+
+def read_trades(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct trades landed so far."""
+    return spark.read.schema(schemas.TRADES).parquet(sink).select(*schemas.TRADES.fieldNames())
 
 
 def latest_prices(trades: DataFrame) -> DataFrame:
@@ -110,26 +113,19 @@ def start_latest_prices(trades: DataFrame, sink: str, checkpoint: str,
     return _start(writer, checkpoint, once)
 
 
-def daily_bar_parts(trades: DataFrame, tz: str = NEW_YORK,
-                    delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Streaming partial OHLCV bars per (symbol, trading day, arrival window).
+def daily_bar_parts(trades: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """Partial OHLCV bars per (symbol, trading day) of some distinct trades.
 
-    Grouping also by the arrival window lets the watermark on landing time
-    close each group and drop its state, so the state holds only the windows
-    still open instead of every (symbol, day) ever seen.  Trades of one day
-    landing in several windows give several parts; each part keeps the order
-    keys of its first and last trade, so :func:`merge_bar_parts` combines them
-    into the exact bar.
+    Each part keeps the order keys of its first and last trade, so
+    :func:`merge_bar_parts` combines the parts of several batches exactly.
     """
-    priced = _dedup_by_arrival(trades.where(F.col("price").isNotNull()), delay)
-    parts = (priced.groupBy("symbol", trading_date("ts", tz).alias("day"),
-                            F.window("_arrival", ARRIVAL_WINDOW).alias("_window"))
+    parts = (trades.where(F.col("price").isNotNull())
+             .groupBy("symbol", trading_date("ts", tz).alias("day"))
              .agg(F.min(trade_order()).alias("o_key"), F.min_by("price", trade_order()).alias("o"),
                   F.max("price").alias("h"), F.min("price").alias("l"),
                   F.max(trade_order()).alias("c_key"), F.max_by("price", trade_order()).alias("c"),
                   F.sum("size").alias("v")))
-    return parts.select("symbol", local_midnight_utc("day", tz).alias("t"),
-                        F.col("_window.start").alias("arrived"), *BAR_PART.fieldNames()[3:])
+    return parts.select("symbol", local_midnight_utc("day", tz).alias("t"), *BAR_PART.fieldNames()[2:])
 
 
 def merge_bar_parts(parts: DataFrame) -> DataFrame:
@@ -142,9 +138,12 @@ def merge_bar_parts(parts: DataFrame) -> DataFrame:
 
 def start_daily_bars(trades: DataFrame, sink: str, checkpoint: str,
                      once: bool = False) -> StreamingQuery:
-    """Maintain partial daily bars, upserted by (symbol, t, arrival window)."""
-    writer = daily_bar_parts(trades).writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-    return _start(writer, checkpoint, once)
+    """Keep daily bars current: each batch adds partial bars of the trades it is first to land."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = _land_new_trades(batch, batch_id, f"{sink}/trades")
+        daily_bar_parts(new).write.mode("overwrite").parquet(f"{sink}/parts/batch={batch_id}")
+
+    return _start(trades.writeStream.foreachBatch(land), checkpoint, once)
 
 
 def start_trade_quarantine(trades: DataFrame, clean_sink: str, quarantine_sink: str,
@@ -197,8 +196,8 @@ def read_latest_prices(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_daily_bars(spark: SparkSession, sink: str) -> DataFrame:
-    """Current daily bars: the newest version of each part, merged per (symbol, t)."""
-    return merge_bar_parts(current_rows(spark, sink, BAR_PART, ["symbol", "t", "arrived"]))
+    """Current daily bars, merged from the parts of all batches."""
+    return merge_bar_parts(spark.read.schema(BAR_PART).parquet(f"{sink}/parts"))
 
 
 def read_ticker_info(spark: SparkSession, sink: str) -> DataFrame:

@@ -18,13 +18,8 @@ from tests.conftest import data_dir
 
 @pytest.fixture(scope="module")
 def trade_files(scratch_dir):
-    """The odd trades cut into six landing files, in landing (received_at) order.
-
-    The streams rely on trades landing in arrival order within the redelivery
-    delay; the odd table set is shuffled, so it is put in order first.
-    """
+    """The odd trades cut into six landing files; trades land and land again months apart."""
     table = pq.read_table(os.path.join(data_dir("odd"), "trades.parquet"))
-    table = table.sort_by([("received_at", "ascending")])
     folder = os.path.join(scratch_dir, "trade_files")
     os.makedirs(folder)
     step = (table.num_rows + 5) // 6
@@ -59,25 +54,21 @@ def test_daily_bars_restart_without_double_counting(spark, trade_files, scratch_
     assert_same(spark_rows(ST.read_daily_bars(spark, f"{root}/sink")), spark_rows(expected))
 
 
-def test_daily_bar_state_is_dropped_as_landing_time_passes(spark, trade_files, scratch_dir):
+def test_daily_bars_keep_no_state(spark, trade_files, scratch_dir):
     root = os.path.join(scratch_dir, "bar_state")
-    query = ST.start_daily_bars(stream_trades(spark, trade_files, files_per_trigger=1),
+    query = ST.start_daily_bars(stream_trades(spark, trade_files, files_per_trigger=3),
                                 f"{root}/sink", f"{root}/state")
     query.processAllAvailable()
     progress = query.recentProgress
     query.stop()
-    bars = ST.read_daily_bars(spark, f"{root}/sink").count()
-    aggregation = [op for p in progress for op in p["stateOperators"]
-                   if op["operatorName"] == "stateStoreSave"]
-    assert sum(op["numRowsRemoved"] for op in aggregation) > 0
-    assert aggregation[-1]["numRowsTotal"] < bars
+    assert progress and all(not p["stateOperators"] for p in progress)
 
 
 def test_dedup_passes_each_trade_once(spark, trade_files, scratch_dir):
     root = os.path.join(scratch_dir, "dedup")
     _run_in_two_legs(spark, lambda s, r: ST.start_dedup_trades(s, f"{r}/sink", f"{r}/state"),
                      trade_files, root)
-    out = spark.read.parquet(f"{root}/sink")
+    out = ST.read_trades(spark, f"{root}/sink")
     expected = spark.read.parquet(trade_files).dropDuplicates(["trade_id"])
     assert_same(spark_rows(out, expected.columns), spark_rows(expected))
 
