@@ -89,13 +89,15 @@ def similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Col
 
 
 def retained_lists(classes: DataFrame) -> DataFrame:
-    """``key``, ``rep`` and ``size`` of documents that retain the same neighbouring values.
+    """``key``, ``rep``, ``size`` and ``company`` of documents that retain the same neighbouring values.
 
     A list belongs to three values that follow each other in a sketch, which
     unlike single values only similar documents have in common.  When sets
     differ in a fifth of their union or less, the rest forms a run of three
     somewhere, but for sets of four and five shingles, which share a run of
     two.  Longer sets than a sketch miss it about once in ten billion pairs.
+    ``company`` adds up how many documents stand in all lists of this one: the
+    text that others were copied from has the most.
     """
     def runs(width: int) -> Column:
         firsts = F.sequence(F.lit(1), F.size("sketch") - width + 1)
@@ -104,7 +106,8 @@ def retained_lists(classes: DataFrame) -> DataFrame:
     none, kept = F.array().cast("array<long>"), F.size("sketch")
     keys = F.concat(F.when(kept > 3, runs(3)).otherwise(none), F.when(kept.isin(4, 5), runs(2)).otherwise(none))
     listed = classes.select("rep", "size", F.explode(keys).alias("key"))
-    return listed.join(listed.groupBy("key").count().where("count > 1").select("key"), "key")
+    shared = listed.join(listed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "key")
+    return shared.withColumn("company", F.sum("holders").over(Window.partitionBy("rep"))).drop("holders")
 
 
 def rare_lists(groups: DataFrame) -> DataFrame:
@@ -175,8 +178,8 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
     member = candidates.select("key", F.col("rep").alias("a"), F.col("size").alias("size_a"))
     links = None
     for number in range(STAR_ROUNDS):
-        # Each document meets the member that leads most of its lists, another one in each round.
-        order = F.col("rep") if number == 0 else F.xxhash64("rep", F.lit(number))
+        # Each document meets the member that leads most of its lists: the one in most company, then any.
+        order = -F.col("company") if number == 0 else F.xxhash64("rep", F.lit(number))
         leaders = candidates.groupBy("key").agg(F.min(F.struct(order.alias("order"), "rep", "size")).alias("lead"))
         met = (member.join(leaders, "key").select("a", "size_a", F.col("lead.rep").alias("b"),
                                                     F.col("lead.size").alias("size_b")).where("a != b").where(near_size))
