@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import contextlib
 import io
-import re
 
 import pytest
 
@@ -80,8 +79,9 @@ def test_profiles_parsed_once_per_row(spark):
     lines = [line for line in text.splitlines() if "from_json(" in line]
     # one operator parses, into one struct of variants and one of texts, each over all keys
     assert len(lines) == 1
-    schemas = set(re.findall(r"from_json\((StructField\([^)]*\)(?:, StructField\([^)]*\))*)", lines[0]))
-    assert len(schemas) == 2 and all(s.count("StructField") == 10 for s in schemas), schemas
+    parses = [part.split("StructField(end,")[0] for part in lines[0].split("from_json(")[1:]]
+    # the wrapper's one field, and the ten keys inside it
+    assert len(set(parses)) == 2 and all(p.count("StructField(") == 1 + 10 for p in parses), parses
 
 
 def test_statement_scan_pushes_the_statement_filter(spark):
