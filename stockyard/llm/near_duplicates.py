@@ -111,28 +111,50 @@ def retained_lists(classes: DataFrame) -> DataFrame:
 
 
 def rare_lists(groups: DataFrame) -> DataFrame:
-    """``key``, ``a``, ``size_a`` and ``label`` of documents by their rarest shingles.
+    """``key``, ``a``, ``size_a``, ``label``, ``left`` and ``leads`` of documents by their rarest shingles.
 
     Many documents may share a passage without being similar.  Similar ones
-    share four fifths of their sets, so they also share one of the rarest fifth
-    and one more, where a common passage has no place.  Of sets that don't fit
-    into LONG_SKETCH least shingles these stand for the whole, and 69 % must be
+    share four fifths of the longer set and eight ninths of the shorter one, so
+    the rarest shingle that they share stands among the first fifth of the
+    longer set and, as ``leads`` tells, among the first ninth of the shorter
+    one.  ``left`` counts the shingles from this one on, which are all that two
+    sets can share if it is their first.  Of sets that don't fit into
+    LONG_SKETCH least shingles these stand for the whole, and 69 % must be
     shared (all but about one pair in 50,000 do at a similarity of exactly
     0.8).  A shingle is as common as the groups that hold it are many; one that
     a single group holds takes up a place but needs no list.
     """
     sketch = F.slice("shingles", 1, LONG_SKETCH)
-    least_share = F.when(F.size("shingles") <= 0.8 * LONG_SKETCH, 0.8).otherwise(0.69)
-    values = groups.select("a", "size_a", "label", F.size(sketch).alias("retained"), least_share.alias("least_share"),
-                           F.explode(sketch).alias("key"))
+    values = groups.select("a", "size_a", "label", F.size(sketch).alias("retained"), F.explode(sketch).alias("key"))
     holders = (values.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("holders"))
                .where("holders > 1"))
     own = Window.partitionBy("a")
     alone = F.col("retained") - F.count("*").over(own)
     place = F.row_number().over(own.orderBy("holders", "key"))
+    longer_share = F.when(F.col("size_a") <= LONG_SKETCH, 0.8).otherwise(0.69)
+    # Beyond four fifths of a sketch, the longer partner may not fit into one.
+    shorter_share = F.when(F.col("size_a") <= 0.8 * LONG_SKETCH, 8 / 9).otherwise(0.69)
     return (values.join(holders, "key").withColumns({"alone": alone, "place": place})
-            .where("alone + place <= retained - ceil(least_share * retained - 0.001) + 1")
-            .select("key", "a", "size_a", "label"))
+            .withColumn("left", F.col("retained") - F.col("alone") - F.col("place") + 1)
+            .where(F.col("left") >= F.ceil(longer_share * F.col("retained") - 0.001))
+            .select("key", "a", "size_a", "label", "left",
+                    (F.col("left") >= F.ceil(shorter_share * F.col("retained") - 0.001)).alias("leads")))
+
+
+def pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that the lists of ``rare_lists`` allow to be similar.
+
+    Groups meet first, and then their members, the longer set as ``a``.
+    """
+    shorter = lists.where("leads").select("key", F.col("label").alias("other"), F.col("a").alias("b"),
+                                          F.col("size_a").alias("size_b"), F.col("left").alias("left_b"))
+    apart = (lists.select("key", "label").distinct().join(shorter.select("key", "other").distinct(), "key")
+             .where("label != other"))
+    ordered = (F.col("size_a") > F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
+    near_size = F.col("size_b") * 100 >= F.col("size_a") * percent
+    enough = (F.col("size_a") > LONG_SKETCH) | similar(F.least("left", "left_b"), F.col("size_a"), F.col("size_b"), percent)
+    return (apart.join(lists, ["key", "label"]).join(shorter, ["key", "other"])
+            .where(ordered & near_size & enough).select("a", "b").distinct())
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,11 +217,7 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
     split = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
     still_open = grouped.join(split.select("key"), "key").select("a", "size_a", "label").distinct()
     open_lists = saved(rare_lists(still_open.join(sets.select(F.col("rep").alias("a"), "shingles"), "a")), "open")
-    groups = open_lists.select("key", "label").distinct()
-    apart = (groups.join(groups.select("key", F.col("label").alias("other")), "key").where("label < other"))
-    others = open_lists.select("key", F.col("label").alias("other"), F.col("a").alias("b"), F.col("size_a").alias("size_b"))
-    pairs = (apart.join(open_lists, ["key", "label"]).join(others, ["key", "other"])
-             .where(near_size).select("a", "b").distinct())
+    pairs = pairs_apart(open_lists, percent)
     labels = connected(links.union(saved(confirmed(pairs, sets, percent), "rest")))
 
     found = (sketches.select("doc_id", "n_shingles", "set_key")
