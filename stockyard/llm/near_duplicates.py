@@ -111,14 +111,15 @@ def retained_lists(classes: DataFrame) -> DataFrame:
 
 
 def rare_lists(groups: DataFrame) -> DataFrame:
-    """``key``, ``a``, ``size_a``, ``label``, ``left`` and ``leads`` of documents by their rarest shingles.
+    """``key``, ``a``, ``size_a``, ``label``, ``before``, ``left`` and ``leads`` of documents by their rarest shingles.
 
     Many documents may share a passage without being similar.  Similar ones
     share four fifths of the longer set and eight ninths of the shorter one, so
     the rarest shingle that they share stands among the first fifth of the
     longer set and, as ``leads`` tells, among the first ninth of the shorter
     one.  ``left`` counts the shingles from this one on, which are all that two
-    sets can share if it is their first.  Of sets that don't fit into
+    sets can share if it is their first.  ``before`` is the list that the
+    document stands in just before this one, or 0.  Of sets that don't fit into
     LONG_SKETCH least shingles these stand for the whole, and 69 % must be
     shared (all but about one pair in 50,000 do at a similarity of exactly
     0.8).  A shingle is as common as the groups that hold it are many; one that
@@ -130,30 +131,35 @@ def rare_lists(groups: DataFrame) -> DataFrame:
                .where("holders > 1"))
     own = Window.partitionBy("a")
     alone = F.col("retained") - F.count("*").over(own)
-    place = F.row_number().over(own.orderBy("holders", "key"))
+    rarest_first = own.orderBy("holders", "key")
+    place = F.row_number().over(rarest_first)
     longer_share = F.when(F.col("size_a") <= LONG_SKETCH, 0.8).otherwise(0.69)
     # Beyond four fifths of a sketch, the longer partner may not fit into one.
     shorter_share = F.when(F.col("size_a") <= 0.8 * LONG_SKETCH, 8 / 9).otherwise(0.69)
-    return (values.join(holders, "key").withColumns({"alone": alone, "place": place})
+    return (values.join(holders, "key")
+            .withColumns({"alone": alone, "place": place, "before": F.lag("key", 1, 0).over(rarest_first)})
             .withColumn("left", F.col("retained") - F.col("alone") - F.col("place") + 1)
             .where(F.col("left") >= F.ceil(longer_share * F.col("retained") - 0.001))
-            .select("key", "a", "size_a", "label", "left",
+            .select("key", "a", "size_a", "label", "before", "left",
                     (F.col("left") >= F.ceil(shorter_share * F.col("retained") - 0.001)).alias("leads")))
 
 
 def pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of different groups that the lists of ``rare_lists`` allow to be similar.
 
-    Groups meet first, and then their members, the longer set as ``a``.
+    Groups meet first, and then their members, the longer set as ``a``.  Two
+    documents that share several lists in a row meet in the first of these.
     """
     shorter = lists.where("leads").select("key", F.col("label").alias("other"), F.col("a").alias("b"),
-                                          F.col("size_a").alias("size_b"), F.col("left").alias("left_b"))
-    apart = (lists.select("key", "label").distinct().join(shorter.select("key", "other").distinct(), "key")
-             .where("label != other"))
+                                          F.col("size_a").alias("size_b"), F.col("left").alias("left_b"),
+                                          F.col("before").alias("other_before"))
+    apart = (lists.select("key", "before", "label").distinct()
+             .join(shorter.select("key", "other_before", "other").distinct(), "key")
+             .where("label != other and (before != other_before or before = 0)"))
     ordered = (F.col("size_a") > F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
     near_size = F.col("size_b") * 100 >= F.col("size_a") * percent
     enough = (F.col("size_a") > LONG_SKETCH) | similar(F.least("left", "left_b"), F.col("size_a"), F.col("size_b"), percent)
-    return (apart.join(lists, ["key", "label"]).join(shorter, ["key", "other"])
+    return (apart.join(lists, ["key", "before", "label"]).join(shorter, ["key", "other_before", "other"])
             .where(ordered & near_size & enough).select("a", "b").distinct())
 
 
