@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import NEW_YORK, local_midnight_utc, trading_date, ts_literal
-from stockyard.operators.universe import trade_order
+from stockyard.operators.universe import trade_order, trades_of
 from stockyard.sources.landed import explode_bars, zipped_bars
 
 DEFAULT_START = "2010-01-01"
@@ -166,6 +166,5 @@ def stock_history_from_trades(ticker_info: DataFrame, trades: DataFrame, below:
                               tz: str = NEW_YORK) -> DataFrame:
     """Daily history of cheap stocks with bars rolled up from trades."""
     symbols = screened_symbols(ticker_info, below)
-    wanted = trades.join(symbols, "symbol", "left_semi")
-    bars = daily_bars(wanted, tz).where(F.col("day") >= F.lit(start).cast("date"))
+    bars = daily_bars(trades_of(trades, symbols), tz).where(F.col("day") >= F.lit(start).cast("date"))
     return to_history(limit_per_symbol(bars, limit, order="day"), tz, time=F.col("day"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockyard import schemas
 
 DEFAULT_EXCHANGES = ("NASDAQ", "NYSE")
+SYMBOL_PARTS = 16
 
 
 def trade_order() -> Column:
@@ -57,16 +58,26 @@ def latest_trade(trades: DataFrame) -> DataFrame:
             .select("symbol", "latest.ts", "latest.trade_id", "latest.price"))
 
 
+def trades_of(trades: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The trades of some symbols.
+
+    A small symbol list is broadcast.  A larger one is shuffled together with
+    the trades, so each symbol is split into SYMBOL_PARTS parts by trade id: a
+    symbol that holds a large share of all trades doesn't end up in one task.
+    """
+    part = F.pmod(F.xxhash64("trade_id"), F.lit(SYMBOL_PARTS)).cast("int")
+    parts = symbols.select("symbol", F.explode(F.sequence(F.lit(0), F.lit(SYMBOL_PARTS - 1))).alias("part"))
+    return trades.withColumn("part", part).join(parts, ["symbol", "part"], "left_semi").select(trades.columns)
+
+
 def attach_latest_price(eligible: DataFrame, trades: DataFrame) -> DataFrame:
     """Each eligible asset with its latest trade's price (null when none or null).
 
     Also carries ``has_trade`` so callers can tell the two null cases apart.
-    Trades are first semi-joined to the eligible symbols (a filtered asset
-    list, whose size the planner checks before broadcasting it), so the
-    latest-trade aggregation only sees trades that can enter the universe.
+    Trades are reduced to one row per symbol before they meet the assets, so
+    raw trades are never shuffled, however long the asset list is.
     """
-    wanted = trades.join(eligible.select("symbol"), "symbol", "left_semi")
-    latest = latest_trade(wanted).select(
+    latest = latest_trade(trades).select(
         "symbol", "price", F.lit(True).alias("has_trade"))
     return (eligible.join(latest, "symbol", "left")
             .withColumn("has_trade", F.coalesce("has_trade", F.lit(False))))

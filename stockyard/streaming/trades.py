@@ -186,8 +186,7 @@ def start_ticker_info_refresh(trades: DataFrame, assets: DataFrame, sink: str, c
         writer(joined.select(*schemas.TICKER_INFO.fieldNames(),
                              F.col("price").isNull().alias(DELETED)), batch_id)
 
-    wanted = trades.join(eligible.select("symbol"), "symbol", "left_semi")
-    query = latest_prices(wanted).writeStream.outputMode("update").foreachBatch(refresh)
+    query = latest_prices(U.trades_of(trades, eligible)).writeStream.outputMode("update").foreachBatch(refresh)
     return _start(query, checkpoint, once)
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from stockyard.operators.bars import stock_history_from_trades
 from stockyard.plans import fundamentals as PF
 from stockyard.plans import history as PH
 from stockyard.plans import quality as PQ
 from stockyard.plans import statements as PS
 from stockyard.plans import universe as PU
+from stockyard.plans.landing import Landing
 from tests.conftest import data_dir
 
 JOBS = {
@@ -50,6 +53,20 @@ def test_plan_stays_in_the_jvm_without_cartesian_joins(spark, name):
     assert not [op for op in FORBIDDEN if op in text], text
 
 
+def test_raw_trades_are_never_shuffled_by_symbol_alone(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    land = Landing(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        priced = plan_text(PU.ticker_info(spark, data_dir("sf0.001")))
+        rolled = plan_text(stock_history_from_trades(PU.ticker_info(spark, data_dir("sf0.001")), land.trades))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = re.compile(r"Left keys \[(\d+)\]: .*\nRight keys .*\nJoin type: LeftSemi")
+    assert keys.findall(priced) == []
+    assert keys.findall(rolled) == ["2"]
+
+
 def read_schemas(text):
     return [line for line in text.splitlines() if line.startswith("ReadSchema")]
 
