@@ -82,24 +82,29 @@ RULES = [
 CUES = "licen|permission|redistribut|free software|later version"
 
 
+def plain_words(sentence: str) -> list[str]:
+    return re.findall("[a-z0-9]+", sentence.lower())
+
+
 def normalised(text: Column) -> Column:
-    """Lower-case letters and digits with single spaces between words; line breaks stay."""
-    return F.regexp_replace(F.lower(text), r"[^a-z0-9\n]+", " ")
+    """Lower-case letters and digits with single spaces between words; line breaks stay.
+
+    An E stands where a sentence ends: at a mark before white space, but not at "v. 2".
+    """
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<!\bv)[.;:!?]\s+", "E"), r"[^a-z0-9\nE]+", " ")
 
 
 def known_sentences(text: Column, known: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    Sentences end with a mark before white space, but not at "v. 2".  A line break may end one,
-    too, or only wrap it: the reading that finds more known sentences counts.
+    A line break may begin or end a sentence, as in lists and headings, or only wrap it.  So a
+    known sentence may run over line breaks, and has a line break or another sentence's end, or
+    nothing, on either side.
     """
-    def read(flowing: Column) -> Column:
-        parts = F.split(normalised(F.regexp_replace(flowing, r"(?<!\bv)[.;:!?]\s+", "\n")), "\n")
-        return F.filter(F.transform(parts, lambda part: F.try_element_at(known, F.trim(part))),
-                        lambda name: name.isNotNull())
-
-    by_line, wrapped = read(text), read(F.regexp_replace(text, r"(?<![.;:!?])\s*\n\s*", " "))
-    return F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
+    sentences = sorted((plain_words(s) for own in SENTENCES.values() for s in own), key=len, reverse=True)
+    either = "|".join(r"[ \n]++".join(words) for words in sentences)
+    found = F.regexp_extract_all(normalised(text), F.lit(rf"(?:^|[\nE]) ?({either}) ?(?=[\nE]|\z)"), F.lit(1))
+    return F.transform(found, lambda sentence: F.element_at(known, F.regexp_replace(sentence, r"[ \n]+", " ")))
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -110,7 +115,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     another rule that holds for the same licence family gives way to it.
     """
     known = F.create_map(*(F.lit(value) for name, sentences in SENTENCES.items() for sentence in sentences
-                           for value in (" ".join(re.findall("[a-z0-9]+", sentence.lower())), name)))
+                           for value in (" ".join(plain_words(sentence)), name)))
     none = F.array().cast("array<string>")
     text = F.col(text_col).cast("string")
     found = docs.withColumn("sentence_ids", F.when(F.lower(text).rlike(CUES), known_sentences(text, known))

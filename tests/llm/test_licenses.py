@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from stockyard.llm.licenses import CUES, RULES, SENTENCES, scan_licenses
 from tests.llm.samples import documents, made_up_texts
@@ -24,6 +25,30 @@ def test_order_matters_and_other_text_is_left_alone(spark):
     assert [row.licenses for row in rows] == [[], ["MIT"], [], ["CC-BY-NC-4.0"]]
 
 
+def licence_file(heading: str, *paragraphs: str) -> str:
+    """A licence file as it is usually laid out, with a made-up holder."""
+    return "\n\n".join([heading, "Copyright (c) 2020 Jane Doe", *(textwrap.fill(p, 75) for p in paragraphs)]) + "\n"
+
+
+def test_whole_licence_files_with_copyright_lines(spark):
+    def sentence(name: str) -> str:
+        return SENTENCES[name][0]
+
+    bsd = [sentence("bsd-intro"), f"1. {sentence('bsd-source')}", f"2. {sentence('bsd-binary')}"]
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+    files = {
+        "MIT": licence_file("MIT License", sentence("mit-grant"), sentence("mit-notice"), warranty),
+        "ISC": licence_file("ISC License", sentence("isc-grant"), warranty),
+        "BSD-2-Clause": licence_file("BSD 2-Clause License", *bsd, warranty),
+        "BSD-3-Clause": licence_file("BSD 3-Clause License", *bsd, f"3. {sentence('bsd-endorse')}", warranty),
+        "GPL-3.0-or-later": licence_file("A program", f"{sentence('gpl-program')} {sentence('gpl-terms')}", warranty),
+    }
+    tight = [re.sub("\n+", "\n", text) for text in files.values()]
+    commented = [re.sub("(?m)^", " * ", text) for text in files.values()]
+    rows = scan_licenses(documents(spark, [*files.values(), *tight, *commented])).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [[license_id] for license_id in files] * 3
+
+
 def test_odd_texts_have_no_licence(spark):
     texts = made_up_texts(20)
     rows = scan_licenses(documents(spark, texts)).collect()
