@@ -49,6 +49,14 @@ def test_whole_licence_files_with_copyright_lines(spark):
     assert [row.licenses for row in rows] == [[license_id] for license_id in files] * 3
 
 
+def test_several_licences_each_laid_out_in_its_own_way(spark):
+    bsd = "\n".join(textwrap.fill(SENTENCES[name][0], 75) for name in ("bsd-intro", "bsd-source", "bsd-binary"))
+    texts = [f"Text and pictures\nLicensed under CC BY 4.0.\n{bsd}", f"{bsd}\n\nFonts\nLicensed under CC0 1.0\nAll else"]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [["BSD-2-Clause", "CC-BY-4.0"], ["BSD-2-Clause", "CC0-1.0"]]
+    assert [row.sentence_ids[0] for row in rows] == ["cc-by-4-name", "bsd-intro"]
+
+
 def test_odd_texts_have_no_licence(spark):
     texts = made_up_texts(20)
     rows = scan_licenses(documents(spark, texts)).collect()
