@@ -33,13 +33,25 @@ SENTENCES = {
     "gpl-3-name": ["This work is licensed under the GNU General Public License, version 3."],
     "agpl-3-name": ["This work is licensed under the GNU Affero General Public License, version 3."],
     "lgpl-3-name": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "gpl-program": ["This program is free software:"],
+    "gpl-program": ["This program is free software:", "This library is free software:"],
     "gpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
                   "any later version."],
     "gpl-2-terms": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                     "published by the Free Software Foundation;"],
     "gpl-2-later": ["either version 2 of the License, or (at your option) any later version."],
+    "agpl-3-terms": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                     "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                     "option) any later version."],
+    "lgpl-3-terms": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                     "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                     "option) any later version."],
+    "agpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                   "as published by the Free Software Foundation;"],
+    "lgpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                   "as published by the Free Software Foundation;"],
+    "gnu-2.1-later": ["either version 2.1 of the License, or (at your option) any later version."],
+    "gnu-3-later": ["either version 3 of the License, or (at your option) any later version."],
     "bsd-intro": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -67,8 +79,14 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl-program", "gpl-2-terms", "gpl-2-later"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
     ("GPL-3.0-or-later", ["gpl-program", "gpl-terms"]),
+    ("GPL-3.0-or-later", ["gpl-program", "gpl-2-terms", "gnu-3-later"]),
     ("AGPL-3.0-only", ["agpl-3-name"]),
+    ("AGPL-3.0-or-later", ["gpl-program", "agpl-3-terms"]),
+    ("AGPL-3.0-or-later", ["gpl-program", "agpl-terms", "gnu-3-later"]),
     ("LGPL-3.0-only", ["lgpl-3-name"]),
+    ("LGPL-3.0-or-later", ["gpl-program", "lgpl-3-terms"]),
+    ("LGPL-3.0-or-later", ["gpl-program", "lgpl-terms", "gnu-3-later"]),
+    ("LGPL-2.1-or-later", ["gpl-program", "lgpl-terms", "gnu-2.1-later"]),
     ("BSD-2-Clause", ["bsd-intro", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-intro", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("MPL-2.0", ["mpl-2-name"]),

@@ -57,6 +57,20 @@ def test_several_licences_each_laid_out_in_its_own_way(spark):
     assert [row.sentence_ids[0] for row in rows] == ["cc-by-4-name", "bsd-intro"]
 
 
+def test_notices_of_the_affero_and_lesser_licences(spark):
+    def notice(what: str, kind: str, mark: str, version: str) -> str:
+        return licence_file("A file", (
+            f"This {what} is free software{':' if mark == ',' else mark} you can redistribute it and/or modify it under "
+            f"the terms of the GNU {kind} General Public License as published by the Free Software Foundation{mark} "
+            f"either version {version} of the License, or (at your option) any later version."))
+
+    texts = [notice("program", "Affero", ",", "3"), notice("program", "Lesser", ",", "3"),
+             notice("library", "Lesser", ";", "3"), notice("library", "Lesser", ";", "2.1")]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [
+        ["AGPL-3.0-or-later"], ["LGPL-3.0-or-later"], ["LGPL-3.0-or-later"], ["LGPL-2.1-or-later"]]
+
+
 def test_odd_texts_have_no_licence(spark):
     texts = made_up_texts(20)
     rows = scan_licenses(documents(spark, texts)).collect()
