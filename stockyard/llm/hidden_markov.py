@@ -3,7 +3,7 @@
 A text is a walk through hidden states.  Each state prefers some kinds of words,
 told apart by their endings, and within a kind words keep their corpus shares.
 Transition and preference counts come from Baum-Welch passes over all training
-texts, summed across partitions.  The forward recursion, rescaled at each word,
+texts, summed across partitions, until the texts get no likelier.  The forward recursion, rescaled at each word,
 gives the exact chance of a text over all walks.
 """
 
@@ -25,7 +25,8 @@ KINDS = 2048
 #: Long texts are trained on in pieces of so many words, all pieces of a block side by side.
 PIECE = 256
 PIECE_TOKENS = 1 << 17
-WARM_UP_TEXTS, WARM_UP_PASSES, PASSES = 2000, 10, 2
+#: Training ends when a pass adds no more than this to the log10 chance of a token.
+SETTLED = 1e-5
 #: So many of the most frequent words are looked up inside each task; the others meet their counts in a join.
 FREQUENT = 20_000
 
@@ -78,8 +79,12 @@ def log_chances(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> np.ndar
     return total
 
 
-def expected_counts(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """How often the sequences are expected to start in, move between and speak from each state."""
+def expected_counts(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], float]:
+    """How often the sequences are expected to start in, move between and speak from each state.
+
+    Also the log10 of the chance of all pieces that they are read in.
+    """
+    log_chance = 0.0
     counts = [np.zeros_like(x) for x in (model.start, model.moves, model.kinds)]
     sizes = np.diff(bounds)
     pieces = -(-sizes // PIECE)
@@ -97,6 +102,7 @@ def expected_counts(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> lis
             forward.append(now / scale)
             scales.append(scale)
             ahead = forward[-1] @ model.moves
+        log_chance += sum(float(np.log10(scale).sum()) for scale in scales)
         after = np.ones((0, STATES))
         shares = [None] * len(places)
         for step in range(len(places) - 1, -1, -1):
@@ -112,38 +118,52 @@ def expected_counts(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> lis
             spoken, share = tokens[np.concatenate(places)], np.concatenate(shares)
             for state in range(STATES):
                 counts[2][:, state] += np.bincount(spoken, share[:, state], minlength=KINDS)
-    return counts
+    return counts, log_chance
 
 
-def baum_welch(texts: DataFrame, model: Model) -> Model:
-    """One pass: expected counts of every text, summed over all partitions."""
-    def count(batches):
-        total = np.zeros(STATES + STATES ** 2 + KINDS * STATES)
+def save_kinds(texts: DataFrame) -> DataFrame:
+    """``kinds`` of each text's words and its end, two bytes each, so that passes don't read words again."""
+    def read(batches):
         for block in blocks(batches, "text"):
             _, kind, bounds = read_words(block.column("text"))
-            total += np.concatenate([c.ravel() for c in expected_counts(model, *with_ends(kind, bounds))])
+            tokens, bounds = with_ends(kind, bounds)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), block.num_rows, [
+                None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(tokens.astype(np.uint16))])], names=["kinds"])
+
+    return saved(texts.select("text").mapInArrow(read, "kinds binary"), "kinds")
+
+
+def baum_welch(texts: DataFrame, model: Model) -> tuple[Model, float]:
+    """One pass: expected counts of every text of ``save_kinds``, summed over all partitions.
+
+    Also the log10 chance of a token by the model that the pass began with.
+    """
+    sizes = [STATES, STATES ** 2, KINDS * STATES, 1]
+
+    def count(batches):
+        total = np.zeros(sum(sizes))
+        for block in blocks(batches, "kinds"):
+            data, offsets = flat(block.column("kinds"))
+            counts, log_chance = expected_counts(model, data.view(np.uint16), offsets // 2)
+            total += np.concatenate([*(c.ravel() for c in counts), [log_chance]])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total)], names=["place", "n"])
 
-    rows = texts.select("text").mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(STATES + STATES ** 2 + KINDS * STATES)
+    rows = texts.mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(sum(sizes))
     total[rows["place"].to_numpy(np.int64)] = rows["n"].to_numpy(float)
-    start, moves, kinds = np.split(total, [STATES, STATES + STATES ** 2])
-    return Model(start + 0.1, moves.reshape(STATES, STATES) + 0.1, kinds.reshape(KINDS, STATES) + 0.01)
+    start, moves, kinds, log_chance = np.split(total, np.cumsum(sizes)[:-1])
+    return (Model(start + 0.1, moves.reshape(STATES, STATES) + 0.1, kinds.reshape(KINDS, STATES) + 0.01),
+            float(log_chance[0]) / max(kinds.sum(), 1))
 
 
 def train(texts: DataFrame) -> Model:
-    """Find the states on a bounded sample, then count over all texts.
-
-    The sample only gives the starting point: at most WARM_UP_TEXTS texts,
-    chosen by a hash of their id.
-    """
+    """Pass over all texts until their likelihood settles."""
     random = np.random.default_rng(11)
     model = Model(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), random.uniform(0.5, 1.5, (KINDS, STATES)))
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(WARM_UP_TEXTS)
-    sample = saved(texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"), "sample")
-    for rows, passes in ((sample, WARM_UP_PASSES), (texts, PASSES)):
-        for _ in range(passes):
-            model = baum_welch(rows, model)
+    kinds, before, now = save_kinds(texts), -np.inf, -np.finfo(float).max
+    while now - before > SETTLED:
+        before = now
+        model, now = baum_welch(kinds, model)
     return model
 
 

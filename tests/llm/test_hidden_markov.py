@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from stockyard.llm import hidden_markov as hm
 from tests.llm.samples import documents, made_up_texts
@@ -41,11 +42,28 @@ def test_training_makes_the_texts_likelier():
         now = hm.log_chances(model, tokens, bounds).sum()
         assert now > before
         before = now
-        counts = hm.expected_counts(model, tokens, bounds)
+        counts, log_chance = hm.expected_counts(model, tokens, bounds)
+        assert math.isclose(log_chance, now)
         assert math.isclose(counts[2].sum(), tokens.size)
         model = hm.Model(*(c + 1e-9 for c in counts))
 
 
+def test_training_equals_passes_over_all_texts_at_once(spark):
+    texts = [f"{a} {b} {a}" for a in GERMAN for b in GERMAN] * 21
+    found = hm.train(documents(spark, texts))
+
+    _, kind, bounds = hm.read_words(pa.array(texts))
+    tokens, bounds = hm.with_ends(kind, bounds)
+    random, chances = np.random.default_rng(11), [-np.inf]
+    model = hm.Model(np.ones(hm.STATES), np.ones((hm.STATES, hm.STATES)) + 20 * np.eye(hm.STATES),
+                     random.uniform(0.5, 1.5, (hm.KINDS, hm.STATES)))
+    while len(chances) < 3 or chances[-1] - chances[-2] > 1e-5:
+        chances.append(hm.log_chances(model, tokens, bounds).sum() / tokens.size)
+        start, moves, kinds = hm.expected_counts(model, tokens, bounds)[0]
+        model = hm.Model(start + 0.1, moves + 0.1, kinds + 0.01)
+    assert np.allclose(found.moves, model.moves) and np.allclose(found.kinds, model.kinds)
+
+
 def test_scores_and_counts_of_whole_texts(spark):
     texts = made_up_texts(120)
     texts += [" ".join(GERMAN[(i * k) % 10] for k in range(60)) for i in range(40)] + ["neverseen words", "neverseen words"]
