@@ -1,14 +1,12 @@
-"""Passages that stand in the corpus before, found by refining buckets of suffixes.
+"""Passages that stand in the corpus before, found by fingerprints of windows.
 
-Suffixes are first put into buckets by the few bytes they begin with.  Buckets
-are refined by the bucket identifiers at later offsets, as in suffix sorting by
-bucket pointers: the identifier of 2k bytes is made of those of k bytes here
-and k bytes on, and is used again for 4k.  Only suffixes whose bucket holds
-others go on to the next refinement.
+A window's identifier is a hash of its bytes, joined from those of shorter
+strings: the identifier of 2k bytes is made of those of k bytes here and k bytes
+on.  Equal identifiers are then grouped across the corpus.
 
-Not every suffix is needed.  Each window of the wanted length picks the suffix
-in it whose short identifier is least, so equal windows pick the same place.
-Neighbouring windows mostly pick the same one, and travel as one row.
+Not every window travels on its own.  Each window of the wanted length picks the
+place in it whose short identifier is least, so equal windows pick the same
+place.  Neighbouring windows mostly pick the same one, and travel as one row.
 """
 
 from __future__ import annotations
