@@ -1,13 +1,16 @@
-"""Jobs over a folder that holds documents.parquet, labels.parquet, benchmark.parquet and pages.parquet."""
+"""Jobs over a folder that holds documents, labels, benchmark, pages and embeddings as Parquet."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm import byte_pairs, decontaminate, hidden_markov, languages, licenses, near_duplicates, preferences, repeats, rules, shards
+from stockyard.llm import (byte_pairs, centroids, decontaminate, divergence, exact_copies, hidden_markov, languages, licenses,
+                           near_duplicates, preferences, repeats, rules, shards)
+from stockyard.llm.scratch import saved
 from stockyard.session import landed_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +108,27 @@ def score_document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is to a language model that a fifth of them is held out from."""
     held_out = "crc32(cast(doc_id as string)) % 5 = 1"
     return hidden_markov.score_texts(table(spark, base_dir, "documents"), held_out)
+
+
+def cluster_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen clusters of embeddings, how tight each is, and a digest of its centroid."""
+    found = centroids.cluster_vectors(table(spark, base_dir, "embeddings"))
+    digests = [(number, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest())
+               for number, row in enumerate(found.centroids.tolist())]
+    assigned = saved(found.assigned, "embedding-clusters")
+    inertias = (assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+                .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+                .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"))
+    return (assigned.join(F.broadcast(inertias), "cluster")  # a row for each of the sixteen
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def find_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with the same text, of which the one with the largest id stays."""
+    found = exact_copies.group_exact_copies(table(spark, base_dir, "documents"), keep_largest=True)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def audit_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms by which each stands out."""
+    return divergence.audit_sources(table(spark, base_dir, "documents"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from stockyard.session import scratch_path
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once and read back, so that later steps don't compute it again.
+def saved(df: DataFrame, purpose: str, *by: str) -> DataFrame:
+    """``df`` written once and read back, so that later steps don't compute it again.  Rows that differ in the columns ``by`` lie in different files.
 
     The table lies in the folder that ``spark.checkpoint.dir`` names, which
     every executor reaches, so it outlives lost executors.  The session removes
@@ -16,7 +16,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(conf).deleteOnExit(folder)
