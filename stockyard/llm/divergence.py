@@ -24,6 +24,7 @@ from stockyard.llm.scratch import saved
 
 LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 COUNT_BYTES = 4 << 20
+WAITING_ROWS = 1 << 19
 SEGMENT_TERMS = 4096
 SEGMENT_CELLS = 4 << 20
 UNIT = 1000
@@ -69,6 +70,24 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["lang", "source", "term", "n", "docs"])
 
 
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's texts, added up over blocks before they leave the task."""
+    waiting, rows = [], 0
+    for batch in count_terms(batches):
+        waiting, rows = waiting + [batch], rows + batch.num_rows
+        if rows > WAITING_ROWS:
+            yield from added(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield from added(waiting)
+
+
+def added(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    sums = (pa.Table.from_batches(batches).group_by(["lang", "source", "term"], use_threads=False)
+            .aggregate([("n", "sum"), ("docs", "sum")]))
+    return sums.rename_columns(["lang", "source", "term", "n", "docs"]).to_batches(max_chunksize=1 << 16)
+
+
 def share(count: Column, total: Column) -> Column:
     """A term's smoothed share of a group's terms, in billionths, plus one."""
     scaled = F.lit(UNIT ** 3).cast("decimal(10,0)") * (count + PLUS).cast("decimal(20,0)")
@@ -151,7 +170,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, most_terms: int = 50) -
     term is compared like all others; all values are 0 in a language that keeps no term.
     """
     text = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")]
-    found = docs.select(*text).mapInArrow(count_terms, "lang string, source string, term string, n long, docs long")
+    found = docs.select(*text).mapInArrow(add_up, "lang string, source string, term string, n long, docs long")
     counts = saved(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "terms")
 
     kept = (counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
