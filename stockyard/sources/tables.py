@@ -1,12 +1,18 @@
-"""Bronze tables: create the layers, replace a table safely, evolve its schema.
+"""Stage tables: create the layers, replace a table safely, in whole or in part, and go back to its last load.
 
 Without a transactional table format, overwriting a Parquet table in place
 leaves no table at all if the write fails half way.  So every write goes to a
 new, uniquely named version folder under the table's root, and only after the
 write has committed is the catalog name repointed at it with
 ``CREATE OR REPLACE VIEW``.  Readers resolve the name to either the old or the
-new version, never to a partial one.  Earlier versions are left in place for
-rollback; removing them is a retention decision for the table's owner.
+new version, never to a partial one.  Earlier versions are left in place, and
+the view remembers the load before its own, so that :func:`restore_previous`
+can go back to it; removing old versions is a retention decision for the
+table's owner.
+
+A partitioned table is a view over one folder per partition.  Replacing some
+partitions writes those only, and the view then names their new folders beside
+the old ones of all others.  A table has one writer at a time.
 
 With ``fmt="delta"`` (when Delta Lake is on the classpath) the write is a
 plain transactional ``saveAsTable`` overwrite with schema merging instead.
@@ -14,6 +20,7 @@ plain transactional ``saveAsTable`` overwrite with schema merging instead.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -27,6 +34,8 @@ from pyspark.sql import types as T
 from stockyard.functions.columns import quote
 
 LAYERS = ("bronze", "silver", "gold")
+PARTITION_KEY = "partition_key"
+PREVIOUS_LOAD = "previous_load"
 
 
 @dataclass(frozen=True)
@@ -68,18 +77,38 @@ def table_root(spark: SparkSession, name: str) -> str:
     return f"{location.rstrip('/')}/{table}"
 
 
-def current_location(spark: SparkSession, name: str) -> str | None:
-    """Version folder the catalog name points at, or None."""
+def current_query(spark: SparkSession, name: str) -> str | None:
+    """The query behind the catalog name, or None where there is no such view."""
     if not table_exists(spark, name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(name)}").collect()
-    for row in rows:
-        if row[0] in ("View Text", "Location"):
-            text = row[1]
-            if "`" in text:
-                return text.split("`")[1]
-            return text
-    return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(name)}").where("col_name = 'View Text'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def current_location(spark: SparkSession, name: str) -> str | None:
+    """The version folder, or pattern of partition folders, that the catalog name points at, or None."""
+    found = re.search(r"FROM \w+\.`([^`]+)`", current_query(spark, name) or "")
+    return found and found[1]
+
+
+def repoint(spark: SparkSession, name: str, query: str) -> None:
+    """Make the catalog name stand for ``query``, and remember the one that it stood for."""
+    before = current_query(spark, name)
+    escaped = (before or "").replace("\\", "\\\\").replace("'", "\\'")
+    properties = f"TBLPROPERTIES ('{PREVIOUS_LOAD}' = '{escaped}')" if before else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} {properties} AS {query}")
+
+
+def restore_previous(spark: SparkSession, name: str) -> None:
+    """Put the table back to the load before the current one; doing it again brings that one back.
+
+    Fails, and changes nothing, when the table has had one load only.  Nothing
+    is computed or copied: the rows come from the folders of the earlier load.
+    """
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_qualified(name)}").where(F.col("key") == PREVIOUS_LOAD).collect()
+    if not rows:
+        raise ValueError(f"{name} has no previous load to restore")
+    repoint(spark, name, rows[0]["value"])
 
 
 def _qualified(name: str) -> str:
@@ -129,14 +158,67 @@ def observed_count(observation: Observation, df: DataFrame) -> int:
     return int(observed_values(observation, df, F.count(F.lit(1)).alias("n"))["n"])
 
 
+def new_version(spark: SparkSession, name: str) -> str:
+    return f"{table_root(spark, name)}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+def write_counted(df: DataFrame, location: str, fmt: str, partition: str | None = None) -> int:
+    """Write ``df`` to a new folder and return its row count, observed during the write.
+
+    With ``partition``, an expression, there is a folder for each of its values.
+    Rows are brought together by it first, so that the number of files follows
+    the size of the data.
+    """
+    observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("n"))
+    if partition is None:
+        observed.write.format(fmt).save(location)
+    else:
+        keyed = observed.withColumn(PARTITION_KEY, F.expr(partition).cast("string"))
+        keyed.hint("rebalance", PARTITION_KEY).write.format(fmt).partitionBy(PARTITION_KEY).save(location)
+    return observed_count(observation, df)
+
+
+def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """Partition value -> folder, for the partitions written under ``location``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in entries]
+    return {name.split("=", 1)[1]: f"{location}/{name}" for name in names if name.startswith(f"{PARTITION_KEY}=")}
+
+
+def stored_partitions(spark: SparkSession, name: str) -> dict[str, str]:
+    """Partition value -> folder, for the partitions that the table holds now."""
+    location = current_location(spark, name) or ""
+    listed = re.fullmatch(r"(.*/)\{(.*)\}", location)
+    folders = [listed[1] + part for part in listed[2].split(",")] if listed else [location]
+    return {path.rsplit(f"{PARTITION_KEY}=", 1)[1]: path for path in folders if f"{PARTITION_KEY}=" in path}
+
+
+def point_at_partitions(df: DataFrame, name: str, folders: dict[str, str], version: str, fmt: str) -> str:
+    """Repoint the table at some partition folders; an empty one of the right schema stands in for none."""
+    spark, root = df.sparkSession, table_root(df.sparkSession, name)
+    if not folders:
+        df.limit(0).write.format(fmt).save(f"{version}/no_partitions")
+        location = f"{version}/no_partitions"
+    else:
+        paths = sorted(folder.removeprefix(f"{root}/") for folder in folders.values())
+        location = f"{root}/{{{','.join(paths)}}}" if len(paths) > 1 else f"{root}/{paths[0]}"
+    repoint(spark, name, f"SELECT * FROM {fmt}.{quote(location)}")
+    return location
+
+
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
                     allow_empty: bool = False, evolve: bool = False,
-                    column_order: Callable[[list[str]], list[str]] | None = None) -> WriteResult:
+                    column_order: Callable[[list[str]], list[str]] | None = None,
+                    partition: str | None = None) -> WriteResult:
     """Create ``name`` or replace all its rows; readers never see a partial table.
 
     The row count is taken with an observation during the write, not by a
     second pass.  ``allow_empty=False`` refuses to replace a table with no
     rows (the old table stays).  ``evolve=True`` applies :func:`evolve_schema`.
+    ``partition`` is an expression whose values :func:`replace_partitions` can
+    replace one by one later.
     """
     spark = df.sparkSession
     database, _ = split_name(name)
@@ -144,23 +226,54 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
     if evolve or column_order is not None:
         df = evolve_schema(df, name, column_order) if evolve else df.select(
             *[F.col(quote(c)) for c in column_order(df.columns)])
-    observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("n"))
     if fmt == "delta":
-        (observed.write.format("delta").mode("overwrite")
+        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        (df.observe(observation, F.count(F.lit(1)).alias("n")).write.format("delta").mode("overwrite")
          .option("mergeSchema", "true").saveAsTable(name))
-        rows = observed_count(observation, df)
-        return WriteResult(name, name, rows)
-    location = f"{table_root(spark, name)}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    observed.write.format(fmt).mode("errorifexists").save(location)
-    rows = observed_count(observation, df)
+        return WriteResult(name, name, observed_count(observation, df))
+    location = new_version(spark, name)
+    rows = write_counted(df, location, fmt, partition)
     if rows == 0 and not allow_empty:
         raise ValueError(f"refusing to replace {name} with an empty result")
-    spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} AS "
-              f"SELECT * FROM {fmt}.{quote(location)}")
+    if partition is None:
+        repoint(spark, name, f"SELECT * FROM {fmt}.{quote(location)}")
+    else:
+        location = point_at_partitions(df, name, partition_folders(spark, location), location, fmt)
     return WriteResult(name, location, rows)
 
 
+def replace_partitions(df: DataFrame, name: str, partition: str, replaced: list[str],
+                       fmt: str = "parquet") -> WriteResult:
+    """Replace the partitions ``replaced`` of ``name`` by the rows of ``df``; all others stay as they are.
+
+    A listed partition without rows in ``df`` ends up empty.  The table is
+    created if need be, so partitions may be loaded in any order, one by one or
+    together, and again, with the same outcome.
+    """
+    spark = df.sparkSession
+    ensure_layers(spark, (split_name(name)[0],))
+    stored = stored_schema(spark, name)
+    if stored is not None:
+        if {(f.name, f.dataType) for f in stored.fields} != {(f.name, f.dataType) for f in df.schema.fields}:
+            raise TypeError(f"cannot replace partitions of {name}: its columns differ from those of the new rows")
+        df = df.select(*[F.col(quote(c)) for c in stored.names])
+    version = new_version(spark, name)
+    rows = write_counted(df, version, fmt, partition)
+    new = partition_folders(spark, version)
+    if unexpected := new.keys() - set(replaced):
+        raise ValueError(f"rows of partitions that are not to be replaced: {sorted(unexpected)}")
+    kept = {value: folder for value, folder in stored_partitions(spark, name).items() if value not in replaced}
+    return WriteResult(name, point_at_partitions(df, name, kept | new, version, fmt), rows)
+
+
+def read_partitions(spark: SparkSession, name: str, values: list[str], fmt: str = "parquet") -> DataFrame:
+    """The rows of some partitions; no other folder is listed or read."""
+    folders = [folder for value, folder in stored_partitions(spark, name).items() if value in values]
+    if not folders:
+        return spark.table(name).limit(0)
+    return spark.read.schema(stored_schema(spark, name)).format(fmt).load(folders)
+
+
 def read_table(spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stage table by catalog name, optionally conformed to a declared schema."""
     df = spark.table(name)
@@ -200,10 +313,12 @@ def overwrite_split(df: DataFrame, by: str, outputs: dict[str, tuple[str, list[s
     location = f"{table_root(spark, names[0])}__split/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     observed.write.format(fmt).partitionBy(by).mode("errorifexists").save(location)
     counts = observed_values(observation, df, *metrics)
+    if not any(counts.values()):  # no partition, no file, no schema to read
+        location += "-empty"
+        df.limit(0).write.format(fmt).save(location)
     results = {}
     for i, (name, (value, columns)) in enumerate(outputs.items()):
         cols = ", ".join(quote(c) for c in columns)
-        spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} AS SELECT {cols} "
-                  f"FROM {fmt}.{quote(location)} WHERE {quote(by)} = '{value}'")
+        repoint(spark, name, f"SELECT {cols} FROM {fmt}.{quote(location)} WHERE {quote(by)} = '{value}'")
         results[name] = WriteResult(name, location, int(counts[f"rows_{i}"]))
     return results
