@@ -115,12 +115,6 @@ def is_present(value: Column) -> Column:
     return F.coalesce(value.isNotNull() & (value_kind(value) != "VOID"), F.lit(False))
 
 
-def present_non_null(kinds: Column, key: str) -> Column:
-    """The object holds ``key`` with a value other than JSON null."""
-    value = F.try_element_at(kinds, F.lit(key))
-    return F.coalesce(value.isNotNull() & (value_kind(value) != "VOID"), F.lit(False))
-
-
 # Kinds of typed output columns and the Spark type each casts to.
 _INT_RANGE = {"int": (-(2 ** 31), 2 ** 31 - 1), "bigint": (-(2 ** 63), 2 ** 63 - 1)}
 

@@ -103,13 +103,13 @@ def typed_fundamentals(parsed: DataFrame, keep=()) -> DataFrame:
     return parsed.select(F.col("symbol").alias("ticker"), "info", *values, bad.alias("_bad"), *keep)
 
 
-def split_conformed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) from the output of :func:`typed_fundamentals`."""
+def split_conformed(typed: DataFrame, keep=()) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) from the output of :func:`typed_fundamentals`, each with the ``keep`` columns first."""
     rows = (typed.where(F.size("_bad") == 0)
-            .select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                      for f in schemas.FINANCIALS.fields]))
+            .select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name)
+                             for f in schemas.FINANCIALS.fields]))
     rejects = (typed.where(F.size("_bad") > 0)
-               .select("ticker", F.array_join("_bad", ",").alias("columns"), "info"))
+               .select(*keep, "ticker", F.array_join("_bad", ",").alias("columns"), "info"))
     return rows, rejects
 
 
@@ -125,8 +125,8 @@ def conform_fundamentals(profiles: DataFrame, keys=REQUIRED_KEYS) -> tuple[DataF
     return split_conformed(typed_fundamentals(parsed.where(has_keys(F.col("_k"), keys))))
 
 
-def latest_parsed(profiles: DataFrame) -> DataFrame:
-    """Each symbol's newest response with its fundamentals keys already parsed.
+def latest_parsed(profiles: DataFrame, per=("symbol",)) -> DataFrame:
+    """The newest response of each symbol (or of each ``per``), its fundamentals keys already parsed.
 
     Every response is parsed exactly once, before the choice, and the small
     parsed structs travel with the chosen row; later filters and casts read
@@ -134,22 +134,28 @@ def latest_parsed(profiles: DataFrame) -> DataFrame:
     """
     parsed = parse_fundamentals(profiles)
     newest = F.max_by(F.struct("fetched_at", "info", "_k", "_t"), F.col("fetched_at"))
-    return (parsed.groupBy("symbol").agg(newest.alias("p"))
-            .select("symbol", "p.fetched_at", "p.info", "p._k", "p._t"))
+    return (parsed.groupBy(*per).agg(newest.alias("p"))
+            .select(*per, "p.fetched_at", "p.info", "p._k", "p._t"))
 
 
-def fundamentals(profiles: DataFrame, symbols: DataFrame | None = None,
-                 keys=REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
-    """Fundamentals snapshot from each symbol's latest profile, and its rejects.
+def typed_snapshot(profiles: DataFrame, symbols: DataFrame | None = None, keys=REQUIRED_KEYS, run=()) -> DataFrame:
+    """Typed fundamentals of each symbol's latest profile, good and bad values alike (see :func:`split_conformed`).
 
     With ``symbols``, only those symbols are considered (semi-join before
     parsing).  A latest profile that is bad or lacks a required key yields
-    nothing; older responses are never used instead.
+    nothing; older responses are never used instead.  ``run`` names columns
+    that tell runs apart: each run gets a snapshot of its own.
     """
     if symbols is not None:
         profiles = profiles.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    latest = latest_parsed(profiles)
-    return split_conformed(typed_fundamentals(latest.where(has_keys(F.col("_k"), keys))))
+    latest = latest_parsed(profiles, ("symbol", *run))
+    return typed_fundamentals(latest.where(has_keys(F.col("_k"), keys)), keep=run)
+
+
+def fundamentals(profiles: DataFrame, symbols: DataFrame | None = None,
+                 keys=REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Fundamentals snapshot from each symbol's latest profile, and its rejects."""
+    return split_conformed(typed_snapshot(profiles, symbols, keys))
 
 
 def profile_quarantine(profiles: DataFrame) -> DataFrame:

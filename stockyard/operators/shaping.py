@@ -51,6 +51,11 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     return result
 
 
+def fill_missing(preferred: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows of ``preferred``, and those of ``other`` whose key it lacks; no row mixes the two."""
+    return union_batches([preferred, other.join(preferred.select(*keys), keys, "left_anti").select(*preferred.columns)])
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column by the statement-label rule; fail if two names collide."""
     names = [normalize_name(c) for c in df.columns]

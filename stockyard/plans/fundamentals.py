@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard import schemas
 from stockyard.operators import fundamentals as Fu
-from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbol_set
+from stockyard.operators.as_of import with_latest_before
+from stockyard.plans.history import STOCK_HISTORY_CTES, history_symbol_set, stock_history
 from stockyard.plans.landing import Landing
+from stockyard.session import checkpoint_root
 from stockyard.sources import landed
-from stockyard.sources.tables import WriteResult, overwrite_table
+from stockyard.sources.tables import WriteResult, overwrite_table, read_partitions, read_table, replace_partitions
 
 DATABASE = "bronze"
 
@@ -66,10 +69,11 @@ def write_financials(profiles: DataFrame, symbols: DataFrame, database: str = DA
     """Replace ``<database>.financials`` for ``symbols``; returns the write and the rejects.
 
     Rejected rows are kept, with the columns that failed, in
-    ``<database>.financials_rejects``.
+    ``<database>.financials_rejects``.  Both come from one pass over the profiles.
     """
-    rows, rejects = Fu.fundamentals(profiles, symbols)
-    written = overwrite_table(rows, f"{database}.financials", allow_empty=allow_empty)
+    checkpoint_root(profiles.sparkSession)
+    rows, rejects = Fu.split_conformed(Fu.typed_snapshot(profiles, symbols).checkpoint())
+    written = overwrite_table(rows, f"{database}.financials", allow_empty=allow_empty, evolve=True)
     overwrite_table(rejects, f"{database}.financials_rejects", allow_empty=True)
     return written, rejects.sparkSession.table(f"{database}.financials_rejects")
 
@@ -77,7 +81,43 @@ def write_financials(profiles: DataFrame, symbols: DataFrame, database: str = DA
 def load_financials(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
     """Write the fundamentals snapshot of every symbol with history and read it back."""
     write_financials(Landing(spark, base_dir).profiles, history_symbol_set(spark, base_dir), database)
-    return spark.table(f"{database}.financials")
+    return read_table(spark, f"{database}.financials", schemas.FINANCIALS)
+
+
+def snapshots_of_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed fundamentals of every run's latest profiles, for symbols with daily history."""
+    return Fu.typed_snapshot(Landing(spark, base_dir).profile_runs, history_symbol_set(spark, base_dir), run=("run_date",))
+
+
+def write_runs(snapshots: DataFrame, runs: list[str], database: str = DATABASE) -> tuple[WriteResult, WriteResult]:
+    """Put the snapshots of ``runs`` into ``<database>.financials_history``, and their rejects beside it.
+
+    Runs that are there already are replaced; all others stay untouched.
+    """
+    checkpoint_root(snapshots.sparkSession)
+    rows, rejects = Fu.split_conformed(snapshots.checkpoint(), keep=("run_date",))
+    return (replace_partitions(rows, f"{database}.financials_history", "run_date", runs),
+            replace_partitions(rejects, f"{database}.financials_history_rejects", "run_date", runs))
+
+
+def financials_history(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
+    """Add the landed runs to the stored history of fundamentals, and read them back.
+
+    A run's snapshot holds what its own responses say; nothing is filled in from other runs.
+    """
+    runs = [str(row[0]) for row in Landing(spark, base_dir).profile_runs.select("run_date").distinct().collect()]
+    write_runs(snapshots_of_runs(spark, base_dir), runs, database)
+    return read_partitions(spark, f"{database}.financials_history", runs)
+
+
+def history_with_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every daily bar with the fundamentals of the latest run before its day.
+
+    Runs begin after the market closes, so a snapshot is unknown on its own day.
+    """
+    snapshots, _ = Fu.split_conformed(snapshots_of_runs(spark, base_dir), keep=("run_date",))
+    return with_latest_before(stock_history(spark, base_dir), snapshots.withColumnRenamed("ticker", "symbol"),
+                              key="symbol", time="time", taken="run_date")
 
 
 def profiles_for_history_symbols(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from stockyard import schemas
 from stockyard.functions.columns import ts_literal
 from stockyard.operators import bars as B
+from stockyard.operators import screening as S
 from stockyard.operators import universe as U
+from stockyard.operators.shaping import fill_missing
 from stockyard.plans.landing import Landing
+from stockyard.plans.stage_log import StageRecord, append_record
 from stockyard.plans.universe import TICKER_INFO_CTES
+from stockyard.session import checkpoint_root
 from stockyard.sources.landed import bar_rows
-from stockyard.sources.tables import WriteResult, overwrite_table, read_table, upsert
+from stockyard.sources.tables import (WriteResult, overwrite_table, read_partitions, read_table, replace_partitions,
+                                      stored_partitions, upsert)
 
 DATABASE = "bronze"
+YEAR = "year(time)"
 MERGE_INITIAL_CUTOFF = "2024-12-31 00:00:00"
 
 
@@ -65,23 +71,51 @@ def stock_history(spark: SparkSession, base_dir: str, fetched_before: str | None
 
 def write_stock_history(history: DataFrame, database: str = DATABASE,
                         allow_empty: bool = True) -> WriteResult:
-    """Replace ``<database>.stock_history``; the bar count is observed during the write."""
-    return overwrite_table(history, f"{database}.stock_history", allow_empty=allow_empty)
+    """Replace ``<database>.stock_history``, kept by year; the bar count is observed during the write."""
+    return overwrite_table(history, f"{database}.stock_history", allow_empty=allow_empty, evolve=True, partition=YEAR)
+
+
+def load_history(spark: SparkSession, history: DataFrame, database: str) -> DataFrame:
+    """Replace stock_history, log its bar count and read it back."""
+    result = write_stock_history(history, database)
+    append_record(spark, database, StageRecord("load_stock_history", {"stock_history": (result.location, result.rows)},
+                                               counts={"bars": result.rows}))
+    return read_table(spark, result.table, schemas.STOCK_HISTORY)
 
 
 def load_stock_history(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
     """Write the daily bar history of eligible stocks last traded below 5 and read it back."""
-    write_stock_history(stock_history(spark, base_dir), database)
-    return spark.table(f"{database}.stock_history")
+    return load_history(spark, stock_history(spark, base_dir), database)
 
 
 def load_stock_history_from_trades(spark: SparkSession, base_dir: str,
                                    database: str = DATABASE) -> DataFrame:
     """Write stock_history with daily bars rolled up from trades instead of landed bars."""
     land = Landing(spark, base_dir)
-    history = B.stock_history_from_trades(U.ticker_info(land.assets, land.trades), land.trades)
-    write_stock_history(history, database)
-    return spark.table(f"{database}.stock_history")
+    return load_history(spark, B.stock_history_from_trades(U.ticker_info(land.assets, land.trades), land.trades), database)
+
+
+def fill_history_from_trades(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
+    """Write the landed history with its missing days filled by bars rolled up from trades.
+
+    A landed bar is always taken as it is; ``source`` tells where a row comes from.
+    """
+    land, name = Landing(spark, base_dir), f"{database}.stock_history_filled"
+    rolled = B.stock_history_from_trades(U.ticker_info(land.assets, land.trades), land.trades)
+    filled = fill_missing(stock_history(spark, base_dir).withColumn("source", F.lit("landed")),
+                          rolled.withColumn("source", F.lit("trades")), ["symbol", "time"])
+    overwrite_table(filled, name, allow_empty=True)
+    return spark.table(name)
+
+
+def low_price_periods(spark: SparkSession, base_dir: str, below: float = 5) -> DataFrame:
+    """The periods in which each stock, whatever its price today, closed below ``below``."""
+    return S.low_price_periods(bars_since(spark, base_dir), below)
+
+
+def backtest_low_price_screen(spark: SparkSession, base_dir: str, below: float = 5) -> DataFrame:
+    """How stocks that closed a month below ``below`` did in the next one, against all stocks."""
+    return S.backtest_low_prices(bars_since(spark, base_dir), below)
 
 
 def read_stage_table(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
@@ -106,21 +140,29 @@ def merge_stock_history(spark: SparkSession, base_dir: str, database: str = DATA
                         database)
     newer = B.stock_history(universe, land.bar_pages.where(F.col("fetched_at") >= cutoff))
     merge_into_history(spark, newer, database)
-    return spark.table(f"{database}.stock_history")
+    return read_table(spark, f"{database}.stock_history", schemas.STOCK_HISTORY)
 
 
 def merge_into_history(spark: SparkSession, updates: DataFrame, database: str = DATABASE,
                        limit: int = B.DEFAULT_LIMIT) -> WriteResult:
     """Upsert ``updates`` into ``<database>.stock_history`` by (symbol, time).
 
-    The per-symbol cap is applied again after the upsert; a symbol holds at
-    most one row per day, so that window stays small.
+    Only the years that the updates touch are read and written again.  A symbol
+    that now exceeds the cap is the exception: its later years have to give up
+    rows, so the whole table is written.
     """
     name = f"{database}.stock_history"
-    stored = read_table(spark, name, schemas.STOCK_HISTORY)
-    merged = upsert(stored, updates.select(*schemas.STOCK_HISTORY.fieldNames()), ["symbol", "time"])
-    capped = B.limit_per_symbol(merged, limit, order="time")
-    return overwrite_table(capped, name, allow_empty=True)
+    checkpoint_root(spark)
+    updates = updates.select(*schemas.STOCK_HISTORY.fieldNames()).checkpoint()
+    years = [str(row[0]) for row in updates.select(F.year("time")).distinct().collect()]  # a few dozen at most
+    others = [year for year in stored_partitions(spark, name) if year not in years]
+    merged = upsert(read_partitions(spark, name, years), updates, ["symbol", "time"])
+
+    counts = read_partitions(spark, name, others).select("symbol").union(merged.select("symbol")).groupBy("symbol").count()
+    if counts.where(F.col("count") > limit).limit(1).count():
+        whole = read_partitions(spark, name, others).unionByName(merged)
+        return write_stock_history(B.limit_per_symbol(whole, limit, order="time"), database)
+    return replace_partitions(merged, name, YEAR, years)
 
 
 def history_symbols(history: DataFrame) -> DataFrame:
@@ -291,3 +333,47 @@ SELECT e.symbol, e.first_day, e.last_day, count(*) AS market_days,
        (SELECT min(day) FROM missing m WHERE m.symbol = e.symbol) AS first_missing
 FROM expected e GROUP BY e.symbol, e.first_day, e.last_day
 HAVING (SELECT count(*) FROM missing m WHERE m.symbol = e.symbol) > 0"""
+
+
+FILL_HISTORY_FROM_TRADES_SQL = "WITH" + STOCK_HISTORY_CTES + "," + DAILY_BARS_CTE + """,
+rolled AS (
+    SELECT symbol, day AS time, o AS open, h AS high, l AS low, c AS close, v AS volume
+    FROM daily
+    WHERE symbol IN (SELECT symbol FROM screened) AND day >= DATE '2010-01-01'
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY day) <= 10000
+)
+SELECT *, 'landed' AS source FROM stock_history
+UNION ALL
+SELECT *, 'trades' AS source FROM rolled r
+WHERE NOT EXISTS (SELECT 1 FROM stock_history h WHERE h.symbol = r.symbol AND h.time = r.time)"""
+
+NEW_YORK_BARS_CTE = LANDED_BARS_CTE + """,
+bars AS (
+    SELECT symbol, t, c, CAST(timezone('America/New_York', timezone('UTC', t)) AS DATE) AS day
+    FROM landed WHERE t >= TIMESTAMP '2010-01-01'
+)"""
+
+LOW_PRICE_PERIODS_SQL = "WITH" + NEW_YORK_BARS_CTE + """,
+closes AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY t) AS place,
+           row_number() OVER (PARTITION BY symbol, c < 5 ORDER BY t) AS place_on_side,
+           t = max(t) OVER (PARTITION BY symbol) AS latest
+    FROM bars WHERE c IS NOT NULL AND NOT isnan(c)
+)
+SELECT symbol, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       min(c) AS lowest_close, bool_or(latest) AS ongoing
+FROM closes WHERE c < 5 GROUP BY symbol, place - place_on_side"""
+
+BACKTEST_LOW_PRICE_SCREEN_SQL = "WITH" + NEW_YORK_BARS_CTE + """,
+closes AS (
+    SELECT symbol, date_trunc('month', day) AS month, arg_max(c, t) AS close
+    FROM bars WHERE c > 0 AND isfinite(c) GROUP BY ALL
+),
+held AS (
+    SELECT a.month, a.close, b.close / a.close AS growth
+    FROM closes a LEFT JOIN closes b ON b.symbol = a.symbol AND b.month = a.month + INTERVAL 1 MONTH
+)
+SELECT CAST(month AS DATE) AS month, count(*) FILTER (WHERE close < 5) AS held,
+       count(growth) FILTER (WHERE close < 5) AS sold, avg(growth) FILTER (WHERE close < 5) AS growth,
+       avg(growth) AS all_growth
+FROM held GROUP BY ALL"""

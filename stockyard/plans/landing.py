@@ -6,12 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockyard import schemas
 from stockyard.session import landed_path
 from stockyard.sources import landed
 
 
 class Landing:
-    """The five landed tables under ``base_dir`` (Parquet by default; JSON lines also work)."""
+    """The landed tables under ``base_dir`` (Parquet by default; JSON lines also work)."""
 
     def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -37,6 +38,10 @@ class Landing:
     def profiles(self) -> DataFrame:
         return landed.read_profiles_raw(self.spark, self.path("profiles"), self.fmt)
 
+    @cached_property
+    def profile_runs(self) -> DataFrame:
+        return landed.scan(self.spark, self.path("profile_runs"), schemas.PROFILE_RUNS, self.fmt)
+
     @cached_property
     def cells(self) -> DataFrame:
         return landed.read_statement_cells(self.spark, self.path("statement_cells"), self.fmt)

@@ -5,17 +5,14 @@ and load_quarterly_financials.  Each later stage reads the table the earlier
 one wrote.  When a stage finishes, a record (its output tables' versions and
 row counts, and the versions of the tables it read) is appended to a stage
 log.  A restart of the same run skips a stage only if it finished and the
-tables it read are still the versions it read; a stage whose input was
-rewritten is redone.  Tables are replaced through the safe writer, so a stop
+tables it read and wrote are still those versions; a stage whose input was
+rewritten, or whose output was replaced since, is redone.  Tables are replaced through the safe writer, so a stop
 never leaves a partial table visible.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +22,12 @@ from stockyard import schemas
 from stockyard.operators import bars as B
 from stockyard.operators import universe as U
 from stockyard.plans.fundamentals import write_financials
+from stockyard.plans.history import write_stock_history
 from stockyard.plans.landing import Landing
+from stockyard.plans.stage_log import StageRecord, append_record, read_run
 from stockyard.plans.statements import write_statement_tables
 from stockyard.plans.universe import write_ticker_info
-from stockyard.session import checkpoint_root
-from stockyard.sources.tables import (current_location, ensure_layers, observed_count, overwrite_table,
-                                      read_table)
+from stockyard.sources.tables import current_location, ensure_layers, observed_count, read_table
 
 DATABASE = "bronze"
 STAGES = ("create_layers", "build_ticker_info", "load_stock_history", "load_financials",
@@ -52,52 +49,10 @@ STAGE_OUTPUTS = {
 TABLE_ORDER = ("ticker_info", "stock_history", "financials", "quarterly_income_sheets",
                "quarterly_balance_sheets", "quarterly_cash_flow")
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("finished_at", T.DoubleType()),
-    T.StructField("outputs", T.StringType()),
-    T.StructField("inputs", T.StringType()),
-])
-
-
-@dataclass
-class StageRecord:
-    stage: str
-    outputs: dict[str, tuple[str, int]] = field(default_factory=dict)
-    inputs: dict[str, str | None] = field(default_factory=dict)
-
-
-def stage_log_path(spark: SparkSession, database: str = DATABASE) -> str:
-    return f"{checkpoint_root(spark)}/stockyard/stage_log/{database}"
-
-
-def _append_log(spark: SparkSession, database: str, run_id: str, record: StageRecord) -> None:
-    row = (run_id, record.stage, time.time(),
-           json.dumps({k: list(v) for k, v in record.outputs.items()}),
-           json.dumps(record.inputs))
-    path = f"{stage_log_path(spark, database)}/run_id={run_id}/stage={record.stage}"
-    spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def read_stage_log(spark: SparkSession, run_id: str, database: str = DATABASE) -> dict[str, StageRecord]:
-    """Finished stages of one run (a handful of small rows)."""
-    path = f"{stage_log_path(spark, database)}/run_id={run_id}"
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(path).collect()
-    except Exception:
-        return {}
-    records = {}
-    for row in rows:
-        outputs = {k: (v[0], int(v[1])) for k, v in json.loads(row["outputs"]).items()}
-        records[row["stage"]] = StageRecord(row["stage"], outputs, json.loads(row["inputs"]))
-    return records
-
-
 def _run_stage(spark: SparkSession, land: Landing, stage: str, database: str,
-               counts: dict[str, int] | None = None) -> StageRecord:
-    counts = counts if counts is not None else {}
+               all_counts: dict[str, int] | None = None) -> StageRecord:
     record = StageRecord(stage)
+    counts = record.counts
     for table in STAGE_INPUTS[stage]:
         record.inputs[table] = current_location(spark, f"{database}.{table}")
     if stage == "create_layers":
@@ -110,8 +65,7 @@ def _run_stage(spark: SparkSession, land: Landing, stage: str, database: str,
     elif stage == "load_stock_history":
         universe = read_table(spark, f"{database}.ticker_info", schemas.TICKER_INFO)
         observed = {"screened": Observation("screened"), "history_symbols": Observation("symbols")}
-        result = overwrite_table(B.stock_history(universe, land.bar_pages, observations=observed),
-                                 f"{database}.stock_history", allow_empty=True)
+        result = write_stock_history(B.stock_history(universe, land.bar_pages, observations=observed), database)
         record.outputs["stock_history"] = (result.location, result.rows)
         written = spark.table(f"{database}.stock_history").select("symbol").distinct()
         counts.update(screened=observed_count(observed["screened"], B.screened_symbols(universe)),
@@ -133,6 +87,8 @@ def _run_stage(spark: SparkSession, land: Landing, stage: str, database: str,
             raise RuntimeError(f"statement tables failed: {failed}")
     else:
         raise ValueError(f"unknown stage {stage}")
+    if all_counts is not None:
+        all_counts.update(counts)
     return record
 
 
@@ -164,7 +120,7 @@ def run_stages(spark: SparkSession, base_dir: str, database: str = DATABASE,
         if stage not in stages:
             continue
         record = _run_stage(spark, land, stage, database, counts)
-        _append_log(spark, database, run_id, record)
+        append_record(spark, database, record, run_id)
         records[stage] = record
     return run_id, records
 
@@ -177,24 +133,24 @@ def run_all_stages(spark: SparkSession, base_dir: str, database: str = DATABASE)
 
 def resume_stages(spark: SparkSession, base_dir: str, run_id: str,
                   database: str = DATABASE) -> DataFrame:
-    """Finish a stopped run: redo only stages that did not finish or whose inputs changed.
+    """Finish a stopped run: redo only stages that did not finish or whose tables changed since.
 
     Returns one row per table with its row count and ``rerun``, true for the
     stages executed by this restart.
     """
     land = Landing(spark, base_dir)
-    logged = read_stage_log(spark, run_id, database)
+    logged = read_run(spark, run_id, database)
     records, rerun = {}, set()
     for stage in STAGES:
         record = logged.get(stage)
         done = record is not None and all(
             current_location(spark, f"{database}.{table}") == location
-            for table, location in record.inputs.items())
+            for table, location in [*record.inputs.items(), *((t, v) for t, (v, _) in record.outputs.items())])
         if done:
             records[stage] = record
             continue
         record = _run_stage(spark, land, stage, database)
-        _append_log(spark, database, run_id, record)
+        append_record(spark, database, record, run_id)
         records[stage] = record
         rerun.add(stage)
     return spark.createDataFrame(_report(records, rerun),

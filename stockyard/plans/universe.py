@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard import schemas
 from stockyard.functions.columns import trading_date, ts_literal
 from stockyard.operators import universe as U
 from stockyard.plans.landing import Landing
+from stockyard.plans.stage_log import StageRecord, append_record
 from stockyard.sources import landed
-from stockyard.sources.tables import observed_count, overwrite_table
+from stockyard.sources.tables import current_location, observed_count, overwrite_table, read_table
 
 DATABASE = "bronze"
 DEFAULT_AS_OF = "2024-12-01 00:00:00"
@@ -110,16 +112,21 @@ def write_ticker_info(assets: DataFrame, trades: DataFrame, database: str = DATA
                 .observe(eligible_obs, F.count(F.lit(1)).alias("n")))
     priced = U.drop_unpriced(U.attach_latest_price(eligible, trades))
     result = overwrite_table(U.ticker_info_columns(priced), f"{database}.ticker_info",
-                             allow_empty=allow_empty)
+                             allow_empty=allow_empty, evolve=True)
     return UniverseCounts(observed_count(active_obs, projected),
                           observed_count(eligible_obs, projected.where(U.is_tradable_on())), result.rows)
 
 
 def build_ticker_info(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
-    """Build the priced universe, replace bronze.ticker_info and read it back."""
-    land = Landing(spark, base_dir)
-    write_ticker_info(land.assets, land.trades, database)
-    return spark.table(f"{database}.ticker_info")
+    """Build the priced universe, replace bronze.ticker_info and read it back.
+
+    The numbers of active, eligible and priced assets go to the stage log.
+    """
+    land, name = Landing(spark, base_dir), f"{database}.ticker_info"
+    found = write_ticker_info(land.assets, land.trades, database)
+    append_record(spark, database, StageRecord("build_ticker_info", {"ticker_info": (
+        current_location(spark, name), found.priced)}, counts=asdict(found)))
+    return read_table(spark, name, schemas.TICKER_INFO)
 
 
 def safe_overwrite_table(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
@@ -127,8 +134,6 @@ def safe_overwrite_table(spark: SparkSession, base_dir: str, database: str = DAT
     return build_ticker_info(spark, base_dir, database)
 
 
-
-
 # Reference SQL (DuckDB dialect) stating what the universe jobs return, over
 # views named after the landed tables.  The tests compare the jobs with it.
 

@@ -60,6 +60,13 @@ PROFILES = T.StructType([
     T.StructField("info", T.StringType()),
 ])
 
+PROFILE_RUNS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("info", T.StringType()),
+])
+
 STATEMENT_CELLS = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("statement", T.StringType()),
@@ -73,6 +80,7 @@ LANDED = {
     "trades": TRADES,
     "bar_pages": BAR_PAGES,
     "profiles": PROFILES,
+    "profile_runs": PROFILE_RUNS,
     "statement_cells": STATEMENT_CELLS,
 }
 

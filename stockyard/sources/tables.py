@@ -288,10 +288,11 @@ def read_table(spark: SparkSession, name: str, schema: T.StructType | None = Non
 def upsert(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``stored`` without a newer row in ``updates``, plus all of ``updates``.
 
-    Applying the same updates twice gives the same table.
+    Applying the same updates twice gives the same table.  Columns that only
+    ``stored`` has are null in the updates.
     """
     kept = stored.join(updates.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(updates.select(*stored.columns))
+    return kept.unionByName(updates, allowMissingColumns=True).select(*[F.col(quote(c)) for c in stored.columns])
 
 
 def overwrite_split(df: DataFrame, by: str, outputs: dict[str, tuple[str, list[str]]],

@@ -41,6 +41,9 @@ CASES = {
     "history_coverage": (PH.history_coverage, PH.HISTORY_COVERAGE_SQL),
     "history_gap_report": (PH.history_gap_report, PH.HISTORY_GAP_REPORT_SQL),
     "screened_without_history": (PH.screened_without_history, PH.SCREENED_WITHOUT_HISTORY_SQL),
+    "fill_history_from_trades": (PH.fill_history_from_trades, PH.FILL_HISTORY_FROM_TRADES_SQL),
+    "low_price_periods": (PH.low_price_periods, PH.LOW_PRICE_PERIODS_SQL),
+    "backtest_low_price_screen": (PH.backtest_low_price_screen, PH.BACKTEST_LOW_PRICE_SCREEN_SQL),
     "latest_profile_per_symbol": (PF.latest_profile_per_symbol, PF.LATEST_PROFILE_PER_SYMBOL_SQL),
     "profiles_for_history_symbols": (PF.profiles_for_history_symbols,
                                      PF.PROFILES_FOR_HISTORY_SYMBOLS_SQL),

@@ -6,6 +6,7 @@ from stockyard.plans import fundamentals as PF
 from stockyard.plans import history as PH
 from stockyard.plans import stages as ST
 from stockyard.plans import universe as PU
+from stockyard.plans.stage_log import read_log
 from tests.conftest import data_dir
 
 
@@ -50,7 +51,16 @@ def test_run_and_resume(spark):
                      "quarterly_cash_flow": True}
     again = ST.resume_stages(spark, base, run_id, "resume_demo").collect()
     assert not any(r["rerun"] for r in again)
-    # rewriting an input table makes the stages reading it run again
+    # a table that another run replaced since is written again, and so is all that reads it
     ST.run_stages(spark, base, database="resume_demo", stages=("build_ticker_info",))
     third = {r["table_name"]: r["rerun"] for r in ST.resume_stages(spark, base, run_id, "resume_demo").collect()}
-    assert third["stock_history"] and third["financials"] and not third["ticker_info"]
+    assert third["stock_history"] and third["financials"] and third["ticker_info"]
+
+
+def test_row_counts_are_logged_by_single_loads(spark):
+    PU.build_ticker_info(spark, data_dir("sf0.01"), "log_demo")
+    bars = PH.load_stock_history(spark, data_dir("sf0.01"), "log_demo").count()
+    logged = {row.stage: row.counts for row in read_log(spark, "log_demo").collect()}
+    assert logged["load_stock_history"] == {"bars": bars}
+    info = logged["build_ticker_info"]
+    assert info["active"] > info["eligible"] > info["priced"] == PU.ticker_info(spark, data_dir("sf0.01")).count()
