@@ -102,6 +102,36 @@ def transpose_statements(cells: DataFrame, statement: str | None = None,
                        F.col("symbol").alias("ticker"))
 
 
+def statement_values(cells: DataFrame, values: dict[str, str], statements) -> DataFrame:
+    """One row per symbol and period of ``statements``, with a column for each of a few items.
+
+    ``values`` maps item columns to the statement that holds them.  Values are
+    those of the wide tables; an item that no cell has gives nulls.
+    """
+    name = normalize_label("item")
+    columns = [F.max(F.when((F.col("statement") == statement) & (name == item), nan_to_null("value"))).alias(item)
+               for item, statement in values.items()]
+    return cells.where(F.col("statement").isin(*statements)).groupBy("symbol", "period_end").agg(*columns)
+
+
+def trailing_year(quarters: DataFrame, values: list[str]) -> DataFrame:
+    """Each quarter's ``values`` added to those of the three calendar quarters before it.
+
+    ``quarters`` has one row per symbol and ``period_end``.  A sum is null when
+    any of its four values is; no other quarter stands in.
+    """
+    back = [3, 6, 9]
+    month_end = F.last_day("period_end")
+    earlier = (quarters.where(F.col("period_end") == month_end)
+               .select("symbol", F.explode(F.array(*map(F.lit, back))).alias("months"), "period_end", *values)
+               .withColumn("quarter", F.last_day(F.add_months("period_end", F.col("months"))))
+               .groupBy("symbol", "quarter")
+               .agg(*[F.max(F.when(F.col("months") == m, F.col(v))).alias(f"{v}_{m}") for v in values for m in back]))
+    joined = quarters.withColumn("quarter", month_end).join(earlier, ["symbol", "quarter"], "left")
+    return joined.select("symbol", "period_end", *[
+        (F.col(v) + F.col(f"{v}_3") + F.col(f"{v}_6") + F.col(f"{v}_9")).alias(v) for v in values])
+
+
 def item_columns(wide: DataFrame) -> list[str]:
     return [c for c in wide.columns if c not in ("index", "ticker", "statement")]
 
@@ -135,7 +165,8 @@ def unpivot_wide_statements(wide_by_statement: dict[str, DataFrame]) -> DataFram
     parts = [p for st, df in wide_by_statement.items()
              if (p := unpivot_wide(df, st)) is not None]
     if not parts:
-        raise ValueError("no item columns to unpivot")
+        return next(iter(wide_by_statement.values())).select(
+            F.lit("").alias("statement"), "ticker", "index", F.lit("").alias("name"), F.lit(0.0).alias("value")).limit(0)
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stockyard.plans import fundamentals as PF
+from stockyard.plans import gold as PG
 from stockyard.plans import history as PH
 from stockyard.plans import quality as PQ
 from stockyard.plans import statements as PS
@@ -44,6 +45,7 @@ CASES = {
     "fill_history_from_trades": (PH.fill_history_from_trades, PH.FILL_HISTORY_FROM_TRADES_SQL),
     "low_price_periods": (PH.low_price_periods, PH.LOW_PRICE_PERIODS_SQL),
     "backtest_low_price_screen": (PH.backtest_low_price_screen, PH.BACKTEST_LOW_PRICE_SCREEN_SQL),
+    "trailing_year_results": (PG.trailing_year_results, PG.TRAILING_YEAR_RESULTS_SQL),
     "latest_profile_per_symbol": (PF.latest_profile_per_symbol, PF.LATEST_PROFILE_PER_SYMBOL_SQL),
     "profiles_for_history_symbols": (PF.profiles_for_history_symbols,
                                      PF.PROFILES_FOR_HISTORY_SYMBOLS_SQL),
