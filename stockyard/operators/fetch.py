@@ -1,14 +1,14 @@
 """Per-key calls to a provider, made on executors within a call budget.
 
-The reference way to enrich symbols from a remote provider is a loop on one
-machine.  Here the keys are a DataFrame: they are spread over ``partitions``
-tasks and each task calls the caller's function for its keys through
-``mapInPandas``, pacing itself to its share of the budget (``max_calls`` per
-``per_seconds``).  A call that raises yields one row carrying the error text;
-:func:`split_failures` then applies a failure policy.
+Enriching symbols from a remote provider is usually a loop on one machine.
+Here the keys are a DataFrame: they are spread over tasks, and each task calls
+the caller's function for its keys.  A call that raises yields one row carrying
+the error text; :func:`split_failures` then applies a failure policy.
 
-Task retries repeat calls, so land the fetched rows once (for example with
-:func:`fetch_into`) before reading them more than once.
+:func:`fetch_into` keeps a ledger: every call with its time, and what it gave.
+Batches and restarts read it, so together they stay within one budget, and a
+key is not asked for again, even if the provider had nothing for it.  A task
+that is lost after calling, before its batch has landed, calls again.
 
 The function runs in Python workers on the executors, so its module must be
 importable there (installed, or shipped with ``spark.submit.pyFiles``), or be
@@ -17,6 +17,7 @@ registered with ``pyspark.cloudpickle.register_pickle_by_value``.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Iterable, Iterator
 
@@ -25,51 +26,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockyard.functions.columns import ts_literal
+
 POLICIES = ("fail", "null", "skip")
 
 
-def fetched_schema(schema: T.StructType, key: str = "symbol") -> T.StructType:
-    return T.StructType([T.StructField(key, T.StringType())] + list(schema.fields)
-                        + [T.StructField("error", T.StringType())])
+def ledger_schema(schema: T.StructType, key: str = "symbol") -> T.StructType:
+    """One row per call: the key, when it was called, an error or null, and the rows that came back."""
+    return T.StructType([
+        T.StructField(key, T.StringType()), T.StructField("called_at", T.TimestampNTZType()),
+        T.StructField("error", T.StringType()), T.StructField("answer", T.ArrayType(schema))])
 
 
-def fetch_by_key(keys: DataFrame, fn: Callable[[str], Iterable[dict]], schema: T.StructType,
-                 key: str = "symbol", partitions: int = 8, max_calls: int | None = None,
-                 per_seconds: float = 60.0, clock: Callable[[], float] = time.monotonic,
-                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Call ``fn(key)`` once per distinct key on executors; rows carry key, fields, error.
+def call_by_key(keys: DataFrame, fn: Callable[..., Iterable[dict]], schema: T.StructType, key: str = "symbol",
+                partitions: int = 8, clock: Callable[[], float] = time.time) -> DataFrame:
+    """Call ``fn(key)`` for each row of ``keys`` and return a ledger row for each call.
 
-    ``fn`` returns zero or more dicts with the fields of ``schema``.  Each of
-    the ``partitions`` tasks may make ``max_calls // partitions`` calls per
-    ``per_seconds`` window, so the whole job stays within the budget.
+    Other columns of ``keys`` are passed to ``fn`` by name.
     """
-    if max_calls is not None and partitions > max_calls:
-        raise ValueError("partitions must not exceed max_calls, or the budget is overrun")
-    share = None if max_calls is None else max_calls // partitions
-    fields = [f.name for f in schema.fields]
-    out_schema = fetched_schema(schema, key)
-    columns = out_schema.fieldNames()
+    fields = schema.fieldNames()
 
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        window_start, calls = clock(), 0
         for batch in batches:
-            out = []
-            for value in batch[key]:
-                if share is not None and calls >= share:
-                    elapsed = clock() - window_start
-                    if elapsed < per_seconds:
-                        sleep(per_seconds - elapsed)
-                    window_start, calls = clock(), 0
-                calls += 1
+            calls = []
+            for inputs in batch.to_dict("records"):
+                value, called_at = inputs.pop(key), clock()
                 try:
-                    for row in fn(value):
-                        out.append([value, *[row.get(f) for f in fields], None])
-                except Exception as error:  # the provider's failure becomes an error row
-                    out.append([value, *[None] * len(fields), f"{type(error).__name__}: {error}"])
-            yield pd.DataFrame(out, columns=columns)
+                    answer, error = [{f: row.get(f) for f in fields} for row in fn(value, **inputs)], None
+                except Exception as failure:  # the provider's failure becomes an error row
+                    answer, error = [], f"{type(failure).__name__}: {failure}"
+                calls.append((value, pd.Timestamp(int(called_at * 1e6), unit="us"), error, answer))
+            yield pd.DataFrame(calls, columns=[key, "called_at", "error", "answer"])
+
+    return keys.repartition(partitions, key).mapInPandas(call_partition, ledger_schema(schema, key))
+
+
+def fetched_rows(calls: DataFrame, key: str = "symbol") -> DataFrame:
+    """The rows that came back (key, fields, error); a failed call gives one row with its error."""
+    failed = F.array(F.lit(None).cast(calls.schema["answer"].dataType.elementType))
+    rows = F.when(F.col("error").isNotNull(), failed).otherwise(F.col("answer"))
+    return calls.select(key, F.explode(rows).alias("row"), "error").select(key, "row.*", "error")
+
+
+def distinct_keys(keys: DataFrame, key: str) -> DataFrame:
+    return keys.withColumn(key, F.col(key).cast("string")).where(F.col(key).isNotNull()).dropDuplicates([key])
 
-    distinct = keys.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull()).distinct()
-    return distinct.repartition(partitions, key).mapInPandas(call_partition, out_schema)
+
+def fetch_by_key(keys: DataFrame, fn: Callable[..., Iterable[dict]], schema: T.StructType,
+                 key: str = "symbol", partitions: int = 8) -> DataFrame:
+    """Call ``fn(key)`` once per distinct key, without a budget or a ledger; rows carry key, fields, error.
+
+    ``fn`` returns zero or more dicts with the fields of ``schema``.  Reading
+    the result twice calls twice: land it, or use :func:`fetch_into`.
+    """
+    return fetched_rows(call_by_key(distinct_keys(keys, key), fn, schema, key, partitions), key)
 
 
 def split_failures(fetched: DataFrame, on_error: str = "skip",
@@ -94,38 +104,46 @@ def split_failures(fetched: DataFrame, on_error: str = "skip",
     return rows, errors
 
 
-def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+def read_ledger(spark: SparkSession, path: str, schema: T.StructType, key: str = "symbol") -> DataFrame:
+    """Every call made so far; none where nothing has landed yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], ledger_schema(schema, key))
+    return spark.read.schema(ledger_schema(schema, key)).parquet(path)
+
+
+def free_calls(ledger: DataFrame, max_calls: int, per_seconds: float, now: float) -> tuple[int, float]:
+    """How many calls may be made now, and how long to wait for the next one to come free."""
+    since = dt.datetime.fromtimestamp(now - per_seconds, dt.UTC).replace(tzinfo=None)
+    recent = ledger.where(F.col("called_at") > ts_literal(since.isoformat(sep=" ")))
+    calls, oldest = recent.agg(F.count("*"), F.min("called_at")).first()
+    wait = oldest.replace(tzinfo=dt.UTC).timestamp() + per_seconds - now if calls else 0
+    return max_calls - calls, wait
 
 
-def fetch_into(keys: DataFrame, fn: Callable[[str], Iterable[dict]], schema: T.StructType,
-               path: str, key: str = "symbol", batches: int = 4, partitions: int = 8,
-               max_calls: int | None = None, per_seconds: float = 60.0,
-               stop_after: int | None = None, **pacing) -> DataFrame:
-    """Fetch keys not yet landed at ``path`` and append them, one key batch at a time.
+def fetch_into(keys: DataFrame, fn: Callable[..., Iterable[dict]], schema: T.StructType, path: str,
+               key: str = "symbol", partitions: int = 8, max_calls: int = 200, per_seconds: float = 60.0,
+               stop_after: int | None = None, clock: Callable[[], float] = time.time,
+               sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Call ``fn`` for the keys that the ledger at ``path`` lacks, at most ``max_calls`` per ``per_seconds``.
 
-    Keys are split into ``batches`` by hash; each batch is one Spark job that
-    appends its rows atomically.  A stopped run leaves whole batches landed,
-    and running again calls only the keys that are not landed yet.
+    A batch is as large as the calls of the last ``per_seconds`` leave room
+    for, and lands as a whole, so any number of tasks, batches and restarts
+    stay within the budget together.  Machines' clocks must agree, or the
+    budget leave room for their difference.  Returns all rows fetched so far.
     ``stop_after`` ends the run after that many batches (a planned stop).
     """
     spark = keys.sparkSession
-    out_schema = fetched_schema(schema, key)
-    wanted = keys.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull())
-    done = 0
-    for batch in range(batches):
-        todo = wanted.where(F.pmod(F.hash(F.col(key)), F.lit(batches)) == batch)
-        landed = _landed(spark, path, out_schema)
-        if landed is not None:
-            todo = todo.join(landed.select(key), key, "left_anti")
-        if todo.limit(1).count() == 0:
-            continue
-        if stop_after is not None and done >= stop_after:
+    wanted, batches = distinct_keys(keys, key), 0
+    while stop_after is None or batches < stop_after:
+        ledger = read_ledger(spark, path, schema, key)
+        todo = wanted.join(ledger.select(key), key, "left_anti")
+        if not todo.limit(1).count():
             break
-        fetched = fetch_by_key(todo, fn, schema, key, partitions, max_calls, per_seconds, **pacing)
-        fetched.write.mode("append").parquet(path)
-        done += 1
-    return spark.read.schema(out_schema).parquet(path)
+        free, wait = free_calls(ledger, max_calls, per_seconds, clock())
+        if free > 0:
+            call_by_key(todo.limit(free), fn, schema, key, partitions, clock).write.mode("append").parquet(path)
+            batches += 1
+        else:
+            sleep(max(wait, 0.001))
+    return fetched_rows(read_ledger(spark, path, schema, key), key)

@@ -67,9 +67,15 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def prices_to_double(df: DataFrame, columns) -> DataFrame:
-    """Cast price columns to DOUBLE; other columns (such as volume) are left alone."""
-    return df.withColumns({c: F.col(quote(c)).cast("double") for c in columns})
+def prices_to_double(df: DataFrame, columns, unreadable: str = "fail") -> DataFrame:
+    """Cast price columns to DOUBLE; other columns (such as volume) are left alone.
+
+    Text that is no number fails the job, or becomes null with ``unreadable="null"``.
+    """
+    if unreadable not in ("fail", "null"):
+        raise ValueError("unreadable must be 'fail' or 'null'")
+    return df.withColumns({c: F.col(quote(c)).cast("double") if unreadable == "fail" else F.col(quote(c)).try_cast("double")
+                           for c in columns})
 
 
 def to_trading_date(df: DataFrame, column: str, tz: str = NEW_YORK) -> DataFrame:

@@ -15,8 +15,9 @@ from stockyard.plans.landing import Landing
 from stockyard.plans.stage_log import StageRecord, append_record
 from stockyard.plans.universe import TICKER_INFO_CTES
 from stockyard.session import checkpoint_root
+from stockyard.sources.bar_files import read_records, typed_bars
 from stockyard.sources.landed import bar_rows
-from stockyard.sources.tables import (WriteResult, overwrite_table, read_partitions, read_table, replace_partitions,
+from stockyard.sources.tables import (WriteResult, overwrite_split, overwrite_table, read_partitions, read_table, replace_partitions,
                                       stored_partitions, upsert)
 
 DATABASE = "bronze"
@@ -108,6 +109,17 @@ def fill_history_from_trades(spark: SparkSession, base_dir: str, database: str =
     return spark.table(name)
 
 
+def import_bar_files(spark: SparkSession, batches: list[str], database: str = DATABASE) -> DataFrame:
+    """Load delivered text files, a folder per batch, into ``imported_bars`` and return it.
+
+    Unreadable records go to ``imported_bars_rejects`` with their text and what is wrong with them.
+    """
+    bars = typed_bars(read_records(spark, batches)).withColumn("outcome", F.expr("if(unreadable is null, 'bar', 'reject')"))
+    overwrite_split(bars, "outcome", {f"{database}.imported_bars": ("bar", schemas.STOCK_HISTORY.fieldNames()),
+                                      f"{database}.imported_bars_rejects": ("reject", ["record", "unreadable"])})
+    return spark.table(f"{database}.imported_bars")
+
+
 def low_price_periods(spark: SparkSession, base_dir: str, below: float = 5) -> DataFrame:
     """The periods in which each stock, whatever its price today, closed below ``below``."""
     return S.low_price_periods(bars_since(spark, base_dir), below)

@@ -83,35 +83,38 @@ def test_fetch_policies(keys):
         rows.collect()
 
 
-def test_fetch_paces_within_budget(keys, spark):
-    class Clock:
-        now = 0.0
-        sleeps = []
-
-    def clock():
-        return Clock.now
-
-    def sleep(seconds):
-        Clock.sleeps.append(seconds)
-        Clock.now += seconds
-
-    many = spark.range(9).select(F.concat(F.lit("S"), F.col("id").cast("string")).alias("symbol"))
-    fetched = FE.fetch_by_key(many, provider, SCHEMA, partitions=1, max_calls=4, per_seconds=60,
-                              clock=clock, sleep=sleep)
-    assert fetched.count() == 9
-    with pytest.raises(ValueError):
-        FE.fetch_by_key(many, provider, SCHEMA, partitions=8, max_calls=4)
-
-
-def test_fetch_resumes_only_missing_keys(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "fetch_resume")
-    many = spark.range(40).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("symbol"))
-    first = FE.fetch_into(many, provider, SCHEMA, path, batches=4, partitions=2, stop_after=1)
-    landed_first = first.count()
-    assert 0 < landed_first < 40
-    final = FE.fetch_into(many, provider, SCHEMA, path, batches=4, partitions=2)
-    assert final.count() == 40
-    assert final.select("symbol").distinct().count() == 40
+class MadeUpClock:
+    """Time that passes only when someone sleeps; tasks see it as it was when their batch began."""
+
+    def __init__(self):
+        self.now = 1_700_000_000.0
+
+    def __call__(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds
+
+
+def test_all_batches_and_restarts_share_one_budget(spark, scratch_dir):
+    path, clock = os.path.join(scratch_dir, "fetch_ledger"), MadeUpClock()
+    many = spark.range(25).select(F.concat(F.lit("S"), F.col("id").cast("string")).alias("symbol"), F.col("id").alias("size"))
+
+    def only_even(symbol, size):
+        """Made-up provider: it has nothing for odd numbers."""
+        return [{"value": size}] if size % 2 == 0 else []
+
+    budget = {"partitions": 3, "max_calls": 4, "per_seconds": 60, "clock": clock, "sleep": clock.sleep}
+    stopped = FE.fetch_into(many, only_even, SCHEMA, path, stop_after=2, **budget)
+    assert stopped.count() <= 8
+    clock.sleep(1)
+    rows = FE.fetch_into(many, only_even, SCHEMA, path, **budget).collect()
+    FE.fetch_into(many, only_even, SCHEMA, path, **budget)
+    assert sorted(row["value"] for row in rows) == list(range(0, 25, 2))
+    calls = FE.read_ledger(spark, path, SCHEMA).collect()
+    assert sorted(call["symbol"] for call in calls) == sorted(f"S{i}" for i in range(25))  # each once, answered or not
+    times = sorted(call["called_at"] for call in calls)
+    assert all((later - earlier).total_seconds() >= 60 for earlier, later in zip(times, times[4:]))
 
 
 def test_history_merge_is_idempotent(spark):
