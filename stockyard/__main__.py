@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from stockyard.plans import fundamentals, history, quality, stages, statements, streams, universe
+from stockyard.plans import fundamentals, gold, history, quality, stages, statements, streams, universe
 from stockyard.session import build_session
 
-JOB_MODULES = (universe, history, fundamentals, statements, quality, streams, stages)
+JOB_MODULES = (universe, history, fundamentals, statements, gold, quality, streams, stages)
 
 
 def find_job(name: str):

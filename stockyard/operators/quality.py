@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import joined_rules
+from stockyard.functions.columns import joined_rules, qcol
 from stockyard.operators.bars import BAR_FIELDS, daily_bars, latest_fetch_bars
+from stockyard.operators.shaping import union_batches
 from stockyard.sources.landed import bar_rows
 
 MAX_TRADE_SIZE = 1_000_000_000
@@ -126,3 +127,16 @@ def reconcile_bars_with_trades(bar_pages: DataFrame, trades: DataFrame) -> DataF
                          & (F.col("landed_volume") == F.col("trades_volume")), F.lit(False))
     return both.select("symbol", "t", "landed_close", "trades_close", "landed_volume",
                        "trades_volume", matches.alias("matches"))
+
+
+def column_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each column of some tables: table_name, column_name, type, the table's rows and the column's filled values."""
+    reports = []
+    for name, table in tables.items():
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.count(qcol(c)) for c in table.columns]).alias("filled"))
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString().upper()).alias("type"))
+                            for f in table.schema.fields])
+        entries = F.explode(F.arrays_zip(columns.alias("column"), F.col("filled")))
+        reports.append(counts.select("rows", entries.alias("entry")).select(
+            F.lit(name).alias("table_name"), "entry.column.column_name", "entry.column.type", "rows", "entry.filled"))
+    return union_batches(reports)

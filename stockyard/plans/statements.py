@@ -130,8 +130,9 @@ def load_quarterly_financials(spark: SparkSession, base_dir: str, database: str
 
 
 def wide_history_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The three wide tables of history symbols, computed (not written)."""
-    return wide_statements(history_cells(spark, base_dir))
+    """The three wide tables of history symbols, computed (not written) from one read of the landings."""
+    checkpoint_root(spark)
+    return wide_statements(history_cells(spark, base_dir).checkpoint())
 
 
 def union_aligned_statements(spark: SparkSession, base_dir: str) -> DataFrame:

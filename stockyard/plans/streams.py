@@ -20,6 +20,7 @@ from stockyard.operators import bars as B
 from stockyard.operators import universe as U
 from stockyard.session import checkpoint_root
 from stockyard.streaming import bars as SB
+from stockyard.streaming import crossings as SC
 from stockyard.streaming import trades as ST
 
 
@@ -66,6 +67,13 @@ def stream_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.read_daily_bars(spark, f"{root}/sink")
 
 
+def stream_price_crossings(spark: SparkSession, base_dir: str, bound: float = 5) -> DataFrame:
+    """Trades at which a stock's price falls below ``bound`` or returns, late trades in their place."""
+    root = scratch_path(spark, "stream_price_crossings")
+    _drain(SC.start_price_crossings(_stream(spark, base_dir), f"{root}/sink", f"{root}/state", bound, once=True))
+    return SC.read_price_crossings(spark, f"{root}/sink", bound)
+
+
 def stream_trade_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine side of the streamed clean/quarantine split."""
     root = scratch_path(spark, "stream_trade_quarantine")
@@ -92,3 +100,14 @@ STREAM_DAILY_BARS_SQL = DAILY_BARS_FROM_TRADES_SQL
 STREAM_TRADE_QUARANTINE_SQL = TRADE_QUALITY_CHECK_SQL
 STREAM_TICKER_INFO_REFRESH_SQL = TICKER_INFO_SQL
 STREAM_STOCK_HISTORY_SQL = STOCK_HISTORY_SQL
+STREAM_PRICE_CROSSINGS_SQL = """
+WITH priced AS (
+    SELECT * FROM trades WHERE price IS NOT NULL AND NOT isnan(price)
+    QUALIFY row_number() OVER (PARTITION BY trade_id) = 1
+),
+ordered AS (
+    SELECT trade_id, symbol, ts, price, lag(price) OVER (PARTITION BY symbol ORDER BY ts, trade_id) AS previous_price
+    FROM priced
+)
+SELECT *, CASE WHEN price < 5 THEN 'down' ELSE 'up' END AS direction
+FROM ordered WHERE (price < 5) != (previous_price < 5)"""

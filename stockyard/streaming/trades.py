@@ -7,7 +7,9 @@ dates, so it needs no state and drops nothing that is new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,9 @@ from stockyard.operators.quality import trade_rules
 from stockyard.operators.universe import trade_order
 from stockyard.session import checkpoint_root
 from stockyard.streaming.changelog import DELETED, batch_writer, current_rows
+from stockyard.streaming.folds import DATE, fold_batches, read_stored
+
+FILE_ROWS = 2_000_000
 
 LATEST_PRICE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -55,44 +60,66 @@ TICKER_INFO_CHANGES = T.StructType(schemas.TICKER_INFO.fields + [
     T.StructField(DELETED, T.BooleanType())])
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _land_new_trades(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+def stored_date() -> Column:
+    """The date under which a trade is stored."""
+    return F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+
+
+def by_date(trades: DataFrame, counts: dict[dt.date, int]) -> DataFrame:
+    """``trades`` with each date's rows brought together, in as many parts as its size asks for.
+
+    The number of files then follows the data, not the number of tasks.  This
+    is done by hand, as streams run without adaptive execution.
+    """
+    large = {date: rows // FILE_ROWS + 1 for date, rows in counts.items() if rows > FILE_ROWS}
+    parts = F.lit(1)
+    for date, number in large.items():
+        parts = F.when(F.col(DATE) == F.lit(date), number).otherwise(parts)
+    return trades.repartition(DATE, F.pmod(F.xxhash64("trade_id"), parts))
+
+
+def land_new_trades(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
     """Write the batch's trades that no earlier batch landed, and read them back.
 
     Copies of a trade share its time, so only the stored trades of the dates in
     the batch are looked at, however late a copy comes.  The batch's own earlier
-    output is left out and replaced, which makes a replay safe.
+    output is left out and replaced, which makes a replay safe.  A date's trades
+    are brought together before the write (:func:`by_date`).
     """
     spark = batch.sparkSession
-    day = F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
-    fresh = batch.withColumn("trade_date", day).dropDuplicates(["trade_date", "trade_id"])
+    fresh = batch.withColumn(DATE, stored_date()).dropDuplicates([DATE, "trade_id"])
+    counts = {row[0]: row[1] for row in batch.groupBy(stored_date()).count().collect()}
     if batch_id > 0:
-        dates = [row[0] for row in batch.select(day).distinct().collect()]
-        stored = (spark.read.schema("trade_id long, batch long, trade_date date").parquet(sink)
-                  .where((F.col("batch") < batch_id) & F.col("trade_date").isin(dates)))
-        fresh = fresh.join(stored.select("trade_date", "trade_id"), ["trade_date", "trade_id"], "left_anti")
+        stored = read_stored(spark, sink, schemas.TRADES, batch_id, {str(date) for date in counts})
+        fresh = fresh.join(stored.select(stored_date().alias(DATE), "trade_id"), [DATE, "trade_id"], "left_anti")
     folder = f"{sink}/batch={batch_id}"
-    fresh.write.mode("overwrite").partitionBy("trade_date").parquet(folder)
+    by_date(fresh, counts).write.mode("overwrite").partitionBy(DATE).parquet(folder)
     return spark.read.schema(schemas.TRADES).parquet(folder).select(*schemas.TRADES.fieldNames())
 
 
 def start_dedup_trades(trades: DataFrame, sink: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Land each distinct trade once, in folders by micro-batch and trade date."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        _land_new_trades(batch, batch_id, sink)
+        land_new_trades(batch, batch_id, sink)
 
-    return _start(trades.writeStream.foreachBatch(land), checkpoint, once)
+    return start_query(trades.writeStream.foreachBatch(land), checkpoint, once)
 
 
 def read_trades(spark: SparkSession, sink: str) -> DataFrame:
     """The distinct trades landed so far."""
-    return spark.read.schema(schemas.TRADES).parquet(sink).select(*schemas.TRADES.fieldNames())
+    return read_stored(spark, sink, schemas.TRADES)
+
+
+def fold_trades(spark: SparkSession, sink: str) -> str | None:
+    """Fold the small files of landed trades into few, while readers and the stream go on."""
+    return fold_batches(spark, sink, schemas.TRADES, stored_date())
 
 
 def latest_prices(trades: DataFrame) -> DataFrame:
@@ -110,7 +137,7 @@ def start_latest_prices(trades: DataFrame, sink: str, checkpoint: str,
     """Keep each symbol's latest trade price current in an upsert-by-symbol table."""
     writer = (latest_prices(trades).writeStream.outputMode("update")
               .foreachBatch(batch_writer(sink)))
-    return _start(writer, checkpoint, once)
+    return start_query(writer, checkpoint, once)
 
 
 def daily_bar_parts(trades: DataFrame, tz: str = NEW_YORK) -> DataFrame:
@@ -140,10 +167,10 @@ def start_daily_bars(trades: DataFrame, sink: str, checkpoint: str,
                      once: bool = False) -> StreamingQuery:
     """Keep daily bars current: each batch adds partial bars of the trades it is first to land."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        new = _land_new_trades(batch, batch_id, f"{sink}/trades")
+        new = land_new_trades(batch, batch_id, f"{sink}/trades")
         daily_bar_parts(new).write.mode("overwrite").parquet(f"{sink}/parts/batch={batch_id}")
 
-    return _start(trades.writeStream.foreachBatch(land), checkpoint, once)
+    return start_query(trades.writeStream.foreachBatch(land), checkpoint, once)
 
 
 def start_trade_quarantine(trades: DataFrame, clean_sink: str, quarantine_sink: str,
@@ -164,7 +191,7 @@ def start_trade_quarantine(trades: DataFrame, clean_sink: str, quarantine_sink:
         finally:
             checked.unpersist()
 
-    return _start(trades.writeStream.foreachBatch(split), checkpoint, once)
+    return start_query(trades.writeStream.foreachBatch(split), checkpoint, once)
 
 
 def start_ticker_info_refresh(trades: DataFrame, assets: DataFrame, sink: str, checkpoint: str,
@@ -187,7 +214,7 @@ def start_ticker_info_refresh(trades: DataFrame, assets: DataFrame, sink: str, c
                              F.col("price").isNull().alias(DELETED)), batch_id)
 
     query = latest_prices(U.trades_of(trades, eligible)).writeStream.outputMode("update").foreachBatch(refresh)
-    return _start(query, checkpoint, once)
+    return start_query(query, checkpoint, once)
 
 
 def read_latest_prices(spark: SparkSession, sink: str) -> DataFrame:

@@ -68,6 +68,7 @@ CASES = {
     "stream_daily_bars": (PT.stream_daily_bars, PT.STREAM_DAILY_BARS_SQL),
     "stream_trade_quarantine": (PT.stream_trade_quarantine, PT.STREAM_TRADE_QUARANTINE_SQL),
     "stream_ticker_info_refresh": (PT.stream_ticker_info_refresh, PT.STREAM_TICKER_INFO_REFRESH_SQL),
+    "stream_price_crossings": (PT.stream_price_crossings, PT.STREAM_PRICE_CROSSINGS_SQL),
     "stream_stock_history": (PT.stream_stock_history, PT.STREAM_STOCK_HISTORY_SQL),
 }
 
