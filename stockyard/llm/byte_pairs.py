@@ -23,6 +23,7 @@ from stockyard.llm.blocks import with_columns
 #: How the public 50k-token byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TASK_BYTES = 8 << 20
+LOOK_UP_PLACES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,12 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
     """Token ids of all pieces in a row, and where each piece's ids start (and the last ends)."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     bounds = np.cumsum([0, *map(len, pieces)])
-    token = vocabulary.bytes_to_ids[data]
-    after, before = np.arange(1, data.size + 1), np.arange(-1, data.size - 1)
+    token = vocabulary.bytes_to_ids.astype(np.int32)[data]
+    after, before = np.arange(1, data.size + 1, dtype=np.int32), np.arange(-1, data.size - 1, dtype=np.int32)
     after[bounds[1:] - 1] = -1
     before[bounds[:-1]] = -1
-    piece = np.repeat(np.arange(len(pieces)), np.diff(bounds))
-    merge = np.full(data.size, -1)
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(bounds))
+    merge = np.full(data.size, -1, np.int32)
     places: dict[int, list[np.ndarray]] = defaultdict(list)
     ranks: list[int] = []
 
@@ -90,7 +91,8 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
                 heapq.heappush(ranks, rank)
             places[rank].append(part)
 
-    look_up(np.arange(data.size))
+    for start in range(0, data.size, LOOK_UP_PLACES):
+        look_up(np.arange(start, min(start + LOOK_UP_PLACES, data.size), dtype=np.int32))
     while ranks:
         rank = heapq.heappop(ranks)
         found = places.pop(rank)
@@ -134,9 +136,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         number: dict[str, int] = defaultdict(lambda: len(number))
-        in_text = [np.fromiter(map(number.__getitem__, find(text)), np.int64) if text else np.zeros(0, np.int64)
-                   for text in texts.cast(pa.large_string()).to_pylist()]
-        ids, bounds = encode_pieces([piece.encode() for piece in number], shared.value)
+        in_text = [np.fromiter(map(number.__getitem__, find(text.as_py() or "")), np.int32) for text in texts]
+        distinct = [piece.encode() for piece in number]
+        number.clear()
+        ids, bounds = encode_pieces(distinct, shared.value)
         pieces, lengths = np.concatenate(in_text), np.diff(bounds)
         values = slices(ids.astype(np.int32), bounds[pieces], lengths[pieces])
         counts = [int(lengths[part].sum()) for part in in_text]

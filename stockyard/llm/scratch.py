@@ -2,22 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.session import scratch_path
 
+#: Folders that :func:`only_result` removes once its result is written.
+passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def hadoop_folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
 def saved(df: DataFrame, purpose: str, *by: str) -> DataFrame:
-    """``df`` written once and read back, so that later steps don't compute it again.  Rows that differ in the columns ``by`` lie in different files.
+    """``df`` written once and read back, so that later steps don't compute it again.
 
-    The table lies in the folder that ``spark.checkpoint.dir`` names, which
-    every executor reaches, so it outlives lost executors.  The session removes
-    it when it ends.
+    Rows that differ in the columns ``by`` lie in different files.  The table lies
+    in the folder that ``spark.checkpoint.dir`` names, which every executor
+    reaches, so it outlives lost executors.  The session removes it when it ends,
+    or :func:`only_result` before that.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.partitionBy(*by).parquet(path)
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(conf).deleteOnExit(folder)
+    folder, files = hadoop_folder(spark, path)
+    files.deleteOnExit(folder)
+    if passing.get() is not None:
+        passing.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def only_result(spark: SparkSession, make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The saved result of ``make``; tables that it saved on the way are removed.
+
+    Nothing else may read those tables afterwards.
+    """
+    mine: list[str] = []
+    outer = passing.set(mine)
+    try:
+        result = make()
+        passing.reset(outer)
+        outer = None
+        return saved(result, purpose)
+    finally:
+        if outer is not None:
+            passing.reset(outer)
+        for path in mine:
+            folder, files = hadoop_folder(spark, path)
+            files.delete(folder, True)
+        # Spark removes shuffle files once the plans that wrote them are collected as garbage.
+        spark.sparkContext._jvm.System.gc()

@@ -37,3 +37,15 @@ def test_every_stage_takes_an_empty_table(spark, scratch_dir):
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs.limit(0), folder)
         assert result.count() == 0 and result.columns[:len(docs.columns)] == docs.columns
+
+
+def test_columns_of_any_name_pass_through_every_stage(spark, scratch_dir):
+    names = ["document", "rest", "changed_id", "copy_id", "a.b", "kept", "decoded", "n_words", "text_"]
+    folder = os.path.join(scratch_dir, "corpus")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 65")
+    docs = docs.selectExpr("*", *[f"concat('{name} ', doc_id) `{name}`" for name in names if name != "kept"])
+    for _, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        rows = result.collect()
+        assert result.columns[:len(docs.columns)] == docs.columns and len(rows) > 55
+        assert all(row["a.b"] == f"a.b {row.doc_id}" and row["decoded"] == f"decoded {row.doc_id}" for row in rows)
