@@ -7,57 +7,78 @@ the shared folder of the cluster, and hands it on.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions.columns import quote
 from stockyard.llm import byte_pairs, decontaminate, near_duplicates, repeats, rules
 from stockyard.llm.blocks import with_columns
 from stockyard.llm.queries import read_rank_file, table
-from stockyard.llm.scratch import saved
+from stockyard.llm.scratch import only_result, saved
+
+
+def in_full(docs: DataFrame, *names: str) -> DataFrame:
+    """``names`` of each row, and the whole row as ``document``, which keeps all its columns apart from a stage's own."""
+    whole = F.struct(*[F.col(quote(c)) for c in docs.columns])
+    return docs.select(*names, whole.alias("document"))
+
+
+def columns_of(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` out of ``document``, some of them changed."""
+    return [changed.get(f.name, F.col("document").getField(f.name)).cast(f.dataType).alias(f.name) for f in docs.schema.fields]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, null and empty texts among them."""
     forest = rules.fit_forest(docs, table(spark, base_dir, "labels"))
-    judged = rules.judge_quality(docs.select("*", F.struct("*").alias("document")), forest)
-    return judged.where("kept").select("document.*")
+    return rules.judge_quality(in_full(docs, "text"), forest).where("kept").select(*columns_of(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document of least id among near duplicates; rows that repeat a kept id stay."""
-    copies = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of least id among near duplicates; rows that repeat a kept id stay.
+
+    Null and empty texts, and rows without an id, resemble nothing and stay.
+    """
+    copies = only_result(spark, lambda: near_duplicates.group_near_duplicates(docs).where("not kept")
+                         .select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
+    return in_full(docs, "doc_id").join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti").select(*columns_of(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus.
 
     Characters of which a part was cut go, too.  ``n_chars`` follows the text,
-    and documents of which nothing is left are dropped.
+    and documents of which nothing is left are dropped.  Null and empty texts
+    have nothing to cut and stay.
     """
     changed = repeats.remove_repeats(docs)
     rest = with_columns(changed, "rest string", lambda kept: [
         pa.array([value.decode(errors="ignore") for value in kept.to_pylist()], pa.string())],
         "kept_bytes", keep=["doc_id"])
-    cut = docs.join(rest.withColumnRenamed("doc_id", "changed_id"), F.col("doc_id").eqNullSafe(F.col("changed_id")), "left")
-    cut = cut.withColumns({"text": F.coalesce("rest", "text"),
-                           "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.char_length("rest"))})
-    return cut.where("rest is null or trim(rest) != ''").select(*(
-        F.col(c).cast(docs.schema[c].dataType) for c in docs.columns))
+    cut = in_full(docs, "doc_id", "text").join(rest.withColumnRenamed("doc_id", "changed_id"),
+                                               F.col("doc_id").eqNullSafe(F.col("changed_id")), "left")
+    length = F.when(F.col("rest").isNull(), F.col("document.n_chars")).otherwise(F.char_length("rest"))
+    return cut.where("rest is null or trim(rest) != ''").select(
+        *columns_of(docs, text=F.coalesce("rest", "text"), n_chars=length))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    found = decontaminate.find_contamination(docs.select("*", F.struct("*").alias("document")),
-                                             table(spark, base_dir, "benchmark"))
-    return found.where("not contaminated").select("document.*")
+    """Drop documents that hold passages of benchmark items; null and empty texts hold none and stay."""
+    found = decontaminate.find_contamination(in_full(docs, "text"), table(spark, base_dir, "benchmark"))
+    return found.where("not contaminated").select(*columns_of(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add ``token_ids``, and keep the text that they decode to."""
+    """Add ``token_ids``, and keep the text that they decode to.
+
+    Null and empty texts have no ids, and are empty afterwards.  A column of
+    the name ``token_ids`` is replaced.
+    """
     vocabulary = read_rank_file()
-    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
+    encoded = byte_pairs.encode_texts(in_full(docs, "text"), vocabulary).drop("text")
+    decoded = byte_pairs.decode_tokens(encoded, vocabulary)
+    kept = docs.select(*[F.col(quote(c)) for c in docs.columns if c.lower() != "token_ids"])
+    return decoded.select(*columns_of(kept, text=F.decode("decoded", "UTF-8")), "token_ids")
 
 
 STAGES = [
@@ -70,7 +91,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents under ``base_dir``."""
+    """All stages over the documents under ``base_dir``; null and empty texts go in the first."""
     docs = table(spark, base_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, base_dir), name.replace(" ", "-"))
