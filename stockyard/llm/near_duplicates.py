@@ -110,6 +110,29 @@ def retained_lists(classes: DataFrame) -> DataFrame:
     return shared.withColumn("company", F.sum("holders").over(Window.partitionBy("rep"))).drop("holders")
 
 
+def held_elsewhere(groups: DataFrame, shingles: Column) -> DataFrame:
+    """``key``, ``a``, ``size_a``, ``label`` and ``holders`` of those ``shingles`` that another group holds, too.
+
+    A set holds a shingle once, so even one that all documents share is a small part of the rows.
+    """
+    of_key = Window.partitionBy("key")
+    return (groups.select("a", "size_a", "label", F.explode(shingles).alias("key"))
+            .withColumns({"holders": F.count("*").over(of_key), "least": F.min("label").over(of_key),
+                          "most": F.max("label").over(of_key)})
+            .where("least < most").drop("least", "most"))
+
+
+def in_company(groups: DataFrame) -> DataFrame:
+    """The ``groups`` rows that may resemble another group: it holds most of their LONG_SKETCH least shingles.
+
+    Similar sets share four fifths of their union, and so about as much of its
+    least shingles.  Three fifths are asked for, which all sets of up to 200
+    shingles have then, and longer ones but for one pair in 10^11.
+    """
+    held = held_elsewhere(groups, F.slice("shingles", 1, LONG_SKETCH)).groupBy("a").agg(F.count("*").alias("held"))
+    return groups.join(held, "a").where(F.col("held") >= 0.6 * F.least("size_a", F.lit(LONG_SKETCH))).drop("held")
+
+
 def rare_lists(groups: DataFrame) -> DataFrame:
     """``key``, ``a``, ``size_a``, ``label``, ``before``, ``left`` and ``leads`` of documents by their rarest shingles.
 
@@ -117,50 +140,34 @@ def rare_lists(groups: DataFrame) -> DataFrame:
     share four fifths of the longer set and eight ninths of the shorter one, so
     the rarest shingle that they share stands among the first fifth of the
     longer set and, as ``leads`` tells, among the first ninth of the shorter
-    one.  ``left`` counts the shingles from this one on, which are all that two
-    sets can share if it is their first.  ``before`` is the list that the
-    document stands in just before this one, or 0.  Of sets that don't fit into
-    LONG_SKETCH least shingles these stand for the whole, and 69 % must be
-    shared (all but about one pair in 50,000 do at a similarity of exactly
-    0.8).  A shingle is as common as the groups that hold it are many; one that
-    a single group holds takes up a place but needs no list.
+    one.  ``left`` counts the shingles from this one on that other groups hold,
+    too, which are all that two sets can share if it is their first.
+    ``before`` is the list that the document stands in just before this one, or
+    0.  Whole sets are looked at, whatever their size.
     """
-    sketch = F.slice("shingles", 1, LONG_SKETCH)
-    values = groups.select("a", "size_a", "label", F.size(sketch).alias("retained"), F.explode(sketch).alias("key"))
-    holders = (values.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("holders"))
-               .where("holders > 1"))
     own = Window.partitionBy("a")
-    alone = F.col("retained") - F.count("*").over(own)
     rarest_first = own.orderBy("holders", "key")
-    place = F.row_number().over(rarest_first)
-    longer_share = F.when(F.col("size_a") <= LONG_SKETCH, 0.8).otherwise(0.69)
-    # Beyond four fifths of a sketch, the longer partner may not fit into one.
-    shorter_share = F.when(F.col("size_a") <= 0.8 * LONG_SKETCH, 8 / 9).otherwise(0.69)
-    return (values.join(holders, "key")
-            .withColumns({"alone": alone, "place": place, "before": F.lag("key", 1, 0).over(rarest_first)})
-            .withColumn("left", F.col("retained") - F.col("alone") - F.col("place") + 1)
-            .where(F.col("left") >= F.ceil(longer_share * F.col("retained") - 0.001))
-            .select("key", "a", "size_a", "label", "before", "left",
-                    (F.col("left") >= F.ceil(shorter_share * F.col("retained") - 0.001)).alias("leads")))
+    return (held_elsewhere(groups, F.col("shingles"))
+            .withColumns({"before": F.lag("key", 1, 0).over(rarest_first),
+                          "left": F.count("*").over(own) - F.row_number().over(rarest_first) + 1})
+            .where("5 * left >= 4 * size_a")
+            .select("key", "a", "size_a", "label", "before", "left", F.expr("9 * left >= 8 * size_a").alias("leads")))
 
 
 def pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of different groups that the lists of ``rare_lists`` allow to be similar.
 
-    Groups meet first, and then their members, the longer set as ``a``.  Two
-    documents that share several lists in a row meet in the first of these.
+    The longer set is ``a``.  Two documents that share several lists in a row
+    meet in the first of these.
     """
     shorter = lists.where("leads").select("key", F.col("label").alias("other"), F.col("a").alias("b"),
                                           F.col("size_a").alias("size_b"), F.col("left").alias("left_b"),
                                           F.col("before").alias("other_before"))
-    apart = (lists.select("key", "before", "label").distinct()
-             .join(shorter.select("key", "other_before", "other").distinct(), "key")
-             .where("label != other and (before != other_before or before = 0)"))
     ordered = (F.col("size_a") > F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
-    near_size = F.col("size_b") * 100 >= F.col("size_a") * percent
-    enough = (F.col("size_a") > LONG_SKETCH) | similar(F.least("left", "left_b"), F.col("size_a"), F.col("size_b"), percent)
-    return (apart.join(lists, ["key", "before", "label"]).join(shorter, ["key", "other_before", "other"])
-            .where(ordered & near_size & enough).select("a", "b").distinct())
+    enough = similar(F.least("left", "left_b"), F.col("size_a"), F.col("size_b"), percent)
+    first = F.expr("before != other_before or before = 0")
+    apart = lists.join(shorter, (lists.key == shorter.key) & (F.col("label") != F.col("other")) & ordered & enough & first)
+    return apart.select("a", "b").distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -222,7 +229,8 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 8
                .withColumn("label", F.coalesce("label", "a")))
     split = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
     still_open = grouped.join(split.select("key"), "key").select("a", "size_a", "label").distinct()
-    open_lists = saved(rare_lists(still_open.join(sets.select(F.col("rep").alias("a"), "shingles"), "a")), "open")
+    near = saved(in_company(still_open.join(sets.select(F.col("rep").alias("a"), "shingles"), "a")), "open")
+    open_lists = saved(rare_lists(near), "rare")
     pairs = pairs_apart(open_lists, percent)
     labels = connected(links.union(saved(confirmed(pairs, sets, percent), "rest")))
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from stockyard.llm.near_duplicates import connected, group_near_duplicates
+from stockyard.llm.near_duplicates import connected, group_near_duplicates, in_company, pairs_apart, rare_lists
 from tests.llm.samples import ODD_TEXTS, documents
 
 
@@ -45,7 +45,7 @@ def edited(draw: random.Random, words: list[str], edits: int) -> str:
 def test_groups_equal_those_of_all_pairs(spark, words_each):
     draw = random.Random(words_each)
     texts: list[str | None] = []
-    for size in (5, 12, 40, 90, 300):
+    for size in (5, 12, 40, 90, 300, 700):
         for _ in range(6):
             base = [f"w{draw.randrange(3000)}" for _ in range(size)]
             texts += [edited(draw, base, draw.randint(0, 1 + size // 12)) for _ in range(draw.randint(1, 9))]
@@ -57,6 +57,23 @@ def test_groups_equal_those_of_all_pairs(spark, words_each):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_no_pair_of_long_sets_is_lost(spark):
+    """Families of sets that share about four fifths, some just below it and some just above."""
+    draw = random.Random(3)
+    sets = []
+    for size in (30, 280, 900):
+        family = [draw.getrandbits(63) for _ in range(size)]
+        for _ in range(12):
+            own = [draw.getrandbits(63) for _ in range(draw.randint(0, size // 8))]
+            sets.append(sorted(draw.sample(family, size - len(own)) + own))
+    rows = [(number, len(keys), number, keys) for number, keys in enumerate(sets)]
+    groups = spark.createDataFrame(rows, "a long, size_a long, label long, shingles array<long>")
+    found = {frozenset(row) for row in pairs_apart(rare_lists(in_company(groups)), 80).collect()}
+    similar = {frozenset((i, j)) for j, b in enumerate(sets) for i, a in enumerate(sets[:j])
+               if 100 * len({*a} & {*b}) >= 80 * len({*a} | {*b})}
+    assert 50 < len(similar) < 198 and similar <= found
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = documents(spark, ["one two three four", "one two three four"])
     docs = docs.union(docs).union(spark.sql("select null, 'one two three four', ''"))
