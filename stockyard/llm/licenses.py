@@ -64,9 +64,20 @@ SENTENCES = {
     "mpl-2-name": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "cc-by-4-name": ["Licensed under CC BY 4.0.",
                      "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa-4-name": ["Licensed under CC BY-SA 4.0."],
-    "cc-by-nc-4-name": ["Licensed under CC BY-NC 4.0."],
+    "cc-by-sa-4-name": ["Licensed under CC BY-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by-nc-4-name": ["Licensed under CC BY-NC 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-sa-4-name": ["Licensed under CC BY-NC-SA 4.0.",
+                           "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                           "International License."],
+    "cc-by-nd-4-name": ["Licensed under CC BY-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "cc0-name": ["Licensed under CC0 1.0."],
+    "unlicense-release": ["This is free and unencumbered software released into the public domain."],
+    "boost-name": ["Distributed under the Boost Software License, Version 1.0."],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial "
+                   "applications, and to alter it and redistribute it freely, subject to the following restrictions:"],
 }
 
 #: Licences (by SPDX identifier) and the sentences that must follow each other to give them.
@@ -93,11 +104,16 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-name"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4-name"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4-name"]),
     ("CC0-1.0", ["cc0-name"]),
+    ("Unlicense", ["unlicense-release"]),
+    ("BSL-1.0", ["boost-name"]),
+    ("Zlib", ["zlib-grant"]),
 ]
 
 #: Every known sentence has one of these words; texts without them need no closer look.
-CUES = "licen|permission|redistribut|free software|later version"
+CUES = "licen|permission|redistribut|free software|later version|unencumbered"
 
 
 def plain_words(sentence: str) -> list[str]:
@@ -129,8 +145,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``sentence_ids`` and ``licenses``, both empty where a text has none.
 
     A rule holds when its sentences follow each other among a text's known
-    sentences; other text may lie between.  A rule whose sentences are part of
-    another rule that holds for the same licence family gives way to it.
+    sentences; other text may lie between.  Where a longer rule holds that begins
+    with the same sentences, the shorter one gives way at that place alone.
     """
     known = F.create_map(*(F.lit(value) for name, sentences in SENTENCES.items() for sentence in sentences
                            for value in (" ".join(plain_words(sentence)), name)))
@@ -138,17 +154,17 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col(text_col).cast("string")
     found = docs.withColumn("sentence_ids", F.when(F.lower(text).rlike(CUES), known_sentences(text, known))
                             .otherwise(none))
-    sequence = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
+    sequence = F.array_join(F.transform("sentence_ids", lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
 
-    def holds(names: list[str]) -> Column:
-        return F.contains(sequence, F.lit(f"|{'|'.join(names)}|"))
+    def pattern(names: list[str]) -> Column:
+        return F.lit("".join(f"<{name}>" for name in names))
 
     licenses = []
     for license_id, names in RULES:
-        longer = [other for _, other in RULES if len(other) > len(names) and other[:len(names)] == names]
-        met = holds(names)
-        for other in longer:
-            met = met & ~holds(other)
-        licenses.append(F.when(met, F.lit(license_id)))
+        rest = sequence
+        for _, other in RULES:
+            if len(other) > len(names) and other[:len(names)] == names:
+                rest = F.replace(rest, pattern(other), F.lit("<>"))
+        licenses.append(F.when(F.contains(rest, pattern(names)), F.lit(license_id)))
     held = F.array_sort(F.array_distinct(F.array_compact(F.array(*licenses))))
     return found.withColumn("licenses", F.when(F.size("sentence_ids") > 0, held).otherwise(none))

@@ -57,6 +57,15 @@ def test_several_licences_each_laid_out_in_its_own_way(spark):
     assert [row.sentence_ids[0] for row in rows] == ["cc-by-4-name", "bsd-intro"]
 
 
+def test_a_longer_licence_hides_a_shorter_one_only_where_it_stands(spark):
+    names = ("bsd-intro", "bsd-source", "bsd-binary", "bsd-endorse")
+    two, three = (" ".join(SENTENCES[name][0] for name in names[:size]) for size in (3, 4))
+    begun, rest = SENTENCES["bsd-intro"][0], " ".join(SENTENCES[name][0] for name in names[1:3])
+    texts = [f"{three} {two}", f"{two} {three}", f"{three} {three}", f"{begun} {three} {rest}"]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [["BSD-2-Clause", "BSD-3-Clause"]] * 2 + [["BSD-3-Clause"]] * 2
+
+
 def test_notices_of_the_affero_and_lesser_licences(spark):
     def notice(what: str, kind: str, mark: str, version: str) -> str:
         return licence_file("A file", (
