@@ -94,8 +94,6 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     ``lang`` is null.
     """
     size = len(model.languages)
-    if not size:
-        return pages.select("page_id", F.lit(None).cast("string").alias("lang"))
     address = F.lower(F.coalesce("url", F.lit("")))
     host = F.regexp_extract(address, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
     declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
@@ -103,6 +101,9 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         "page_id", host.alias("host"), F.substring_index(host, ".", -2).alias("domain"),
         F.substring_index(host, ".", -1).alias("suffix"), declared.alias("declared"),
         visible_text(F.col("html")).alias("text"))
+    if not size:
+        return evidence.selectExpr("page_id", "cast(null as string) lang", "cast(null as double) probability",
+                                   "cast(null as string) text_lang", "declared", "suffix", "host")
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         text, bins = trigram_counts(texts)
@@ -122,14 +123,20 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
     corpus = scored.agg(summed(F.coalesce("by_text", F.array()), size)).first()[0]
-    corpus = np.array([n or 0.0 for n in corpus]) + 1.0
-    overall = F.array(*map(F.lit, (corpus / corpus.sum()).tolist()))
+
+    def without_own(counts: Column) -> Column:
+        """What other pages add to ``counts``: a page's own text is no evidence from outside."""
+        return F.zip_with(counts, "by_text", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+
+    rest = F.transform(without_own(F.array(*(F.lit(n or 0.0) for n in corpus))), lambda n: n + 1.0)
 
     # A common host or declaration may mark a large share of all pages, so both sides are dealt over salts.
     salted = scored.withColumn("salt", F.pmod(F.xxhash64("page_id", "host"), F.lit(SALTS)).cast("int"))
     for key in ("host", "domain", "suffix", "declared"):
         counts = by(key).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = salted.join(counts, [key, "salt"])
+        salted = salted.join(counts, [key, "salt"]).withColumn(f"{key}_pages", without_own(F.col(f"{key}_pages")))
+    salted = salted.withColumn("overall", F.transform(rest, lambda n: n / total(rest)))
+    overall = F.col("overall")
 
     def leaning(own: Column, parent: Column) -> Column:
         """Shares of languages under a key, drawn towards those of its parent."""
@@ -140,11 +147,10 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         share = leaning(F.col(f"{key}_pages"), overall)
         return F.zip_with(F.when(F.col(key) == "", overall).otherwise(share), overall, lambda s, p: s / p)
 
-    others = F.zip_with("host_pages", "by_text", lambda n, own: F.greatest(n - own, F.lit(0.0)))
     product = F.col("by_text")
     steps = salted.withColumn("prior", leaning(F.col("domain_pages"), overall))
     steps = steps.withColumn("prior", F.when(F.col("host") == "", overall)
-                             .otherwise(leaning(others, F.col("prior"))))
+                             .otherwise(leaning(F.col("host_pages"), F.col("prior"))))
     for factor in (F.col("prior"), worth("declared"), worth("suffix")):
         product = F.zip_with(product, factor, lambda a, b: a * b)
     names = F.array(*map(F.lit, model.languages))

@@ -27,9 +27,21 @@ def test_text_decides_when_there_is_enough_and_evidence_when_there_is_none(spark
     assert (lang[200], lang[201], lang[202], lang[203]) == ("de", "en", "en", "en")
 
 
+def test_a_page_is_no_evidence_for_itself(spark):
+    """An address and a markup language that no other page has leave the page's text to speak alone."""
+    mixed = f"{ENGLISH[:9]} {GERMAN[:9]}"
+    pages = [(i, "http://b.example.com/", f"<html lang='en'><p>{ENGLISH}") for i in range(5)]
+    pages += [(10, None, f"<html><p>{mixed}"), (11, "http://www.lonely.zone/", f"<html lang='xx'><p>{mixed}")]
+    found = identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), text_model(spark))
+    rows = {row.page_id: row for row in found.collect()}
+    assert rows[10].lang == rows[11].lang and abs(rows[10].probability - rows[11].probability) < 1e-9
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
-    assert identify_languages(none, text_model(spark)).count() == 0
+    trained = identify_languages(none, text_model(spark))
+    assert trained.count() == 0
     untrained = fit_text_model(spark.createDataFrame([], "lang string, text string"))
     page = spark.createDataFrame([(1, None, "text")], "page_id long, url string, html string")
-    assert identify_languages(page, untrained).first().lang is None
+    found = identify_languages(page, untrained)
+    assert found.first().lang is None and found.dtypes == trained.dtypes
