@@ -27,8 +27,8 @@ TEXT_MAP = "map<string,string>"
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def parse_json(info: str | Column, schema: str) -> Column:
-    """``info`` as ``schema``; null unless the whole text is one valid JSON value.
+def parse_whole(info: str | Column, schema: str) -> Column:
+    """``info`` as a struct whose field ``value`` has type ``schema``; null unless the whole text is one valid JSON value.
 
     The parser stops after the first value, so the text is put into an object
     with another field behind it.  That field is only found when nothing else
@@ -36,7 +36,17 @@ def parse_json(info: str | Column, schema: str) -> Column:
     """
     whole = F.concat(F.lit('{"value":'), col_of(info), F.lit(',"end":1}'))
     parsed = F.from_json(whole, f"struct<value:{schema},end:int>", JSON_OPTIONS)
-    return F.get(F.filter(F.array(parsed), lambda p: p.end == 1), F.lit(0)).getField("value")
+    return F.get(F.filter(F.array(parsed), lambda p: p.end == 1), F.lit(0))
+
+
+def parse_json(info: str | Column, schema: str) -> Column:
+    """``info`` as ``schema``; null unless the whole text is one valid JSON value."""
+    return parse_whole(info, schema).getField("value")
+
+
+def is_object(info: str | Column) -> Column:
+    """Whether a text that is valid JSON holds an object."""
+    return col_of(info).rlike(r"^[ \t\r\n]*\{")
 
 
 _NON_FINITE_QUOTED = r'^"(NaN|Infinity|-Infinity)"$'

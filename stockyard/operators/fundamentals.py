@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard import schemas
-from stockyard.functions.json import (is_present, json_class, kind_map, parse_json, raw_text_map,
+from stockyard.functions.json import (is_object, is_present, json_class, kind_map, parse_whole, raw_text_map,
                                       selected_keys, typed_value, value_kind, value_text)
 
 REQUIRED_KEYS = ("trailingEps", "debtToEquity", "averageVolume")
@@ -159,13 +159,15 @@ def fundamentals(profiles: DataFrame, symbols: DataFrame | None = None,
 
 
 def profile_quarantine(profiles: DataFrame) -> DataFrame:
-    """Responses that are null, invalid JSON, not an object, or an empty object."""
-    whole = parse_json("info", "variant")
-    kind = value_kind(whole)
+    """Responses that are null, invalid JSON, not an object, or an empty object.
+
+    Objects that repeat a key are valid, here as in the fundamentals, where the last value counts.
+    """
+    whole = parse_whole("info", "string")
     reason = (F.when(F.col("info").isNull(), F.lit("null"))
               .when(whole.isNull(), F.lit("invalid_json"))
-              .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-              .when(kind == "OBJECT<>", F.lit("empty")))
+              .when(~is_object("info"), F.lit("not_object"))
+              .when(whole.getField("value") == "{}", F.lit("empty")))
     return (profiles.select("symbol", "fetched_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -178,7 +180,7 @@ def profile_reason(profiles: DataFrame, keys=REQUIRED_KEYS) -> DataFrame:
     """
     parsed = parse_fundamentals(profiles).withColumns({
         "_has": has_keys(F.col("_k"), keys),
-        "_object": kind_map("info").isNotNull()})
+        "_object": parse_whole("info", "string").isNotNull() & is_object("info")})
     typed = typed_fundamentals(parsed, keep=("_has", "_object"))
     return typed.select(
         F.col("ticker").alias("symbol"),

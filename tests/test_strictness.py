@@ -25,6 +25,20 @@ def test_only_whole_valid_objects_give_fundamentals(spark):
     assert {row.symbol for row in Fu.profile_quarantine(profiles).collect()} == {f"S{i}" for i in range(2, len(rows))}
 
 
+def test_objects_that_repeat_a_key_are_valid_everywhere(spark):
+    day = dt.datetime(2024, 1, 2)
+    # Made up for the test: a key given twice, on top and inside a value that no column needs.
+    infos = [GOOD[:-1] + ', "trailingEps": 3.5}', GOOD[:-1] + ', "officers": {"age": 1, "age": 2}}', '{"a": 1, "a": 2}']
+    rows = [(f"S{i}", day, info) for i, info in enumerate([*infos, " {} ", "null", ' [{"a": 1, "a": 2}]'])]
+    profiles = spark.createDataFrame(rows, "symbol string, fetched_at timestamp_ntz, info string")
+    found, _ = Fu.fundamentals(profiles)
+    assert {row.ticker: row.trailing_eps for row in found.collect()} == {"S0": 3.5, "S1": 1.5}
+    assert {row.symbol: row.reason for row in Fu.profile_quarantine(profiles).collect()} == {
+        "S3": "empty", "S4": "not_object", "S5": "not_object"}
+    assert {row.symbol: row.profile_reason for row in Fu.profile_reason(profiles).collect()} == {
+        "S0": None, "S1": None, "S2": "missing_key", "S3": "missing_key", "S4": "bad_json", "S5": "bad_json"}
+
+
 @pytest.mark.parametrize("empty", [("trades",), ("assets", "trades", "bar_pages", "profiles", "statement_cells")])
 def test_staged_load_counts_tables_on_a_day_without_data(spark, scratch_dir, empty):
     folder = os.path.join(scratch_dir, f"without_{len(empty)}")
