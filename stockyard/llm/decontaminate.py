@@ -1,28 +1,35 @@
-"""Find benchmark passages in documents by a prefix-filtered join on words.
-
-A window of benchmark words is contained in a document only if its rarest word
-is.  So each window is listed under that one word, and a document looks up its
-own words there.  A match fixes where the window would have to start; windows
-that would stick out of the document are dropped, and the rest are compared
-word by word.
+"""Find benchmark passages in documents by a prefix-filtered join.
+
+Items and documents are cut into shingles of three words.  A window of
+benchmark words stands in a document only if the window's rarest shingle does,
+so each window is listed under that one, and documents are joined with windows
+on it.  A match fixes where the window would have to start; windows that would
+stick out of the document are dropped, and the rest are compared word by word.
+
+Neither table passes through the driver.  It only gathers tables of a fixed
+size: which slots benchmark shingles fall into, and how often documents hold
+those.  They spare the join most of the documents' words.  Where shingles share
+a slot, more rows are compared; none is lost.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from stockyard.llm.blocks import LOWER, flat, span_keys, spans_of, with_columns
+from stockyard.llm.blocks import LOWER, blocks, flat, joined, span_keys, spans_of, with_columns
+from stockyard.llm.scratch import saved
 
 WINDOW_WORDS = 10
-#: Benchmark items are indexed in groups of about so many bytes; each group is one pass over the documents.
-INDEX_BYTES = 16 << 20
-MOST_CANDIDATES = 1 << 20
+SHINGLE_WORDS = 3
+#: Bits of a shingle's slot in the table of listed shingles (2 MB), and in that of their counts (8 MB).
+LISTED_BITS, COUNT_BITS = 24, 20
+#: Documents hand on their listed shingles in batches of so many.
+BATCH_ROWS = 1 << 16
 
 #: Letters a to z, digits, and every byte of characters beyond ASCII; text is lower-cased first.
 IN_WORD = np.array([chr(b).isalnum() and not chr(b).isupper() or b >= 0x80 for b in range(256)])
@@ -36,147 +43,173 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_keys(data, starts, ends), np.searchsorted(text, np.arange(offsets.size))
 
 
-@dataclass(frozen=True)
-class WindowIndex:
-    """Benchmark windows by their rarest word.
+def word_numbers(texts: pa.Array) -> np.ndarray:
+    """How many words each text has."""
+    data, offsets = flat(texts)
+    _, _, text = spans_of(IN_WORD[LOWER[data]], offsets)
+    return np.bincount(text, minlength=len(texts))
 
-    ``words`` holds the words of all items in a row.  Window i covers ``length[i]``
-    of them from ``start[i]`` and has its rarest word ``offset[i]`` further on.
-    Windows are sorted by that word: those of ``rare[j]`` are numbers ``first[j]``
-    to ``first[j + 1]``.
-    """
 
-    words: np.ndarray
-    item: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-    offset: np.ndarray
-    rare: np.ndarray
-    first: np.ndarray
-
-
-def windows_of(texts: pa.Array) -> WindowIndex:
-    """All windows of the items, not yet sorted; an item with too few words is one window."""
-    words, bounds = word_keys(texts)
-    sizes = np.diff(bounds)
-    counts = np.where(sizes > 0, np.maximum(sizes - WINDOW_WORDS + 1, 1), 0)
-    item = np.repeat(np.arange(len(texts)), counts)
-    start = np.arange(counts.sum()) + np.repeat(bounds[:-1] - (np.cumsum(counts) - counts), counts)
-    none = np.zeros(0, np.int64)
-    return WindowIndex(words, item, start, np.minimum(sizes[item], WINDOW_WORDS), none, none, none)
-
-
-def by_rarest_word(index: WindowIndex, vocabulary: np.ndarray, counts: np.ndarray) -> WindowIndex:
-    """Sort windows by the word that the corpus holds least often (of equals, the one with the least key)."""
-    rank = np.empty(vocabulary.size, np.int64)
-    rank[np.lexsort((vocabulary, counts))] = np.arange(vocabulary.size)
-    of_word = rank[np.searchsorted(vocabulary, index.words)]
-    best, offset = np.full(index.start.size, vocabulary.size), np.zeros(index.start.size, np.int64)
-    for step in range(WINDOW_WORDS):
-        at = np.minimum(index.start + step, max(index.words.size - 1, 0))
-        better = (step < index.length) & (of_word[at] < best) if at.size else np.zeros(0, bool)
-        best[better], offset[better] = of_word[at[better]], step
-    rare_word = index.words[index.start + offset]
-    order = np.argsort(rare_word, kind="stable")
-    rare, first = np.unique(rare_word[order], return_index=True)
-    return replace(index, item=index.item[order], start=index.start[order], length=index.length[order],
-                   offset=offset[order], rare=rare, first=np.append(first, order.size))
-
-
-def corpus_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often all documents hold each word of a sorted vocabulary."""
-    def count(batches):
-        total = np.zeros(vocabulary.size, np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                words, _ = word_keys(batch.column(0).slice(start, 500))
-                at = np.minimum(np.searchsorted(vocabulary, words), vocabulary.size - 1)
-                total += np.bincount(at[vocabulary[at] == words], minlength=vocabulary.size)
-        word = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[word])], names=["word", "n"])
-
-    schema = StructType([StructField("word", LongType()), StructField("n", LongType())])
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(vocabulary.size, np.int64)
-    counts[rows["word"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+def shingles(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For one word, two and three: where shingles of that size start, and their keys."""
+    end = np.repeat(bounds[1:], np.diff(bounds))
+    at, keys = np.arange(words.size), np.zeros(words.size, np.uint64)
+    for size in range(1, SHINGLE_WORDS + 1):
+        fits = at + size <= end[at]
+        at, keys = at[fits], keys[fits]
+        keys = joined(keys, words[at + size - 1])
+        yield size, at, keys
+
+
+def item_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of three words, or of all words of a shorter item: where they start, and their keys."""
+    own = np.repeat(np.minimum(np.diff(bounds), SHINGLE_WORDS), np.diff(bounds))
+    found = [(at[own[at] == size], keys[own[at] == size]) for size, at, keys in shingles(words, bounds)]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def count_slot(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def listed_slots(keys: DataFrame) -> np.ndarray:
+    """A bit for each slot, set where one of the keys (column ``shingle``) falls into it."""
+    slot = F.col("shingle").bitwiseAND((1 << LISTED_BITS) - 1)
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    rows = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << LISTED_BITS - 6, np.int64)
+    table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def is_listed(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64(64 * table.size - 1)
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def benchmark_shingles(benchmark: DataFrame) -> DataFrame:
+    """The key of every shingle that a window may be listed under."""
+    def run(batches):
+        for block in blocks(batches, "text"):
+            _, keys = item_shingles(*word_keys(block.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys).view(np.int64))], names=["shingle"])
+
+    return benchmark.select("text").mapInArrow(run, "shingle long")
+
+
+def corpus_counts(docs: DataFrame, listed: np.ndarray) -> np.ndarray:
+    """How often all documents hold the listed shingles, by slot."""
+    shared = docs.sparkSession.sparkContext.broadcast(listed)
+
+    def run(batches):
+        for block in blocks(batches, "text"):
+            found = [keys[is_listed(keys, shared.value)] for _, _, keys in shingles(*word_keys(block.column("text")))]
+            slot, n = np.unique(count_slot(np.concatenate(found)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], names=["slot", "n"])
+
+    rows = docs.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return counts
 
 
-def find_windows(words: np.ndarray, bounds: np.ndarray, index: WindowIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows start in the documents' words, and the number of each window."""
-    if not words.size or not index.rare.size:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    entry = np.minimum(np.searchsorted(index.rare, words), index.rare.size - 1)
-    place = np.flatnonzero(index.rare[entry] == words)
-    listed = np.diff(index.first)[entry[place]]
-    text = np.searchsorted(bounds, place, side="right") - 1
-    found = []
-    group = np.cumsum(listed) // MOST_CANDIDATES
-    for part in np.split(np.arange(place.size), np.flatnonzero(np.diff(group)) + 1):
-        n = listed[part]
-        window = np.arange(n.sum()) + np.repeat(index.first[entry[place[part]]] - (np.cumsum(n) - n), n)
-        start = np.repeat(place[part], n) - index.offset[window]
-        owner = np.repeat(text[part], n)
-        fits = (start >= bounds[owner]) & (start + index.length[window] <= bounds[owner + 1])
-        start, window = start[fits], window[fits]
-        for step in range(WINDOW_WORDS):
-            inside = step < index.length[window]
-            same = ~inside
-            same[inside] = words[start[inside] + step] == index.words[index.start[window[inside]] + step]
-            start, window = start[same], window[same]
-        found.append((start, window))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def mark_windows(docs: DataFrame, index: WindowIndex, item_ids: list[str | None], suffix: int) -> DataFrame:
-    """``docs`` with ``n_words``, hit word ranges ``hits_<suffix>`` and items ``items_<suffix>``."""
-    shared = docs.sparkSession.sparkContext.broadcast((index, item_ids))
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        index, item_ids = shared.value
-        words, bounds = word_keys(texts)
-        start, window = find_windows(words, bounds, index)
-        text = np.searchsorted(bounds, start, side="right") - 1
-        hits: list[list[dict]] = [[] for _ in range(len(texts))]
-        edge = np.zeros(words.size + 1, np.int64)
-        np.add.at(edge, start, 1)
-        np.add.at(edge, start + index.length[window], -1)
-        begins, ends, owner = spans_of(np.cumsum(edge[:-1]) > 0, bounds)
-        for t, begin, end in zip(owner.tolist(), (begins - bounds[owner]).tolist(), (ends - bounds[owner]).tolist()):
-            hits[t].append({"start": begin, "end": end})
-        items: list[list[str | None]] = [[] for _ in range(len(texts))]
-        for t, item in np.unique(np.column_stack([text, index.item[window]]), axis=0).tolist():
-            items[t].append(item_ids[item])
-        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return [pa.array(np.diff(bounds)), pa.array(hits, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
-
-    return with_columns(docs, f"n_words long, hits_{suffix} array<struct<start:int,end:int>>, "
-                              f"items_{suffix} array<string>", compute)
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+def word_lists(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words from each start to its end, as lists."""
+    offsets = np.append(0, np.cumsum(end - start))
+    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(words[place].view(np.int64)))
+
+
+def windows_by_rarest(benchmark: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Each item's windows: ``item_id``, ``words``, the rarest ``shingle`` and how many words stand before it.
+
+    An item of too few words is one window.  Of shingles that are equally rare, the one with the least key counts.
+    """
+    shared = benchmark.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches):
+        for block in blocks(batches, "text"):
+            words, bounds = word_keys(block.column("text"))
+            sizes = np.diff(bounds)
+            n = np.where(sizes > 0, np.maximum(sizes - WINDOW_WORDS + 1, 1), 0)
+            item = np.repeat(np.arange(sizes.size), n)
+            start = np.arange(n.sum()) + np.repeat(bounds[:-1] - (np.cumsum(n) - n), n)
+            end = start + np.minimum(sizes[item], WINDOW_WORDS)
+            at, keys = item_shingles(words, bounds)
+            rank = np.full(words.size + WINDOW_WORDS, at.size)  # places where no shingle starts come last
+            rank[at[np.lexsort((keys, shared.value[count_slot(keys)]))]] = np.arange(at.size)
+            last = end - np.minimum(sizes[item], SHINGLE_WORDS)
+            steps = start + np.arange(WINDOW_WORDS)[:, None]
+            before = np.argmin(np.where(steps <= last, rank[steps], at.size), axis=0)
+            key_at = np.zeros(words.size, np.uint64)
+            key_at[at] = keys
+            yield pa.RecordBatch.from_arrays(
+                [block.column("item_id").take(pa.array(item)), word_lists(words, start, end),
+                 pa.array(key_at[start + before].view(np.int64)), pa.array(before)],
+                names=["item_id", "words", "shingle", "before"])
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    return items.mapInArrow(run, "item_id string, words array<long>, shingle long, before long")
+
+
+def listed_places(texts: DataFrame, listed: np.ndarray) -> DataFrame:
+    """Where texts hold listed shingles: ``text_key``, ``shingle``, ``at``, and the words ``around``.
+
+    Those reach as far as a window may, and begin ``lead`` words before the shingle.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(listed)
+    reach = WINDOW_WORDS - SHINGLE_WORDS
+
+    def run(batches):
+        for block in blocks(batches, "text"):
+            words, bounds = word_keys(block.column("text"))
+            text = np.repeat(np.arange(bounds.size - 1), np.diff(bounds))
+            for size, places, keys in shingles(words, bounds):
+                held = is_listed(keys, shared.value)
+                places, keys = places[held], keys[held]
+                beside = reach if size == SHINGLE_WORDS else 0  # shorter shingles are whole windows
+                for first in range(0, places.size, BATCH_ROWS):
+                    at, key = places[first:first + BATCH_ROWS], keys[first:first + BATCH_ROWS]
+                    start = np.maximum(at - beside, bounds[text[at]])
+                    end = np.minimum(at + size + beside, bounds[text[at] + 1])
+                    yield pa.RecordBatch.from_arrays(
+                        [block.column("text_key").take(pa.array(text[at])), pa.array(key.view(np.int64)),
+                         pa.array(at - bounds[text[at]]), pa.array(at - start), word_lists(words, start, end)],
+                        names=["text_key", "shingle", "at", "lead", "around"])
+
+    return texts.mapInArrow(run, "text_key binary, shingle long, at long, lead long, around array<long>")
+
+
+def text_key() -> Column:
+    """Equal for equal texts, which hold the same passages; null for a null text."""
+    return F.unhex(F.sha2(F.col("text").cast("binary"), 256))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``item_ids`` (as sorted strings) and ``contaminated``.
 
     A word is hit when it lies in a place where ten consecutive words of a
     benchmark item stand (or all words of a shorter item).  Null and empty
     texts have no words and are clean; items without words match nothing, and
-    rows of one item id count as one item.  A benchmark of more than
-    ``index_bytes`` is searched in several passes.
+    rows of one item id count as one item, those without an id too.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = -(-size // index_bytes) or 1
-    group = F.pmod(F.xxhash64("text"), F.lit(groups))
-    marked = docs
-    for number in range(groups):
-        items = benchmark.where(group == number).select(F.col("item_id").cast("string"), "text").toPandas()
-        index = windows_of(pa.array(items["text"].tolist(), pa.string()))
-        vocabulary = np.unique(index.words)
-        if vocabulary.size:
-            index = by_rarest_word(index, vocabulary, corpus_counts(docs, vocabulary))
-        marked = mark_windows(marked, index, items["item_id"].tolist(), number)
-    hits = F.concat(*(f"hits_{number}" for number in range(groups)))
-    places = F.flatten(F.transform(hits, lambda hit: F.sequence(hit.start, hit.end - 1)))
-    found = F.array_sort(F.array_distinct(F.concat(*(f"items_{number}" for number in range(groups)))))
-    return (marked.withColumns({"n_hit": F.size(F.array_distinct(places)).cast("long"), "item_ids": found,
-                                "contaminated": F.size(hits) > 0})
-            .drop(*(f"{name}_{number}" for name in ("hits", "items") for number in range(groups))))
+    counts = corpus_counts(docs, listed_slots(benchmark_shingles(benchmark)))
+    # Written tables have a known size, by which Spark chooses to broadcast or to shuffle them.
+    windows = saved(windows_by_rarest(benchmark, counts), "benchmark-windows")
+    places = listed_places(docs.select(text_key().alias("text_key"), "text"), listed_slots(windows))
+    start = F.col("lead") - F.col("before")
+    here = F.when(start >= 0, F.slice("around", (start + 1).cast("int"), F.size("words")) == F.col("words"))
+    hit = F.struct((F.col("at") - F.col("before")).alias("start"), F.size("words").alias("length"))
+    found = saved(places.join(windows, "shingle").where(here).groupBy("text_key").agg(
+        F.collect_set(hit).alias("hits"), F.collect_set(F.struct("item_id")).alias("items")), "benchmark-passages")
+
+    hit_words = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h.start, h.start + h.length - 1))))
+    passages = found.select(F.col("text_key").alias("key of hit text"), F.size(hit_words).cast("long").alias("hit words"),
+                            F.array_sort(F.transform("items", lambda item: item.item_id)).alias("items found"))
+    counted = with_columns(docs, "n_words long", lambda texts: [pa.array(word_numbers(texts))])
+    return (counted.join(passages, text_key() == F.col("key of hit text"), "left")
+            .withColumns({"n_hit": F.coalesce("hit words", F.lit(0).cast("long")),
+                          "item_ids": F.coalesce("items found", F.array().cast("array<string>")),
+                          "contaminated": F.col("hit words").isNotNull()})
+            .drop("key of hit text", "hit words", "items found"))
+
