@@ -206,10 +206,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hit_words = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h.start, h.start + h.length - 1))))
     passages = found.select(F.col("text_key").alias("key of hit text"), F.size(hit_words).cast("long").alias("hit words"),
                             F.array_sort(F.transform("items", lambda item: item.item_id)).alias("items found"))
-    counted = with_columns(docs, "n_words long", lambda texts: [pa.array(word_numbers(texts))])
-    return (counted.join(passages, text_key() == F.col("key of hit text"), "left")
+    counted = with_columns(docs.withColumn("key of text", text_key()), "n_words long",
+                           lambda texts: [pa.array(word_numbers(texts))])
+    return (counted.join(passages, F.col("key of text") == F.col("key of hit text"), "left")
             .withColumns({"n_hit": F.coalesce("hit words", F.lit(0).cast("long")),
                           "item_ids": F.coalesce("items found", F.array().cast("array<string>")),
                           "contaminated": F.col("hit words").isNotNull()})
-            .drop("key of hit text", "hit words", "items found"))
+            .drop("key of text", "key of hit text", "hit words", "items found"))
 
