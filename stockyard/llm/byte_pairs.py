@@ -63,6 +63,12 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tokens, np.array([ids[bytes([b])] for b in range(256)]), pairs, merges, early)
 
 
+def in_order(places: np.ndarray) -> np.ndarray:
+    """The places sorted, each once."""
+    places = np.sort(places)
+    return places[np.append(True, places[1:] != places[:-1])]
+
+
 def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all pieces in a row, and where each piece's ids start (and the last ends)."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -96,7 +102,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
     while ranks:
         rank = heapq.heappop(ranks)
         found = places.pop(rank)
-        at = np.unique(np.concatenate(found)) if len(found) > 1 else np.sort(found[0])
+        at = in_order(np.concatenate(found))
         at = at[merge[at] == rank]
         if not at.size:
             continue
@@ -116,7 +122,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
         kept = after[at] >= 0
         before[after[at[kept]]] = at[kept]
         left = before[at]
-        look_up(np.unique(np.concatenate([left[left >= 0], at])))
+        look_up(in_order(np.concatenate([left[left >= 0], at])))
 
     alive = token >= 0
     counts = np.bincount(piece[alive], minlength=len(pieces))
