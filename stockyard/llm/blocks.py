@@ -111,5 +111,6 @@ def with_columns(docs: DataFrame, added: str, compute: Callable[[pa.Array], list
             made = compute(block.column("text to read"))
             columns = [block.column(i) for i in range(len(kept))] + made
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
 
     return source.mapInArrow(run, schema)

@@ -22,7 +22,7 @@ from stockyard.llm.blocks import with_columns
 
 #: How the public 50k-token byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TASK_BYTES = 8 << 20
+TASK_BYTES = 4 << 20
 LOOK_UP_PLACES = 1 << 19
 
 
@@ -170,4 +170,4 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "to
         return [pa.Array.from_buffers(pa.binary(), len(lists), [
             None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(decoded)])]
 
-    return with_columns(encoded, "decoded binary", compute, ids_col, most_bytes=TASK_BYTES // 4)
+    return with_columns(encoded, "decoded binary", compute, ids_col, most_bytes=TASK_BYTES // 2)
