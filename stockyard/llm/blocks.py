@@ -47,7 +47,7 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str,
+def blocks(batches: Iterator[pa.RecordBatch], column: str | int,
            most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``most_bytes`` of a text or list column; no row is cut."""
     for batch in batches:
@@ -103,12 +103,18 @@ def with_columns(docs: DataFrame, added: str, compute: Callable[[pa.Array], list
     new = _parse_datatype_string(added)
     taken = {name.lower() for name in new.names}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
-    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).alias("text to read"))
+    carried = [F.col(f"`{c}`") for c in kept]
+    if text_col in kept:  # the text travels once
+        place = kept.index(text_col)
+    else:
+        place = len(kept)
+        carried.append(F.col(text_col).alias("text to read"))
+    source = docs.select(*carried)
     schema = StructType([source.schema[c] for c in kept] + new.fields)
 
     def run(batches):
-        for block in blocks(batches, "text to read", most_bytes):
-            made = compute(block.column("text to read"))
+        for block in blocks(batches, place, most_bytes):
+            made = compute(block.column(place))
             columns = [block.column(i) for i in range(len(kept))] + made
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
         pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks

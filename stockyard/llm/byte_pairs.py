@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,12 +136,12 @@ def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[shift + np.arange(shift.size)]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, without special tokens; null and empty texts have none."""
+def encoder(docs: DataFrame, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """What turns texts into lists of token ids within the tasks of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     find = regex.compile(SPLIT_PATTERN).findall
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         number: dict[str, int] = defaultdict(lambda: len(number))
         in_text = [np.fromiter(map(number.__getitem__, find(text.as_py() or "")), np.int32) for text in texts]
         distinct = [piece.encode() for piece in number]
@@ -150,24 +151,51 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         values = slices(ids.astype(np.int32), bounds[pieces], lengths[pieces])
         counts = [int(lengths[part].sum()) for part in in_text]
         ends = np.cumsum([0, *counts]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
-    return with_columns(docs, "token_ids array<int>", compute, text_col, most_bytes=TASK_BYTES)
+    return encode
 
 
-def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that its token ids stand for; null ids give no bytes."""
+def decoder(docs: DataFrame, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """What turns lists of token ids back into bytes within the tasks of ``docs``."""
     lengths = np.array([len(token) for token in vocabulary.tokens])
-    shared = encoded.sparkSession.sparkContext.broadcast(
+    shared = docs.sparkSession.sparkContext.broadcast(
         (np.frombuffer(b"".join(vocabulary.tokens), np.uint8), np.cumsum(lengths) - lengths, lengths))
 
-    def compute(lists: pa.Array) -> list[pa.Array]:
+    def decode(lists: pa.Array) -> pa.Array:
         data, starts, lengths = shared.value
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         rows = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
         ends = np.append(0, np.cumsum(lengths[ids]))[rows]
         decoded = slices(data, starts[ids], lengths[ids])
-        return [pa.Array.from_buffers(pa.binary(), len(lists), [
-            None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(decoded)])]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [
+            None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(decoded)])
+
+    return decode
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, without special tokens; null and empty texts have none."""
+    encode = encoder(docs, vocabulary)
+    return with_columns(docs, "token_ids array<int>", lambda texts: [encode(texts)], text_col, most_bytes=TASK_BYTES)
+
+
+def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that its token ids stand for; null ids give no bytes."""
+    decode = decoder(encoded, vocabulary)
+    return with_columns(encoded, "decoded binary", lambda ids: [decode(ids)], ids_col, most_bytes=TASK_BYTES // 2)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and, in place of the text, the bytes that they decode to (``decoded``).
+
+    The same as :func:`encode_texts` and then :func:`decode_tokens`, but rows go through Python once.
+    """
+    encode, decode = encoder(docs, vocabulary), decoder(docs, vocabulary)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = encode(texts)
+        return [ids, decode(ids)]
 
-    return with_columns(encoded, "decoded binary", compute, ids_col, most_bytes=TASK_BYTES // 2)
+    return with_columns(docs, "token_ids array<int>, decoded binary", compute, text_col,
+                        keep=[c for c in docs.columns if c != text_col], most_bytes=TASK_BYTES)

@@ -58,9 +58,8 @@ def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode it again, and report digests of both."""
-    vocabulary = read_rank_file()
-    encoded = byte_pairs.encode_texts(table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
-    return byte_pairs.decode_tokens(encoded.drop("text"), vocabulary).select(
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return byte_pairs.encode_and_decode(docs, read_rank_file()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

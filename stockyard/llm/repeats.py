@@ -151,15 +151,16 @@ def repeated_starts(touched: DataFrame) -> DataFrame:
             .groupBy("doc").agg(F.collect_set("start").alias("starts")))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``doc_id``, ``removed`` and ``kept_bytes`` of the documents that repeat something.
 
     Every byte inside a string of LENGTH bytes that also starts earlier, in a
     document of smaller id or further up in the same one, is removed.  Strings
     are compared as they were given.  ``removed`` lists the removed ranges and
-    ``kept_bytes`` joins the rest, which may end within a character.  Texts
-    under LENGTH bytes, null ones included, have nothing to remove.  A null id
-    counts as the smallest.  Rows that repeat an id count as one document.
+    ``kept_bytes`` joins the rest, which may end within a character.  With
+    ``as_text`` a string of its whole characters comes instead, ``kept_text``.
+    Texts under LENGTH bytes, null ones included, have nothing to remove.  A
+    null id counts as the smallest.  Rows that repeat an id count as one document.
     """
     known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
     marks = saved(repeated_windows(list_suffixes(known)), "repeats")
@@ -188,8 +189,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             kept_before = np.append(0, np.cumsum(~gone))[offsets].astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), len(ranges),
                                          [None, pa.py_buffer(kept_before), pa.py_buffer(data[~gone])])
-            yield pa.RecordBatch.from_arrays([block.column("doc"), removed, kept], names=["doc", "removed", "kept_bytes"])
+            if as_text:
+                kept = pa.array([value.decode(errors="ignore") for value in kept.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([block.column("doc"), removed, kept], names=["doc", "removed", name])
 
-    changed = all_ranges.mapInArrow(run, "doc long, removed array<struct<start:long,end:long>>, kept_bytes binary")
+    name, kind = ("kept_text", "string") if as_text else ("kept_bytes", "binary")
+    changed = all_ranges.mapInArrow(run, f"doc long, removed array<struct<start:long,end:long>>, {name} {kind}")
     return changed.where(F.size("removed") > 0).select(
-        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "removed", "kept_bytes")
+        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "removed", name)

@@ -23,8 +23,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     texts += ["a" * 2001, " " * 999 + "x", "abab" * 300, "<|endoftext|> it's"]
     library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks={token: i for i, token in enumerate(vocabulary.tokens)})
-    encoded = byte_pairs.encode_texts(documents(spark, texts), vocabulary)
-    rows = byte_pairs.decode_tokens(encoded, vocabulary).orderBy("doc_id").collect()
+    docs = documents(spark, texts)
+    rows = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
+    at_once = byte_pairs.encode_and_decode(docs, vocabulary).orderBy("doc_id").collect()
+    assert [(row.token_ids, row.decoded, row.n_words) for row in at_once] == [
+        (row.token_ids, row.decoded, row.n_words) for row in rows]
     assert len(rows) == len(texts)
     for row, text in zip(rows, texts):
         assert row.token_ids == library.encode_ordinary(text or "")
