@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 
 from stockyard.llm.shards import shard_by_bytes
@@ -29,3 +30,17 @@ def test_few_or_no_documents(spark):
     assert shard_by_bytes(documents(spark, []), shards=4).count() == 0
     rows = shard_by_bytes(documents(spark, [None, ""]), shards=4).orderBy("doc_id").collect()
     assert [(r.size, r.text_crc32) for r in rows] == [(1, 0), (1, 0)] and rows[0].shard < rows[1].shard
+
+
+def test_shards_hold_the_whole_documents(spark, scratch_dir):
+    texts = made_up_texts(120)
+    docs = documents(spark, texts).selectExpr("*", "doc_id * 2 as Slot")
+    path = os.path.join(scratch_dir, "written-shards")
+    places = {row.doc_id: (row.shard, row.slot) for row in shard_by_bytes(docs.repartition(5), shards=4, path=path).collect()}
+    assert {name for name in os.listdir(path) if "=" in name} == {f"shard={n}" for n in range(4)}
+    for number in range(4):
+        rows = spark.read.parquet(f"{path}/shard={number}").orderBy("slot").collect()
+        assert [row.slot for row in rows] == list(range(len(rows)))
+        assert all((row.text, row.n_words) == (texts[row.doc_id], "kept as it is") for row in rows)
+        assert all(places.pop(row.doc_id) == (number, row.slot) for row in rows)
+    assert not places
