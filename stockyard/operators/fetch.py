@@ -22,13 +22,14 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard.functions.columns import ts_literal
 
 POLICIES = ("fail", "null", "skip")
+TURN = "turn to call"
 
 
 def ledger_schema(schema: T.StructType, key: str = "symbol") -> T.StructType:
@@ -39,26 +40,41 @@ def ledger_schema(schema: T.StructType, key: str = "symbol") -> T.StructType:
 
 
 def call_by_key(keys: DataFrame, fn: Callable[..., Iterable[dict]], schema: T.StructType, key: str = "symbol",
-                partitions: int = 8, clock: Callable[[], float] = time.time) -> DataFrame:
+                partitions: int = 8, clock: Callable[[], float] = time.time,
+                sleep: Callable[[float], None] = time.sleep, lines: int | None = None,
+                per_seconds: float = 0.0) -> DataFrame:
     """Call ``fn(key)`` for each row of ``keys`` and return a ledger row for each call.
 
-    Other columns of ``keys`` are passed to ``fn`` by name.
+    Other columns of ``keys`` are passed to ``fn`` by name.  With ``lines``,
+    the keys queue in so many lines, by their number in the column TURN, and
+    calls of one line are ``per_seconds`` apart.  A line is served by one task,
+    so no stretch of that length holds more calls than there are lines.
     """
-    fields = schema.fieldNames()
+    fields, apart = schema.fieldNames(), round(per_seconds * 1e6)
 
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        latest = {}
         for batch in batches:
             calls = []
             for inputs in batch.to_dict("records"):
-                value, called_at = inputs.pop(key), clock()
+                value = inputs.pop(key)
+                if lines:
+                    line = inputs.pop(TURN) % lines
+                    while line in latest and (wait := latest[line] + apart - int(clock() * 1e6)) > 0:
+                        sleep(wait / 1e6)
+                called_at = int(clock() * 1e6)
+                if lines:
+                    latest[line] = called_at
                 try:
                     answer, error = [{f: row.get(f) for f in fields} for row in fn(value, **inputs)], None
                 except Exception as failure:  # the provider's failure becomes an error row
                     answer, error = [], f"{type(failure).__name__}: {failure}"
-                calls.append((value, pd.Timestamp(int(called_at * 1e6), unit="us"), error, answer))
+                calls.append((value, pd.Timestamp(called_at, unit="us"), error, answer))
             yield pd.DataFrame(calls, columns=[key, "called_at", "error", "answer"])
 
-    return keys.repartition(partitions, key).mapInPandas(call_partition, ledger_schema(schema, key))
+    dealt = (keys.repartition(partitions, F.col(TURN) % lines).sortWithinPartitions(TURN) if lines
+             else keys.repartition(partitions, key))
+    return dealt.mapInPandas(call_partition, ledger_schema(schema, key))
 
 
 def fetched_rows(calls: DataFrame, key: str = "symbol") -> DataFrame:
@@ -115,7 +131,8 @@ def read_ledger(spark: SparkSession, path: str, schema: T.StructType, key: str =
 def free_calls(ledger: DataFrame, max_calls: int, per_seconds: float, now: float) -> tuple[int, float]:
     """How many calls may be made now, and how long to wait for the next one to come free."""
     since = dt.datetime.fromtimestamp(now - per_seconds, dt.UTC).replace(tzinfo=None)
-    recent = ledger.where(F.col("called_at") > ts_literal(since.isoformat(sep=" ")))
+    last = ledger.select("called_at").orderBy(F.desc("called_at")).limit(max_calls)  # older calls leave no trace in the budget
+    recent = last.where(F.col("called_at") > ts_literal(since.isoformat(sep=" ")))
     calls, oldest = recent.agg(F.count("*"), F.min("called_at")).first()
     wait = oldest.replace(tzinfo=dt.UTC).timestamp() + per_seconds - now if calls else 0
     return max_calls - calls, wait
@@ -124,26 +141,35 @@ def free_calls(ledger: DataFrame, max_calls: int, per_seconds: float, now: float
 def fetch_into(keys: DataFrame, fn: Callable[..., Iterable[dict]], schema: T.StructType, path: str,
                key: str = "symbol", partitions: int = 8, max_calls: int = 200, per_seconds: float = 60.0,
                stop_after: int | None = None, clock: Callable[[], float] = time.time,
-               sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+               sleep: Callable[[float], None] = time.sleep, rounds: int = 1) -> DataFrame:
     """Call ``fn`` for the keys that the ledger at ``path`` lacks, at most ``max_calls`` per ``per_seconds``.
 
-    A batch is as large as the calls of the last ``per_seconds`` leave room
-    for, and lands as a whole, so any number of tasks, batches and restarts
-    stay within the budget together.  Machines' clocks must agree, or the
-    budget leave room for their difference.  Returns all rows fetched so far.
+    A batch makes as many calls as those of the last ``per_seconds`` leave room
+    for, ``rounds`` times over with ``per_seconds`` between, and lands as a
+    whole, so any number of tasks, batches and restarts stay within the budget
+    together.  More rounds mean fewer batches, and more calls to make again
+    when a batch is lost.  Machines' clocks must agree, or the budget leave
+    room for their difference.  Returns all rows fetched so far.
     ``stop_after`` ends the run after that many batches (a planned stop).
+    ``keys`` is computed once.
     """
     spark = keys.sparkSession
-    wanted, batches = distinct_keys(keys, key), 0
-    while stop_after is None or batches < stop_after:
-        ledger = read_ledger(spark, path, schema, key)
-        todo = wanted.join(ledger.select(key), key, "left_anti")
-        if not todo.limit(1).count():
-            break
-        free, wait = free_calls(ledger, max_calls, per_seconds, clock())
-        if free > 0:
-            call_by_key(todo.limit(free), fn, schema, key, partitions, clock).write.mode("append").parquet(path)
-            batches += 1
-        else:
-            sleep(max(wait, 0.001))
+    wanted, batches = distinct_keys(keys, key).persist(), 0
+    try:
+        while stop_after is None or batches < stop_after:
+            ledger = read_ledger(spark, path, schema, key)
+            todo = wanted.join(ledger.select(key), key, "left_anti")
+            if todo.isEmpty():
+                break
+            free, wait = free_calls(ledger, max_calls, per_seconds, clock())
+            if free > 0:
+                turn = F.row_number().over(Window.orderBy(key)) - 1  # over the keys of one batch
+                calls = call_by_key(todo.limit(free * rounds).withColumn(TURN, turn), fn, schema, key, partitions,
+                                    clock, sleep, free, per_seconds)
+                calls.write.mode("append").parquet(path)
+                batches += 1
+            else:
+                sleep(max(wait, 0.001))
+    finally:
+        wanted.unpersist()
     return fetched_rows(read_ledger(spark, path, schema, key), key)

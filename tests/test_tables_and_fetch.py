@@ -117,6 +117,28 @@ def test_all_batches_and_restarts_share_one_budget(spark, scratch_dir):
     assert all((later - earlier).total_seconds() >= 60 for earlier, later in zip(times, times[4:]))
 
 
+def test_batches_of_several_rounds_keep_the_budget_and_read_the_keys_once(spark, scratch_dir):
+    path, clock = os.path.join(scratch_dir, "fetch_rounds"), MadeUpClock()
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    many = spark.range(0, 90, 1, 3).selectExpr("concat('S', id) symbol").mapInPandas(counted, "symbol string")
+    budget = {"partitions": 3, "max_calls": 7, "per_seconds": 60, "clock": clock, "sleep": clock.sleep}
+    FE.fetch_into(many.where("symbol < 'S2'"), provider, SCHEMA, path, stop_after=1, **budget)
+    before = computed.value
+    FE.fetch_into(many, provider, SCHEMA, path, rounds=5, **budget)
+    assert computed.value - before == 90
+    calls = FE.read_ledger(spark, path, SCHEMA).collect()
+    assert sorted(call["symbol"] for call in calls) == sorted(f"S{i}" for i in range(90))
+    times = sorted(call["called_at"] for call in calls)
+    assert all((later - earlier).total_seconds() >= 60 for earlier, later in zip(times, times[7:]))
+    assert len(spark.read.parquet(path).inputFiles()) <= 15  # three tasks, five batches
+
+
 def test_history_merge_is_idempotent(spark):
     from stockyard.operators import bars as B
     from stockyard.operators import universe as U
