@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockyard import schemas
 from stockyard.functions.columns import NEW_YORK, local_midnight_utc, trading_date
 from stockyard.operators import universe as U
-from stockyard.operators.quality import trade_rules
+from stockyard.operators.quality import split_trade_quality
 from stockyard.operators.universe import trade_order
 from stockyard.session import checkpoint_root
 from stockyard.streaming.changelog import DELETED, batch_writer, current_rows
@@ -177,19 +177,16 @@ def start_trade_quarantine(trades: DataFrame, clean_sink: str, quarantine_sink:
                            checkpoint: str, once: bool = False) -> StreamingQuery:
     """Split the stream into clean trades and a quarantine; each row reaches exactly one.
 
-    Each micro-batch is checked once and written to both sinks under its batch
-    id, so a replayed batch overwrites its own output.
+    Each micro-batch is written to both sinks under its batch id, so a replayed
+    batch overwrites its own output.  It is read for each sink instead of being
+    kept in memory, where trades take several times the space of their files.
     """
     clean_writer, quarantine_writer = batch_writer(clean_sink), batch_writer(quarantine_sink)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        checked = trade_rules(batch).persist()
-        try:
-            clean_writer(checked.where(F.col("rules").isNull()).drop("rules"), batch_id)
-            quarantine_writer(checked.where(F.col("rules").isNotNull())
-                              .select("trade_id", "symbol", "ts", "rules"), batch_id)
-        finally:
-            checked.unpersist()
+        clean, quarantine = split_trade_quality(batch)
+        clean_writer(clean, batch_id)
+        quarantine_writer(quarantine, batch_id)
 
     return start_query(trades.writeStream.foreachBatch(split), checkpoint, once)
 

@@ -191,3 +191,15 @@ def test_history_landing_prefers_newer_fetch_over_later_arrival(spark, scratch_d
         query.stop()
     assert_same(spark_rows(SB.read_history(spark, f"{root}/sink")),
                 spark_rows(stock_history(spark, base)))
+
+
+def test_quarantine_never_holds_a_batch_in_memory(spark, week_files, scratch_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch was kept in memory")
+
+    root = os.path.join(scratch_dir, "unkept")
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    ST.start_trade_quarantine(stream_trades(spark, week_files), f"{root}/clean", f"{root}/bad", f"{root}/state",
+                              once=True).awaitTermination()
+    kept = [spark.read.parquet(f"{root}/{side}").count() for side in ("clean", "bad")]
+    assert sum(kept) == spark.read.parquet(week_files).count() and min(kept) > 0
