@@ -20,7 +20,7 @@ def bar_quality_check(spark: SparkSession, base_dir: str, database: str = DATABA
                       write: bool = True) -> DataFrame:
     """Landed bars that break price-bar rules, with every rule they break.
 
-    With ``write``, one pass over the pages writes passing bars to
+    With ``write``, passing bars go to
     ``<database>.bars_checked`` and failing ones to ``<database>.bar_quarantine``.
     """
     pages = Landing(spark, base_dir).bar_pages
@@ -40,7 +40,7 @@ def trade_quality_check(spark: SparkSession, base_dir: str, database: str = DATA
                         write: bool = True) -> DataFrame:
     """Trades that cannot price or size a bar, with the reasons.
 
-    With ``write``, one pass writes clean trades to ``<database>.trades_clean``
+    With ``write``, clean trades go to ``<database>.trades_clean``
     and the rest to ``<database>.trade_quarantine``.
     """
     trades = Landing(spark, base_dir).trades

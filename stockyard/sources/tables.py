@@ -297,29 +297,22 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
 
 def overwrite_split(df: DataFrame, by: str, outputs: dict[str, tuple[str, list[str]]],
                     fmt: str = "parquet") -> dict[str, WriteResult]:
-    """Write one result partitioned by ``by`` and expose each part as its own table.
+    """Write the parts of one result, told apart by ``by``, each as its own table.
 
-    ``outputs`` maps table name -> (value of ``by``, columns).  The input is
-    scanned once; each name is repointed only after the single write commits.
-    Row counts per part are observed during the write.
+    ``outputs`` maps table name -> (value of ``by``, columns).  Each part is
+    written by a pass of its own, which never sorts or shuffles, so ``df`` must
+    give the same rows each time.  The names are repointed only after all parts
+    are written.  Row counts are observed during the writes.
     """
     spark = df.sparkSession
     names = list(outputs)
     for name in names:
         ensure_layers(spark, (split_name(name)[0],))
-    observation = Observation(f"split_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count_if(F.col(by) == F.lit(value)).alias(f"rows_{i}")
-               for i, (value, _) in enumerate(outputs.values())]
-    observed = df.observe(observation, *metrics)
-    location = f"{table_root(spark, names[0])}__split/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    observed.write.format(fmt).partitionBy(by).mode("errorifexists").save(location)
-    counts = observed_values(observation, df, *metrics)
-    if not any(counts.values()):  # no partition, no file, no schema to read
-        location += "-empty"
-        df.limit(0).write.format(fmt).save(location)
+    root = f"{table_root(spark, names[0])}__split/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     results = {}
     for i, (name, (value, columns)) in enumerate(outputs.items()):
-        cols = ", ".join(quote(c) for c in columns)
-        repoint(spark, name, f"SELECT {cols} FROM {fmt}.{quote(location)} WHERE {quote(by)} = '{value}'")
-        results[name] = WriteResult(name, location, int(counts[f"rows_{i}"]))
+        part = df.where(F.col(by) == F.lit(value)).select(*[F.col(quote(c)) for c in columns])
+        results[name] = WriteResult(name, f"{root}/{i}", write_counted(part, f"{root}/{i}", fmt))
+    for name, result in results.items():
+        repoint(spark, name, f"SELECT * FROM {fmt}.{quote(result.location)}")
     return results

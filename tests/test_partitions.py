@@ -54,3 +54,12 @@ def test_split_without_rows_gives_empty_tables(spark):
     empty = spark.createDataFrame([], "k int, outcome string")
     tables.overwrite_split(empty, "outcome", {"parts.passed": ("pass", ["k"]), "parts.failed": ("fail", ["k"])})
     assert spark.table("parts.failed").columns == ["k"] and spark.table("parts.failed").count() == 0
+
+
+def test_each_part_of_a_split_is_written_by_itself(spark):
+    rows = spark.range(10).selectExpr("id k", "id * 2 v", "if(id < 7, 'pass', 'fail') outcome")
+    written = tables.overwrite_split(rows, "outcome", {"parts.good": ("pass", ["k", "v"]), "parts.bad": ("fail", ["k"])})
+    assert {name: result.rows for name, result in written.items()} == {"parts.good": 7, "parts.bad": 3}
+    for name, result in written.items():
+        stored = spark.read.parquet(result.location)
+        assert stored.columns == spark.table(name).columns and stored.count() == result.rows
