@@ -190,13 +190,13 @@ def lineage_violations(children: dict[str, DataFrame], parents: dict[str, DataFr
 
     ``children`` maps table names to the written tables, ``parents`` maps
     parent stage names to frames with a ``symbol`` column.  Each pair is one
-    anti-join on symbol.
+    anti-join of distinct symbols: a history has thousands of rows for each.
     """
     parts = []
     for child, frame in children.items():
         parent, column = LINEAGE[child]
         symbols = frame.select(F.col(column).alias("symbol")).distinct()
-        orphans = symbols.join(parents[parent].select("symbol"), "symbol", "left_anti")
+        orphans = symbols.join(parents[parent].select("symbol").distinct(), "symbol", "left_anti")
         parts.append(orphans.select(F.lit(child).alias("child"), F.lit(parent).alias("parent"),
                                     "symbol"))
     result = parts[0]

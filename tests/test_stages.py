@@ -64,3 +64,10 @@ def test_row_counts_are_logged_by_single_loads(spark):
     assert logged["load_stock_history"] == {"bars": bars}
     info = logged["build_ticker_info"]
     assert info["active"] > info["eligible"] > info["priced"] == PU.ticker_info(spark, data_dir("sf0.01")).count()
+
+
+def test_lineage_check_compares_distinct_symbols(spark):
+    symbols = spark.range(1000).selectExpr("concat('S', id % 7) ticker", "concat('S', id % 7) symbol")
+    found = ST.lineage_violations({"financials": symbols.select("ticker")}, {"stock_history": symbols.select("symbol")})
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2, plan  # one below each side of the join
